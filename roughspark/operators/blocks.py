@@ -43,17 +43,23 @@ def assign_blocks(
     iterations: int = 10,
     runs: int = 1,
     seed: int = 42,
+    run_ids: list[int] | None = None,
 ) -> DataFrame:
     """``run, iteration, attr, block, pos``: a seeded shuffle cut into blocks.
 
     ``candidates`` has a column ``attr``; repeated ids count once.  The order
-    within a (run, iteration) is ascending ``md5('block:seed:run:iteration:attr')``.
-    The window runs per (run, iteration) over at most the candidate count.
+    within a (run, iteration) is ascending ``md5('block:seed:run:iteration:attr')``,
+    so a run's layout depends only on its number: ``run_ids`` (default
+    ``0..runs-1``) can recompute any subset of runs.  The window runs per
+    (run, iteration) over at most the candidate count.
     """
     _check_counts(block_size=block_size, iterations=iterations, runs=runs)
     ids = candidates.select(F.col("attr").cast("int").alias("attr")).distinct()
+    wanted = list(range(runs)) if run_ids is None else sorted({int(r) for r in run_ids})
+    if not wanted:
+        raise ValueError("no runs to lay out")
     expanded = ids.select(
-        F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"),
+        F.explode(F.array(*[F.lit(r) for r in wanted])).alias("run"),
         "attr",
     ).select(
         "run",

@@ -87,11 +87,13 @@ def reduce_attributes(
     n_attrs: int = N_ATTRS,
     bins: Bins | None = None,
     group_cols: list[str] | None = None,
+    run_ids: list[int] | None = None,
 ) -> Reduction:
     """Reduce the attributes of a decision table (``features``, ``label``).
 
     ``group_cols`` runs an independent reduction per group (for example per
-    station), with bins fitted on each group's rows only.  Returns every
+    station), with bins fitted on each group's rows only.  ``run_ids``
+    computes only the listed runs (default ``0..runs-1``).  Returns every
     intermediate product; ``result`` holds one row per kept attribute.
     """
     for name, value in (("block_size", block_size), ("iterations", iterations), ("buckets", buckets), ("runs", runs)):
@@ -100,7 +102,7 @@ def reduce_attributes(
     spark = table.sparkSession
     G = list(group_cols or [])
     ids = candidate_ids(candidates, n_attrs)
-    layout = assign_blocks(candidates_frame(spark, ids), block_size, iterations, runs, seed)
+    layout = assign_blocks(candidates_frame(spark, ids), block_size, iterations, runs, seed, run_ids)
     blocks = collect_layout(layout)
     if G:
         work = attach_group_ranges(table, G, n_attrs, ids)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the session (``SparkContext.setCheckpointDir`` or
     the ``spark.checkpoint.dir`` setting).  Lineage is only cut in a shared,
-    reliable folder, so a missing setting is an error rather than a silent
-    fall back to a machine-local directory.
+    reliable folder, so on a cluster a missing setting is an error rather
+    than a silent fall back to a machine-local directory.  A ``local[...]``
+    session runs on one machine, whose disk is then the shared storage, and
+    gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="roughspark-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
