@@ -22,9 +22,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative spacing of edges above which the closed form is exact; far above
-# the ~2e-16 rounding error of doubles.
-_SAFE_RELATIVE_WIDTH = 1e-12
+from roughspark.functions.kernels import SAFE_RELATIVE_WIDTH as _SAFE_RELATIVE_WIDTH
 
 
 def code_bits(buckets: int) -> int:
@@ -42,15 +40,28 @@ def edges_for(lo: float, hi: float, buckets: int) -> list[float]:
     return [lo + width * k for k in range(buckets)]
 
 
-def _closed_form(v: Column, lo: Column, w: Column, buckets: int) -> Column:
+def estimate(v: Column, lo: Column, w: Column, buckets: int) -> Column:
+    """``ceil((v - lo) / w)`` clamped to ``0..buckets``: the edge count up to rounding."""
     q = (v - lo) / w
     clamped = F.least(F.greatest(q, F.lit(-1.0)), F.lit(float(buckets)))
-    k0 = F.greatest(F.ceil(clamped), F.lit(0)).cast("int")
+    return F.greatest(F.ceil(clamped), F.lit(0)).cast("int")
+
+
+def correct(k0: Column, v: Column, lo: Column, w: Column, buckets: int) -> Column:
+    """Exact edge count from the estimate ``k0``: compare with the two computed edges around it.
+
+    ``k0`` should be a column reference (see ``with_codes``) so the estimate
+    is computed once, not once per use.
+    """
     below_prev = (k0 > 0) & (lo + w * (k0 - 1).cast("double") >= v)
     below_this = (k0 < buckets) & (lo + w * k0.cast("double") < v)
     return k0 - below_prev.cast("int") + below_this.cast("int")
 
 
+def _closed_form(v: Column, lo: Column, w: Column, buckets: int) -> Column:
+    return correct(estimate(v, lo, w, buckets), v, lo, w, buckets)
+
+
 def _literal_below(v: Column, lo: float, width: float, buckets: int, edges: list[float]) -> Column:
     """Number of edges strictly below ``v`` for a fitted (literal) attribute."""
     if width == 0:
@@ -158,3 +169,52 @@ def pack_key(parts: list[Column], bits: int) -> Column:
     for p, part in enumerate(parts):
         key = key.bitwiseOR(F.shiftleft(F.coalesce(part, F.lit(0)).cast("long"), bits * p))
     return key
+
+
+def is_safe_width(lo: float, width: float, buckets: int) -> bool:
+    """True when the closed form is exact for these fitted edges (see module docstring)."""
+    if width is None or lo is None or not math.isfinite(width) or width <= 0:
+        return False
+    edges = [lo + width * k for k in range(buckets)]
+    scale = max(abs(lo), abs(lo + width * buckets))
+    return width > _SAFE_RELATIVE_WIDTH * scale and all(math.isfinite(e) for e in edges)
+
+
+def literal_stages(
+    v: Column, lo: float | None, width: float | None, buckets: int, below: bool = False
+) -> tuple[Column | None, object]:
+    """Two-stage form of a literal model: ``(estimate, finish)``.
+
+    ``estimate`` (or None) is computed in a first projection; ``finish(q)``
+    turns a reference ``q`` to it into the code (or, with ``below``, the
+    number of edges strictly below ``v``) in a second projection.  Keeping
+    the estimate in its own column stops it being copied into every place
+    the correction uses it.
+    """
+    if lo is None or width is None:
+        return None, lambda q: F.lit(None).cast("int")
+    if is_safe_width(lo, width, buckets):
+        lo_c, w_c = F.lit(float(lo)), F.lit(float(width))
+        return estimate(v, lo_c, w_c, buckets), lambda q: correct(q, v, lo_c, w_c, buckets)
+    if below:
+        edges = [lo + width * k for k in range(buckets)]
+        return None, lambda q: edges_below(v, lo, width, buckets, edges)
+    return None, lambda q: _literal_code(v, lo, width, buckets)
+
+
+def column_stages(v: Column, lo: Column, hi: Column, buckets: int) -> tuple[Column, object]:
+    """Two-stage form of a per-row model given by ``lo`` and ``hi`` columns."""
+    w = (hi - lo) / F.lit(float(buckets))
+    top = lo + w * F.lit(float(buckets))
+    safe = (
+        (w > F.lit(_SAFE_RELATIVE_WIDTH) * F.greatest(F.abs(lo), F.abs(top)))
+        & (F.abs(w) <= F.lit(1.7976931348623157e308))
+        & (F.abs(lo + w * F.lit(float(buckets - 1))) <= F.lit(1.7976931348623157e308))
+    )
+    first = F.when(safe, estimate(v, lo, w, buckets))
+
+    def finish(q: Column) -> Column:
+        return F.when(q.isNotNull(), correct(q, v, lo, w, buckets)).otherwise(_column_code(v, lo, w, buckets))
+
+    return first, finish
+

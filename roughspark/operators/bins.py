@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roughspark.functions.codes import bin_code, edges_below
+from roughspark.functions.codes import bin_code, column_stages, literal_stages
 
 N_ATTRS = 64
 
@@ -113,9 +114,16 @@ class Bins:
         return [self.lo[a] + self.width[a] * k for k in range(self.buckets)]
 
     def code(self, v: Column, a: int) -> Column:
-        """Bin code of value ``v`` of attribute ``a``."""
+        """Bin code of value ``v`` of attribute ``a`` as one expression.
+
+        Prefer ``with_codes`` when coding many attributes: it computes the
+        estimate once per value.
+        """
         return bin_code(v, self.lo[a], None, self.buckets, width=self.width[a])
 
+    def stages(self, v: Column, a: int, below: bool = False):
+        return literal_stages(v, self.lo[a], self.width[a], self.buckets, below)
+
 
 def fit_bin_model(table: DataFrame, buckets: int = 10, n_attrs: int = N_ATTRS) -> Bins:
     """Fit equal-width bins: one aggregation job, one small row to the driver."""
@@ -132,10 +140,130 @@ def fit_range_model(table: DataFrame, n_attrs: int = N_ATTRS) -> tuple[list, lis
     return [row[f"lo_{a}"] for a in range(n_attrs)], [row[f"hi_{a}"] for a in range(n_attrs)]
 
 
-def code_columns(bins: Bins, features: str | Column = "features") -> list[Column]:
-    """One code column per attribute."""
-    f = F.col(features) if isinstance(features, str) else features
-    return [bins.code(F.get(f, a), a) for a in range(bins.n_attrs)]
+# Attributes coded per pair of projections.  Each projection's generated
+# code becomes its own method; small methods are JIT-compiled, one giant
+# method for 64 attributes would be interpreted.
+CODE_CHUNK = 8
+
+
+def with_codes(
+    table: DataFrame,
+    bins,
+    attrs,
+    prefix: str = "_c",
+    features: str = "features",
+    below: bool = False,
+) -> DataFrame:
+    """Add one int column ``<prefix><a>`` per attribute ``a``: its bin code.
+
+    Per chunk of attributes, two projections: the first holds the
+    closed-form estimates, the second the exact codes.  Catalyst keeps them
+    apart because each estimate is used several times, so every estimate is
+    computed once per row and each projection's generated code stays small.
+    With ``below`` the columns hold the number of edges strictly below the
+    value instead of the code.
+    """
+    ids = sorted({int(a) for a in attrs})
+    out = table
+    for start in range(0, len(ids), CODE_CHUNK):
+        chunk = ids[start : start + CODE_CHUNK]
+        base = out.columns
+        firsts, finishes = [], []
+        for a in chunk:
+            # Decision rows are validated, so a value is never null; saying
+            # so lets the generated code skip null handling.
+            v = F.coalesce(F.get(F.col(features), a), F.lit(0.0))
+            first, finish = bins.stages(v, a, below)
+            if first is not None:
+                firsts.append(first.alias(f"_q{prefix}{a}"))
+                finishes.append(finish(F.col(f"_q{prefix}{a}")).alias(f"{prefix}{a}"))
+            else:
+                finishes.append(finish(None).alias(f"{prefix}{a}"))
+        staged = out.select(*[F.col(c) for c in base], *firsts) if firsts else out
+        out = staged.select(*[F.col(c) for c in base], *finishes)
+    return out
+
+
+# Wider attribute sets are coded in Arrow batches with numpy rather than with
+# per-attribute expressions: Spark fuses the expressions of one stage into a
+# single generated method, which for dozens of attributes grows too large to
+# be JIT-compiled and runs several times slower than the vectorized form.
+WIDE_CODING = 8
+
+
+def _arrow_coder(bins, attrs: list[int], keep: list[str], below: bool):
+    import numpy as np
+    import pyarrow as pa
+
+    from roughspark.functions.kernels import below_numpy, codes_numpy
+
+    idx = np.asarray(attrs, dtype=np.int64)
+    k = len(attrs)
+    per_row = isinstance(bins, GroupBins)
+    if per_row:
+        pos = np.asarray([bins.position(a) for a in attrs], dtype=np.int64)
+        covered = len(bins.attrs)
+    else:
+        lo = np.asarray([np.nan if bins.lo[a] is None else bins.lo[a] for a in attrs])
+        width = np.asarray([np.nan if bins.width[a] is None else bins.width[a] for a in attrs])
+    buckets = bins.buckets
+
+    def matrix(col, n_cols):
+        flat = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        return flat.reshape(-1, n_cols)
+
+    def code(batches):
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            feats = batch.column("features")
+            width_all = len(feats.flatten()) // n
+            x = matrix(feats, width_all)[:, idx]
+            if per_row:
+                lo_m = matrix(batch.column("_lo"), covered)[:, pos]
+                hi_m = matrix(batch.column("_hi"), covered)[:, pos]
+                w_m = (hi_m - lo_m) / float(buckets)
+                out = codes_numpy(x, lo_m, w_m, buckets)
+            elif below:
+                out = below_numpy(x, lo, width, buckets)
+            else:
+                out = codes_numpy(x, lo, width, buckets)
+            codes = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, n * k + 1, k, dtype=np.int32)), pa.array(out.ravel(), type=pa.int32())
+            )
+            cols = [batch.column(c) for c in keep] + [codes]
+            yield pa.RecordBatch.from_arrays(cols, names=list(keep) + ["codes"])
+
+    return code
+
+
+def code_array(
+    table: DataFrame, bins, attrs, keep: list[str], below: bool = False
+) -> DataFrame:
+    """``keep.., codes``: the codes of ``attrs`` (ascending) as one ``array<int>`` per row.
+
+    Narrow sets use column expressions; wide ones a vectorized Arrow step
+    (see ``WIDE_CODING``).  Both apply the same rule.  With ``below`` the
+    array holds edge counts instead of codes.  ``GroupBins`` expect the
+    per-row ranges as ``_lo`` and ``_hi`` arrays (see ``attach_group_ranges``).
+    """
+    ids = sorted({int(a) for a in attrs})
+    if len(ids) <= WIDE_CODING:
+        if isinstance(bins, GroupBins):
+            split = table.select(
+                *keep, "features",
+                *[F.get(F.col("_lo"), bins.position(a)).alias(f"_lo_{a}") for a in ids],
+                *[F.get(F.col("_hi"), bins.position(a)).alias(f"_hi_{a}") for a in ids],
+            )
+        else:
+            split = table.select(*keep, "features")
+        coded = with_codes(split, bins, ids, below=below)
+        return coded.select(*keep, F.array(*[F.col(f"_c{a}") for a in ids]).alias("codes"))
+    fields = {f.name: f for f in table.schema.fields}
+    schema = T.StructType([fields[c] for c in keep] + [T.StructField("codes", T.ArrayType(T.IntegerType()))])
+    needed = list(dict.fromkeys(list(keep) + ["features"] + (["_lo", "_hi"] if isinstance(bins, GroupBins) else [])))
+    return table.select(*needed).mapInArrow(_arrow_coder(bins, ids, list(keep), below), schema)
 
 
 def discretize(table: DataFrame, bins: Bins, keep: list[str] | None = None) -> DataFrame:
@@ -145,8 +273,7 @@ def discretize(table: DataFrame, bins: Bins, keep: list[str] | None = None) -> D
     ``features`` is kept.
     """
     carry = keep if keep is not None else [c for c in table.columns if c != "features"]
-    codes = F.array(*code_columns(bins)).alias("codes")
-    return table.select(*carry, codes)
+    return code_array(table, bins, range(bins.n_attrs), carry)
 
 
 def bin_intervals(table: DataFrame, bins: Bins) -> DataFrame:
@@ -155,15 +282,15 @@ def bin_intervals(table: DataFrame, bins: Bins) -> DataFrame:
     ``lower`` is the largest edge strictly below the value (or -infinity) and
     ``upper`` the smallest edge at or above it (or +infinity).
     """
+    counted = code_array(table, bins, range(bins.n_attrs), ["obs_id"], below=True)
     structs = []
     for a in range(bins.n_attrs):
-        v = F.get(F.col("features"), a)
         lo = bins.lo[a]
         w = bins.width[a]
         if lo is None or w is None:
             lower = upper = F.lit(None).cast("double")
         else:
-            c = edges_below(v, lo, w, bins.buckets, edges=bins.edges(a))
+            c = F.col("codes")[a]
             lower = F.when(c > 0, F.lit(lo) + F.lit(w) * (c - 1).cast("double")).otherwise(
                 F.lit(float("-inf"))
             )
@@ -171,7 +298,7 @@ def bin_intervals(table: DataFrame, bins: Bins) -> DataFrame:
                 F.lit(float("inf"))
             )
         structs.append(F.struct(F.lit(a).alias("attr"), lower.alias("lower"), upper.alias("upper")))
-    return table.select("obs_id", F.inline(F.array(*structs)))
+    return counted.select("obs_id", F.inline(F.array(*structs)))
 
 
 def bin_occupancy(coded: DataFrame) -> DataFrame:
@@ -195,14 +322,24 @@ class GroupBins:
     row by ``attach_group_ranges``; codes follow the same rule as ``Bins``.
     """
 
-    def __init__(self, buckets: int, n_attrs: int = N_ATTRS):
+    def __init__(self, buckets: int, attrs, n_attrs: int = N_ATTRS):
         _check_buckets(buckets)
         self.buckets = int(buckets)
         self.n_attrs = n_attrs
+        # Attributes covered by the ``_lo``/``_hi`` arrays, in array order.
+        self.attrs = sorted({int(a) for a in attrs})
+
+    def position(self, a: int) -> int:
+        return self.attrs.index(int(a))
 
     def code(self, v: Column, a: int) -> Column:
         return bin_code(v, F.col(f"_lo_{a}"), F.col(f"_hi_{a}"), self.buckets)
 
+    def stages(self, v: Column, a: int, below: bool = False):
+        if below:
+            raise ValueError("edge counts are only available for a single fitted model")
+        return column_stages(v, F.col(f"_lo_{a}"), F.col(f"_hi_{a}"), self.buckets)
+
 
 # Largest number of per-group range rows that is broadcast to every task.
 MAX_BROADCAST_GROUPS = 200_000
@@ -211,7 +348,7 @@ MAX_BROADCAST_GROUPS = 200_000
 def attach_group_ranges(
     table: DataFrame, by: list[str], n_attrs: int = N_ATTRS, attrs: list[int] | None = None
 ) -> DataFrame:
-    """Join each row with its group's per-attribute range (``_lo_a``, ``_hi_a``).
+    """Join each row with its group's ranges: ``_lo`` and ``_hi`` arrays over ``attrs`` (ascending).
 
     The ranges are one aggregated row per group, partially aggregated on the
     executors, so a group holding most rows costs no more than a small one.
@@ -223,7 +360,11 @@ def attach_group_ranges(
     for a in wanted:
         v = F.get(F.col("features"), a)
         aggs += [F.min(v).alias(f"_lo_{a}"), F.max(v).alias(f"_hi_{a}")]
-    ranges = table.groupBy(*by).agg(*aggs)
+    ranges = table.groupBy(*by).agg(*aggs).select(
+        *by,
+        F.array(*[F.col(f"_lo_{a}") for a in wanted]).alias("_lo"),
+        F.array(*[F.col(f"_hi_{a}") for a in wanted]).alias("_hi"),
+    )
     n_groups = ranges.count()
     side = F.broadcast(ranges) if n_groups <= MAX_BROADCAST_GROUPS else ranges
     return table.join(side, by)

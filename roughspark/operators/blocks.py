@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roughspark.functions.hashing import order_key
-from roughspark.operators.bins import Bins
+from roughspark.operators.bins import Bins, code_array
 from roughspark.operators.scoring import (
     BLOCK_COLS,
     Block,
@@ -120,14 +120,17 @@ def consecutive_blocks(ids: list[int], block_size: int) -> list[Block]:
 
 def project_blocks(table: DataFrame, bins: Bins, blocks: list[Block]) -> DataFrame:
     """``obs_id, block, key, label``: each row's codes on every block, in block order."""
+    needed = sorted({a for b in blocks for a in b.attrs})
+    pos = {a: i for i, a in enumerate(needed)}
+    coded = code_array(table, bins, needed, keep=["obs_id", "label"])
     structs = [
         F.struct(
             F.lit(b.block).alias("block"),
-            F.array(*[bins.code(F.get(F.col("features"), a), a) for a in b.attrs]).alias("key"),
+            F.array(*[F.col("codes")[pos[a]] for a in b.attrs]).alias("key"),
         )
         for b in blocks
     ]
-    return table.select("obs_id", F.inline(F.array(*structs)), "label")
+    return coded.select("obs_id", F.inline(F.array(*structs)), "label")
 
 
 def enumerate_subsets(spark: SparkSession, blocks: list[Block], include_full: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roughspark.functions.codes import code_bits, pack_key
-from roughspark.operators.bins import N_ATTRS, Bins, fit_bin_model, fit_range_model
+from roughspark.operators.bins import N_ATTRS, Bins, code_array, fit_bin_model, fit_range_model
 
 # Largest class table that is broadcast to every task.
 MAX_BROADCAST_CLASSES = 1_000_000
@@ -46,8 +46,10 @@ def key_columns(n: int) -> list[str]:
 def class_rows(table: DataFrame, bins: Bins, attrs, keep: list[str] | None = None) -> DataFrame:
     """``keep.., _k0.., label``: each row's codes on ``attrs`` (ascending) as columns."""
     ids = _attrs(attrs)
-    codes = [bins.code(F.get(F.col("features"), a), a).alias(k) for a, k in zip(ids, key_columns(len(ids)))]
-    return table.select(*(keep or []), *codes, _label(table))
+    carry = list(keep or [])
+    coded = code_array(table.select(*carry, "features", _label(table)), bins, ids, keep=carry + ["label"])
+    codes = [F.col("codes")[i].alias(k) for i, k in enumerate(key_columns(len(ids)))]
+    return coded.select(*carry, *codes, "label")
 
 
 def _key_array(n: int) -> Column:
@@ -137,8 +139,8 @@ def single_attribute_dependency(table: DataFrame, bins: Bins) -> DataFrame:
     partially aggregated at once, so one scan scores all attributes.
     """
     n = bins.n_attrs
-    codes = F.array(*[bins.code(F.get(F.col("features"), a), a) for a in range(n)])
-    exploded = table.select(_label(table), F.posexplode(codes).alias("attr", "code"))
+    coded = code_array(table.select("features", _label(table)), bins, range(n), keep=["label"])
+    exploded = coded.select("label", F.posexplode("codes").alias("attr", "code"))
     stats = exploded.groupBy("attr", "code").agg(
         F.count(F.lit(1)).alias("n"), F.min("label").alias("lmin"), F.max("label").alias("lmax")
     )
@@ -164,13 +166,17 @@ def bucket_sweep(table: DataFrame, attrs, bucket_counts: list[int], n_attrs: int
         raise ValueError("bucket counts must be at least 1")
     lo, hi = fit_range_model(table, n_attrs)
     bits = code_bits(max(counts))
+    coded = table.select("features", _label(table))
     variants = []
+    done: list[str] = []
     for b in counts:
-        model = Bins.from_ranges(b, lo, hi)
-        parts = [model.code(F.get(F.col("features"), a), a) for a in ids]
+        coded = code_array(coded, Bins.from_ranges(b, lo, hi), ids, keep=["features", "label"] + done)
+        coded = coded.withColumnRenamed("codes", f"_codes_{b}")
+        done.append(f"_codes_{b}")
+        parts = [F.col(f"_codes_{b}")[i] for i in range(len(ids))]
         key = pack_key(parts, bits) if bits * len(ids) <= 64 else F.array(*parts)
         variants.append(F.struct(F.lit(b).alias("buckets"), key.alias("key")))
-    rows = table.select(_label(table), F.inline(F.array(*variants)))
+    rows = coded.select("label", F.inline(F.array(*variants)))
     stats = rows.groupBy("buckets", "key").agg(
         F.count(F.lit(1)).alias("n"), F.min("label").alias("lmin"), F.max("label").alias("lmax")
     )
@@ -187,10 +193,11 @@ def approx_class_count(table: DataFrame, bins: Bins, attrs, rsd: float = 0.005)
     error is half a percent, well inside a 2% tolerance.
     """
     ids = _attrs(attrs)
-    parts = [bins.code(F.get(F.col("features"), a), a) for a in ids]
+    coded = code_array(table.select("features"), bins, ids, keep=[])
+    parts = [F.col("codes")[i] for i in range(len(ids))]
     bits = code_bits(bins.buckets)
     key = pack_key(parts, bits) if bits * len(ids) <= 64 else F.array(*parts)
-    return table.select(key.alias("key")).agg(
+    return coded.select(key.alias("key")).agg(
         F.approx_count_distinct("key", rsd).cast("double").alias("classes")
     )
 

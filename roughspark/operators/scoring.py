@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from roughspark.functions.codes import code_bits, pack_key
 from roughspark.functions.hashing import order_key
-from roughspark.operators.bins import Bins
+from roughspark.operators.bins import Bins, code_array
 
 # Largest block that is searched exhaustively: 2^16 subsets per block.
 MAX_BLOCK_SIZE = 16
@@ -154,8 +154,9 @@ def score_blocks(
     if bits * width > 64:
         raise ValueError("block keys do not fit in 64 bits; use fewer buckets or smaller blocks")
 
-    codes = F.array(*[bins.code(F.get(F.col("features"), a), a) for a in needed])
-    rows = table.select(*G, codes.alias("codes"), _norm_label(table, label))
+    extra = ["_lo", "_hi"] if "_lo" in table.columns else []
+    labelled = table.select(*G, "features", _norm_label(table, label), *extra)
+    rows = code_array(labelled, bins, needed, keep=G + ["label"])
     per_block = rows.select(*G, F.inline(_blocks_literal(scored_blocks, positions)), "codes", "label")
     keyed = per_block.select(
         *keys,

@@ -106,7 +106,7 @@ def reduce_attributes(
     blocks = collect_layout(layout)
     if G:
         work = attach_group_ranges(table, G, n_attrs, ids)
-        model: Bins | GroupBins = GroupBins(buckets, n_attrs)
+        model: Bins | GroupBins = GroupBins(buckets, ids, n_attrs)
     else:
         work = table
         model = bins if bins is not None else fit_bin_model(table, buckets, n_attrs)

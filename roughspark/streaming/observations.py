@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from roughspark.functions.times import arrived_within, utc_date
 from roughspark.functions.validity import REASON_VALID, observation_reason
-from roughspark.operators.bins import N_ATTRS, Bins
+from roughspark.operators.bins import N_ATTRS, Bins, code_array
 from roughspark.sources.files import is_committed, list_folders
 from roughspark.sources.observations import OBSERVATIONS_SCHEMA
 
@@ -54,8 +54,11 @@ def _with_reason(stream: DataFrame, n_attrs: int) -> DataFrame:
     return stream.withColumn("reason", observation_reason(F.col("label"), F.col("features"), n_attrs))
 
 
-def _key(bins: Bins, attrs: list[int]):
-    return F.array(*[bins.code(F.get(F.col("features"), a), a) for a in sorted(set(attrs))])
+def _keyed(rows: DataFrame, bins: Bins, attrs: list[int]) -> DataFrame:
+    """Add ``_key``: the codes of ``attrs`` in ascending attribute order."""
+    ids = sorted(set(attrs))
+    keep = [c for c in rows.columns if c != "features"]
+    return code_array(rows, bins, ids, keep=keep).withColumnRenamed("codes", "_key")
 
 
 def _state_writer(out_dir: str):
@@ -133,9 +136,9 @@ def ranges_from_state(state: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
 
 def class_label_stream(stream: DataFrame, bins: Bins, attrs: list[int], n_attrs: int = N_ATTRS) -> DataFrame:
     """Running ``key, label -> n, first_loaded`` over valid rows."""
-    rows = _with_reason(stream, n_attrs).where(F.col("reason") == REASON_VALID)
+    rows = _keyed(_with_reason(stream, n_attrs).where(F.col("reason") == REASON_VALID), bins, attrs)
     return rows.select(
-        _key(bins, attrs).alias("key"), (F.col("label") + F.lit(0.0)).alias("label"), "loaded_at"
+        F.col("_key").alias("key"), (F.col("label") + F.lit(0.0)).alias("label"), "loaded_at"
     ).groupBy("key", "label").agg(
         F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first_loaded")
     )
@@ -177,12 +180,12 @@ def daily_class_stream(
     A row is late when it arrived more than ``lateness_seconds`` after it was
     observed; late rows are counted per day but kept out of the classes.
     """
-    rows = _with_reason(stream, n_attrs).where(F.col("reason") == REASON_VALID)
+    rows = _keyed(_with_reason(stream, n_attrs).where(F.col("reason") == REASON_VALID), bins, attrs)
     late = ~arrived_within(F.col("loaded_at"), F.col("observed_at"), lateness_seconds)
     return rows.select(
         utc_date(F.col("observed_at")).alias("day"),
         late.alias("late"),
-        F.when(~late, _key(bins, attrs)).alias("key"),
+        F.when(~late, F.col("_key")).alias("key"),
         F.when(~late, F.col("label") + F.lit(0.0)).alias("label"),
     ).groupBy("day", "late", "key", "label").agg(F.count(F.lit(1)).alias("n"))
 
@@ -228,9 +231,9 @@ def coded_sink(
     exactly once however often the job is stopped and restarted.
     """
     rows = _with_reason(stream, n_attrs)
-    codes = F.array(*[bins.code(F.get(F.col("features"), a), a) for a in range(bins.n_attrs)])
-    coded = rows.where(F.col("reason") == REASON_VALID).select(
-        "obs_id", "source_id", "observed_at", codes.alias("codes"), "label"
+    valid = rows.where(F.col("reason") == REASON_VALID)
+    coded = code_array(valid, bins, range(bins.n_attrs), keep=["obs_id", "source_id", "observed_at", "label"]).select(
+        "obs_id", "source_id", "observed_at", "codes", "label"
     )
     bad = rows.where(F.col("reason") != REASON_VALID).select("obs_id", "loaded_at", "reason")
     q1 = (
