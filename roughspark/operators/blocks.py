@@ -141,9 +141,9 @@ def enumerate_subsets(spark: SparkSession, blocks: list[Block], include_full: bo
     """
     layout = layout_frame(spark, blocks)
     top = F.pow(F.lit(2), F.size("attrs")).cast("long") - F.lit(1 if include_full else 2)
-    subsets = layout.select(
+    subsets = layout.where(top >= 1).select(
         *BLOCK_COLS, "attrs", F.explode(F.sequence(F.lit(1).cast("long"), top)).alias("mask")
-    ).where(F.col("mask") >= 1)
+    )
     return subsets.select(
         "block",
         "mask",

@@ -113,6 +113,15 @@ def _max_mask(k: Column, include_full: bool) -> Column:
     return F.pow(F.lit(2), k).cast("long") - F.lit(1 if include_full else 2)
 
 
+def _masks(k: Column, include_full: bool) -> Column:
+    """Masks ``1..max`` of a block of ``k``; empty when there is none.
+
+    ``sequence(1, 0)`` counts down in Spark, so the empty case is explicit.
+    """
+    top = _max_mask(k, include_full)
+    return F.when(top >= 1, F.sequence(F.lit(1).cast("long"), top)).otherwise(F.array().cast("array<bigint>"))
+
+
 def score_blocks(
     table: DataFrame,
     bins: Bins,
@@ -173,7 +182,7 @@ def score_blocks(
     # 2. expand by subset mask and regroup on the masked key
     masked = classes.select(
         *keys,
-        F.explode(F.sequence(F.lit(1).cast("long"), _max_mask(F.col("k"), include_full).cast("long"))).alias("mask"),
+        F.explode(_masks(F.col("k"), include_full)).alias("mask"),
         "key",
         "n",
         "lmin",
@@ -191,9 +200,7 @@ def score_blocks(
         # Every subset gets a score even when the table has no rows.
         zero = layout_frame(spark, scored_blocks).select(
             *BLOCK_COLS,
-            F.explode(
-                F.sequence(F.lit(1).cast("long"), _max_mask(F.size("attrs"), include_full).cast("long"))
-            ).alias("mask"),
+            F.explode(_masks(F.size("attrs"), include_full)).alias("mask"),
             F.lit(0).cast("long").alias("dep"),
         )
         decided = decided.unionByName(zero)
