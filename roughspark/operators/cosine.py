@@ -10,6 +10,7 @@ partial matrices with an ordinary aggregation.  The shuffle carries one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,19 +84,23 @@ def approx_column_cosine(
     table: DataFrame,
     threshold: float,
     n_attrs: int = N_ATTRS,
-    sample_rows: int = 2_000_000,
+    tolerance: float = 0.05,
+    z: float = 6.0,
     seed: int = 42,
 ) -> DataFrame:
     """Estimated cosines of the pairs whose estimate reaches ``threshold``.
 
-    The Gram matrix is computed on a Bernoulli sample of about
-    ``sample_rows`` rows (all rows when the table is smaller), which bounds
-    the numpy work on very tall tables.  With two million sampled rows the
-    standard error of a cosine estimate is of the order of 1e-3 for
-    well-behaved columns, far inside a 0.05 tolerance.
+    The Gram matrix is computed on a seeded Bernoulli sample of about
+    ``(z / tolerance)^2`` rows (14,400 for the defaults), or on all rows of a
+    smaller table.  The standard error of a sample cosine is at most about
+    ``1 / sqrt(n)`` for columns without extreme tails, so estimates fall
+    within ``tolerance`` with ``z`` standard errors to spare, whatever the
+    table size.  The cost is one count and one pass that keeps only the
+    sampled rows.
     """
+    sample_rows = math.ceil((z / tolerance) ** 2)
     total = table.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = table if fraction >= 1.0 else table.sample(fraction=fraction, seed=seed)
-    estimates = column_cosine(sample, n_attrs)
-    return similar_pairs(estimates, threshold)
+    if total <= sample_rows:
+        return similar_pairs(column_cosine(table, n_attrs), threshold)
+    sample = table.sample(fraction=min(1.0, 1.2 * sample_rows / total), seed=seed)
+    return similar_pairs(column_cosine(sample, n_attrs), threshold)

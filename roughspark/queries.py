@@ -130,7 +130,7 @@ def project_attributes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("obs_id", values.alias("values"), "label")
 
 
-def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_decision_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.duplicate_rows(_table(spark, data_dir))
 
 
