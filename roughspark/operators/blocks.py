@@ -11,6 +11,8 @@ the attributes chosen in every iteration.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from roughspark.operators.scoring import (
     BLOCK_COLS,
     Block,
     best_subsets,
+    blocks_literal,
     layout_frame,
     pick_one,
     score_blocks,
@@ -77,6 +80,40 @@ def assign_blocks(
     )
 
 
+def layout_blocks(
+    candidates: list[int],
+    block_size: int,
+    iterations: int = 10,
+    run_ids: list[int] | None = None,
+    seed: int = 42,
+) -> list[Block]:
+    """The same layout as ``assign_blocks``, computed from the parameters alone.
+
+    A layout depends only on the candidate ids, the block size, the run and
+    iteration numbers and the seed, never on the data, so the reduction
+    builds it directly instead of running Spark jobs for a few hundred ids.
+    """
+    _check_counts(block_size=block_size, iterations=iterations)
+    runs = [0] if run_ids is None else sorted({int(r) for r in run_ids})
+    ids = sorted({int(a) for a in candidates})
+    if len(runs) * iterations * len(ids) > MAX_LAYOUT_ENTRIES:
+        raise ValueError(f"layout has more than {MAX_LAYOUT_ENTRIES} entries")
+    blocks = []
+    for run in runs:
+        for it in range(iterations):
+            order = sorted(ids, key=lambda a: hashlib.md5(f"block:{seed}:{run}:{it}:{a}".encode()).hexdigest())
+            for start in range(0, len(order), block_size):
+                blocks.append(Block(run, it, start // block_size, tuple(order[start : start + block_size])))
+    return blocks
+
+
+def layout_rows(spark: SparkSession, blocks: list[Block]) -> DataFrame:
+    """``run, iteration, attr, block, pos`` of a list of blocks."""
+    return layout_frame(spark, blocks).select(
+        *BLOCK_COLS, F.posexplode("attrs").alias("pos", "attr")
+    ).select("run", "iteration", "attr", "block", "pos")
+
+
 def collect_layout(layout: DataFrame, limit: int = MAX_LAYOUT_ENTRIES) -> list[Block]:
     """Bring a layout (``run, iteration, attr, block, pos``) to the driver as blocks.
 
@@ -183,18 +220,7 @@ def _single_rows(table: DataFrame, singles: list[Block], group_cols: list[str])
     layout = layout_frame(spark, singles)
     if group_cols:
         groups = table.select(*group_cols).distinct()
-        lit_layout = F.array(
-            *[
-                F.struct(
-                    F.lit(b.run).alias("run"),
-                    F.lit(b.iteration).alias("iteration"),
-                    F.lit(b.block).alias("block"),
-                    F.array(F.lit(int(b.attrs[0]))).cast("array<int>").alias("attrs"),
-                )
-                for b in singles
-            ]
-        )
-        layout = groups.select(*group_cols, F.inline(lit_layout))
+        layout = groups.select(*group_cols, F.inline(blocks_literal(singles)))
     return layout.select(
         *group_cols,
         *BLOCK_COLS,
@@ -208,11 +234,13 @@ def _single_rows(table: DataFrame, singles: list[Block], group_cols: list[str])
 def pick_reducts(
     reducts: DataFrame, seed: int = 42, group_cols: list[str] | None = None
 ) -> DataFrame:
-    """``[group..], run, iteration, block, attrs``: one reduct per block, ties broken at random."""
+    """``[group..], run, iteration, block, attrs``: one reduct per block, ties broken at random.
+
+    One aggregation per block keeps the tied reduct with the smallest
+    ``md5('pick:seed[:group values]:run:iteration:block:mask')``.
+    """
     G = list(group_cols or [])
-    keys = G + BLOCK_COLS
-    picked = pick_one(reducts, seed, G)
-    return reducts.join(picked, keys + ["mask"], "left_semi").select(*keys, "attrs")
+    return pick_one(reducts, seed, G).select(*G, *BLOCK_COLS, "attrs")
 
 
 def union_reducts(picks: DataFrame, group_cols: list[str] | None = None) -> DataFrame:

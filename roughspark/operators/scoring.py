@@ -91,22 +91,23 @@ def layout_frame(spark, blocks: list[Block]) -> DataFrame:
             F.lit(0).alias("block"),
             F.array().cast("array<int>").alias("attrs"),
         )
-    return spark.range(1).select(F.inline(_blocks_literal(blocks)))
+    return spark.range(1).select(F.inline(blocks_literal(blocks)))
 
 
-def _blocks_literal(blocks: list[Block], positions: dict[int, int] | None = None) -> Column:
+def blocks_literal(blocks: list[Block], positions: dict[int, int] | None = None) -> Column:
+    """The blocks as one constant ``array<struct<run, iteration, block, attrs>>``.
+
+    Written as a single SQL expression so that thousands of blocks cost one
+    call into the JVM rather than one per value.
+    """
     structs = []
     for b in blocks:
         ids = [positions[a] for a in b.attrs] if positions is not None else list(b.attrs)
         structs.append(
-            F.struct(
-                F.lit(b.run).alias("run"),
-                F.lit(b.iteration).alias("iteration"),
-                F.lit(b.block).alias("block"),
-                F.array(*[F.lit(int(x)) for x in ids]).cast("array<int>").alias("attrs"),
-            )
+            f"named_struct('run', {int(b.run)}, 'iteration', {int(b.iteration)}, 'block', {int(b.block)}, "
+            f"'attrs', cast(array({', '.join(str(int(x)) for x in ids)}) as array<int>))"
         )
-    return F.array(*structs)
+    return F.expr("array(" + ", ".join(structs) + ")")
 
 
 def _max_mask(k: Column, include_full: bool) -> Column:
@@ -166,7 +167,7 @@ def score_blocks(
     extra = ["_lo", "_hi"] if "_lo" in table.columns else []
     labelled = table.select(*G, "features", _norm_label(table, label), *extra)
     rows = code_array(labelled, bins, needed, keep=G + ["label"])
-    per_block = rows.select(*G, F.inline(_blocks_literal(scored_blocks, positions)), "codes", "label")
+    per_block = rows.select(*G, F.inline(blocks_literal(scored_blocks, positions)), "codes", "label")
     keyed = per_block.select(
         *keys,
         F.size("attrs").alias("k"),
@@ -225,7 +226,9 @@ def pick_one(reducts: DataFrame, seed: int, group_cols: list[str] | None = None)
     G = list(group_cols or [])
     keys = G + BLOCK_COLS
     ok = order_key("pick", seed, *G, "run", "iteration", "block", "mask")
-    return reducts.groupBy(*keys).agg(F.min_by("mask", ok).alias("mask"))
+    value = F.struct("mask", "attrs") if "attrs" in reducts.columns else F.struct("mask")
+    picked = reducts.groupBy(*keys).agg(F.min_by(value, ok).alias("_pick"))
+    return picked.select(*keys, "_pick.*")
 
 
 def with_attrs(scored: DataFrame, blocks: list[Block]) -> DataFrame:

@@ -23,10 +23,10 @@ from roughspark.operators.bins import (
     fit_bin_model,
 )
 from roughspark.operators.blocks import (
-    assign_blocks,
     block_reducts,
-    collect_layout,
     intersect_reducts,
+    layout_blocks,
+    layout_rows,
     pick_reducts,
     union_reducts,
 )
@@ -102,8 +102,9 @@ def reduce_attributes(
     spark = table.sparkSession
     G = list(group_cols or [])
     ids = candidate_ids(candidates, n_attrs)
-    layout = assign_blocks(candidates_frame(spark, ids), block_size, iterations, runs, seed, run_ids)
-    blocks = collect_layout(layout)
+    wanted = list(range(runs)) if run_ids is None else run_ids
+    blocks = layout_blocks(ids, block_size, iterations, wanted, seed)
+    layout = layout_rows(spark, blocks)
     if G:
         work = attach_group_ranges(table, G, n_attrs, ids)
         model: Bins | GroupBins = GroupBins(buckets, ids, n_attrs)

@@ -227,3 +227,11 @@ def test_per_group_reduction_runs_each_group(spark):
     picks = red.picks.collect()
     assert {r["source_id"] for r in picks} == {0, 1, 2}
     assert len(picks) == 3 * 2 * 2
+
+
+def test_driver_layout_equals_spark_layout(spark):
+    from roughspark.operators.blocks import layout_blocks
+
+    ids = [0, 3, 5, 8, 13, 21, 34, 55, 60]
+    spark_layout = collect_layout(assign_blocks(candidates_frame(spark, ids), 4, iterations=3, runs=2, seed=9))
+    assert layout_blocks(ids, 4, iterations=3, run_ids=[0, 1], seed=9) == spark_layout
