@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roughspark.functions.codes import code_bits, pack_key
+from roughspark.session import spread
 from roughspark.operators.bins import N_ATTRS, Bins, code_array, fit_bin_model, fit_range_model
 
 # Largest class table that is broadcast to every task.
@@ -139,7 +140,7 @@ def single_attribute_dependency(table: DataFrame, bins: Bins) -> DataFrame:
     partially aggregated at once, so one scan scores all attributes.
     """
     n = bins.n_attrs
-    coded = code_array(table.select("features", _label(table)), bins, range(n), keep=["label"])
+    coded = code_array(spread(table.select("features", _label(table))), bins, range(n), keep=["label"])
     exploded = coded.select("label", F.posexplode("codes").alias("attr", "code"))
     stats = exploded.groupBy("attr", "code").agg(
         F.count(F.lit(1)).alias("n"), F.min("label").alias("lmin"), F.max("label").alias("lmax")

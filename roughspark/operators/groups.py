@@ -10,7 +10,7 @@ its neighbour: the active set is the lexicographically first maximal
 independent set.  It is found in parallel rounds (as in Blelloch, Fineman and
 Shun, SPAA 2012): undecided attributes with no smaller undecided neighbour
 become active; they and their neighbours are decided; repeat.  Each round is
-a few joins over the remaining edges and is checkpointed to the shared
+a few joins over the remaining edges, which are checkpointed to the shared
 checkpoint folder, so lineage stays short and a lost executor only repeats
 the current round.  Only after the last round is every other attribute given
 to its smallest active neighbour, its claimer in the sweep.
@@ -39,35 +39,44 @@ def threshold_edges(edges: DataFrame, threshold: float, space: str = SPACE) -> D
 
 
 def leaders(adjacent: DataFrame, space: str = SPACE) -> DataFrame:
-    """``space, v``: the active attributes (greedy maximal independent set in id order)."""
-    live = reliable_checkpoint(adjacent.select(space, "i", "j"))
-    undecided = reliable_checkpoint(
-        live.select(space, F.col("i").alias("v")).union(live.select(space, F.col("j").alias("v"))).distinct()
-    )
-    found: DataFrame | None = None
-    while undecided.take(1):
-        blocked = live.select(space, F.col("j").alias("v")).distinct()
-        new = undecided.join(blocked, [space, "v"], "left_anti")
+    """``space, v``: the active attributes (greedy maximal independent set in id order).
+
+    The only state between rounds is the set of remaining edges, those whose
+    ends are both undecided.  In a round, an attribute on a remaining edge
+    with no smaller neighbour there becomes active, and its remaining
+    neighbours are claimed; edges touching either are dropped.  An attribute
+    is active exactly when it is never claimed (attributes left without edges
+    are active too), so only the claimed sets are kept.  One checkpoint per
+    round.
+    """
+    live = adjacent.select(space, "i", "j")
+    nodes = live.select(space, F.col("i").alias("v")).union(live.select(space, F.col("j").alias("v")))
+    claimed_parts = []
+    while live.take(1):
+        ends = live.select(space, F.col("i").alias("v")).union(live.select(space, F.col("j").alias("v")))
+        blocked = live.select(space, F.col("j").alias("v"))
+        new = ends.join(blocked, [space, "v"], "left_anti").distinct()
         claimed = live.join(new.withColumnRenamed("v", "i"), [space, "i"]).select(space, F.col("j").alias("v"))
-        decided = new.union(claimed).distinct()
-        new = reliable_checkpoint(new)
-        found = new if found is None else reliable_checkpoint(found.union(new))
-        undecided = reliable_checkpoint(undecided.join(decided, [space, "v"], "left_anti"))
+        decided = new.union(claimed)
+        claimed_parts.append(claimed)
         live = reliable_checkpoint(
             live.join(decided.withColumnRenamed("v", "i"), [space, "i"], "left_anti").join(
                 decided.withColumnRenamed("v", "j"), [space, "j"], "left_anti"
             )
         )
-    if found is None:
-        return adjacent.select(space, F.col("i").alias("v")).limit(0)
-    return found
+    active = nodes.distinct()
+    for part in claimed_parts:
+        active = active.join(part, [space, "v"], "left_anti")
+    return active
 
 
 def star_groups(adjacent: DataFrame, space: str = SPACE) -> DataFrame:
     """``space, attr, leader`` for every grouped attribute (a leader is its own leader).
 
-    ``adjacent`` holds the edges ``space, i, j`` with ``i < j``.
+    ``adjacent`` holds the edges ``space, i, j`` with ``i < j``; it is
+    materialized once in the checkpoint folder and shared by all steps.
     """
+    adjacent = reliable_checkpoint(adjacent.select(space, "i", "j"))
     active = leaders(adjacent, space)
     members = (
         adjacent.join(active.withColumnRenamed("v", "i"), [space, "i"])

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from roughspark.functions.codes import code_bits, pack_key
 from roughspark.functions.hashing import order_key
 from roughspark.operators.bins import Bins, code_array
+from roughspark.session import spread
 
 # Largest block that is searched exhaustively: 2^16 subsets per block.
 MAX_BLOCK_SIZE = 16
@@ -123,6 +124,53 @@ def _masks(k: Column, include_full: bool) -> Column:
     return F.when(top >= 1, F.sequence(F.lit(1).cast("long"), top)).otherwise(F.array().cast("array<bigint>"))
 
 
+# Label types whose minimum and maximum keep hash aggregation; other labels
+# (text) are grouped on instead, which is exact and avoids sort aggregation.
+_FIXED_WIDTH = {"double", "float", "int", "bigint", "smallint", "tinyint", "boolean", "date", "timestamp"}
+
+
+def _decide_by_extremes(keyed: DataFrame, keys: list[str], include_full: bool, bits: int, width: int) -> DataFrame:
+    """Per subset class, its rows when the smallest and largest label agree."""
+    # 1. one record per distinct block key
+    classes = keyed.groupBy(*keys, "k", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("label").alias("lmin"),
+        F.max("label").alias("lmax"),
+    )
+    # 2. expand by subset mask and regroup on the masked key
+    masked = classes.select(
+        *keys,
+        F.explode(_masks(F.col("k"), include_full)).alias("mask"),
+        "key",
+        "n",
+        "lmin",
+        "lmax",
+    ).select(*keys, "mask", _subset_key(F.col("key"), F.col("mask"), bits, width).alias("skey"), "n", "lmin", "lmax")
+    subset_classes = masked.groupBy(*keys, "mask", "skey").agg(
+        F.sum("n").alias("n"),
+        F.min("lmin").alias("lmin"),
+        F.max("lmax").alias("lmax"),
+    )
+    return subset_classes.select(
+        *keys, "mask", F.when(F.col("lmin") == F.col("lmax"), F.col("n")).otherwise(F.lit(0)).alias("dep")
+    )
+
+
+def _decide_by_label_groups(keyed: DataFrame, keys: list[str], include_full: bool, bits: int, width: int) -> DataFrame:
+    """As ``_decide_by_extremes`` for labels without a fixed-width order (text)."""
+    classes = keyed.groupBy(*keys, "k", "key", "label").agg(F.count(F.lit(1)).alias("n"))
+    masked = classes.select(
+        *keys, F.explode(_masks(F.col("k"), include_full)).alias("mask"), "key", "label", "n"
+    ).select(*keys, "mask", _subset_key(F.col("key"), F.col("mask"), bits, width).alias("skey"), "label", "n")
+    per_label = masked.groupBy(*keys, "mask", "skey", "label").agg(F.sum("n").alias("n"))
+    subset_classes = per_label.groupBy(*keys, "mask", "skey").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels")
+    )
+    return subset_classes.select(
+        *keys, "mask", F.when(F.col("labels") == 1, F.col("n")).otherwise(F.lit(0)).alias("dep")
+    )
+
+
 def score_blocks(
     table: DataFrame,
     bins: Bins,
@@ -165,7 +213,7 @@ def score_blocks(
         raise ValueError("block keys do not fit in 64 bits; use fewer buckets or smaller blocks")
 
     extra = ["_lo", "_hi"] if "_lo" in table.columns else []
-    labelled = table.select(*G, "features", _norm_label(table, label), *extra)
+    labelled = spread(table.select(*G, "features", _norm_label(table, label), *extra))
     rows = code_array(labelled, bins, needed, keep=G + ["label"])
     per_block = rows.select(*G, F.inline(blocks_literal(scored_blocks, positions)), "codes", "label")
     keyed = per_block.select(
@@ -174,29 +222,10 @@ def score_blocks(
         pack_key([F.get(F.col("codes"), F.get(F.col("attrs"), p)) for p in range(width)], bits).alias("key"),
         "label",
     )
-    # 1. one record per distinct block key
-    classes = keyed.groupBy(*keys, "k", "key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("label").alias("lmin"),
-        F.max("label").alias("lmax"),
-    )
-    # 2. expand by subset mask and regroup on the masked key
-    masked = classes.select(
-        *keys,
-        F.explode(_masks(F.col("k"), include_full)).alias("mask"),
-        "key",
-        "n",
-        "lmin",
-        "lmax",
-    ).select(*keys, "mask", _subset_key(F.col("key"), F.col("mask"), bits, width).alias("skey"), "n", "lmin", "lmax")
-    subset_classes = masked.groupBy(*keys, "mask", "skey").agg(
-        F.sum("n").alias("n"),
-        F.min("lmin").alias("lmin"),
-        F.max("lmax").alias("lmax"),
-    )
-    decided = subset_classes.select(
-        *keys, "mask", F.when(F.col("lmin") == F.col("lmax"), F.col("n")).otherwise(F.lit(0)).alias("dep")
-    )
+    if dict(rows.dtypes)["label"] in _FIXED_WIDTH:
+        decided = _decide_by_extremes(keyed, keys, include_full, bits, width)
+    else:
+        decided = _decide_by_label_groups(keyed, keys, include_full, bits, width)
     if not G:
         # Every subset gets a score even when the table has no rows.
         zero = layout_frame(spark, scored_blocks).select(

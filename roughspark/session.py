@@ -59,3 +59,18 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused output folder for one execution of the job ``name``."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster before an expanding step.
+
+    A small Parquet file is one partition, so a step that multiplies rows
+    (one record per block, per attribute) would run in a single task.  When
+    the input has fewer partitions than the session's parallelism it is
+    redistributed round-robin; a large input, already split into many scan
+    partitions, is left as it is and costs no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
