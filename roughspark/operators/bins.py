@@ -353,18 +353,20 @@ def attach_group_ranges(
     The ranges are one aggregated row per group, partially aggregated on the
     executors, so a group holding most rows costs no more than a small one.
     They are broadcast when the group count is within a checked bound;
-    otherwise the join shuffles and adaptive execution splits hot groups.
+    otherwise the join salts the groups that hold many rows (see
+    ``operators.joins``), so no group lands in a single task.
     """
+    from roughspark.operators.joins import skew_safe_join
+
     wanted = sorted(set(attrs)) if attrs is not None else list(range(n_attrs))
     aggs = []
     for a in wanted:
         v = F.get(F.col("features"), a)
         aggs += [F.min(v).alias(f"_lo_{a}"), F.max(v).alias(f"_hi_{a}")]
-    ranges = table.groupBy(*by).agg(*aggs).select(
+    ranges = table.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *aggs).select(
         *by,
+        "_n",
         F.array(*[F.col(f"_lo_{a}") for a in wanted]).alias("_lo"),
         F.array(*[F.col(f"_hi_{a}") for a in wanted]).alias("_hi"),
     )
-    n_groups = ranges.count()
-    side = F.broadcast(ranges) if n_groups <= MAX_BROADCAST_GROUPS else ranges
-    return table.join(side, by)
+    return skew_safe_join(table, ranges, list(by), "_n", F.xxhash64("features"), MAX_BROADCAST_GROUPS)

@@ -15,10 +15,11 @@ otherwise the join shuffles and adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roughspark.functions.codes import code_bits, pack_key
+from roughspark.operators.joins import skew_safe_join
 from roughspark.session import spread
 from roughspark.operators.bins import N_ATTRS, Bins, code_array, fit_bin_model, fit_range_model
 
@@ -100,8 +101,15 @@ def _class_bound(bins: Bins, n_keys: int) -> int:
 
 
 def _match_classes(rows: DataFrame, classes: DataFrame, keys: list[str], bound: int) -> DataFrame:
-    side = F.broadcast(classes) if bound <= MAX_BROADCAST_CLASSES else classes
-    return rows.join(side, keys)
+    """Rows of the given classes (``classes`` has the keys and ``n``).
+
+    With at most ``(B + 1)^|A|`` possible classes within the broadcast limit,
+    the class table is broadcast without counting it; otherwise hot classes
+    are salted (see ``operators.joins``).
+    """
+    if bound <= MAX_BROADCAST_CLASSES:
+        return rows.join(F.broadcast(classes.drop("n")), keys)
+    return skew_safe_join(rows, classes, keys, "n", F.col("obs_id"), MAX_BROADCAST_CLASSES)
 
 
 def positive_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
@@ -109,7 +117,7 @@ def positive_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     ids = _attrs(attrs)
     keys = key_columns(len(ids))
     rows = class_rows(table, bins, ids, keep=["obs_id"])
-    good = class_stats(rows, len(ids)).where("consistent").select(*keys)
+    good = class_stats(rows, len(ids)).where("consistent").select(*keys, "n")
     return _match_classes(rows, good, keys, _class_bound(bins, len(ids))).select("obs_id", "label")
 
 
@@ -118,7 +126,7 @@ def boundary_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     ids = _attrs(attrs)
     keys = key_columns(len(ids))
     rows = class_rows(table, bins, ids, keep=["obs_id"])
-    bad = class_stats(rows, len(ids)).where(~F.col("consistent")).select(*keys)
+    bad = class_stats(rows, len(ids)).where(~F.col("consistent")).select(*keys, "n")
     return _match_classes(rows, bad, keys, _class_bound(bins, len(ids))).select(
         "obs_id", "label", _key_array(len(ids))
     )
@@ -232,11 +240,14 @@ def rule_holdout(train: DataFrame, test: DataFrame, attrs, buckets: int = 10, n_
     rules = (
         class_stats(class_rows(train, bins, ids), len(ids))
         .where("consistent")
-        .select(*keys, F.col("lmin").alias("rule_label"))
+        .select(*keys, F.col("lmin").alias("rule_label"), "n")
     )
     test_rows = class_rows(test, bins, ids)
-    side = F.broadcast(rules) if _class_bound(bins, len(ids)) <= MAX_BROADCAST_CLASSES else rules
-    matched = test_rows.join(side, keys, "left")
+    if _class_bound(bins, len(ids)) <= MAX_BROADCAST_CLASSES:
+        matched = test_rows.join(F.broadcast(rules.drop("n")), keys, "left")
+    else:
+        salt = F.xxhash64(*[F.col(k) for k in keys], F.col("label"))
+        matched = skew_safe_join(test_rows, rules, keys, "n", salt, MAX_BROADCAST_CLASSES, how="left")
     return matched.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count("rule_label").alias("covered"),
@@ -247,3 +258,64 @@ def rule_holdout(train: DataFrame, test: DataFrame, attrs, buckets: int = 10, n_
         "correct",
         F.when(F.col("covered") > 0, F.col("correct") / F.col("covered")).alias("accuracy"),
     )
+
+
+def _packed_words(codes: Column, n: int, bits: int) -> list[Column]:
+    """Codes ``0..n-1`` of an array packed into as many longs as needed."""
+    per = 64 // bits
+    words = []
+    for start in range(0, n, per):
+        parts = [F.get(codes, p) for p in range(start, min(n, start + per))]
+        words.append(pack_key(parts, bits))
+    return words
+
+
+def core_attributes(table: DataFrame, bins: Bins, attrs) -> DataFrame:
+    """``attr, dependency_without, loss, core`` for every attribute of a candidate set ``C``.
+
+    The core of ``C`` is the attributes whose removal lowers
+    ``dependency(C)``; every subset of ``C`` with the same dependency keeps
+    them.  Classes of ``C`` are aggregated once (codes packed into longs,
+    partially aggregated); each class is then expanded by the position left
+    out (``-1`` leaves none out), whose field is cleared, and regrouped.
+    Removing an attribute only merges classes, so ``loss`` is never negative.
+    """
+    ids = _attrs(attrs)
+    n = len(ids)
+    bits = code_bits(bins.buckets)
+    per = 64 // bits
+    coded = code_array(spread(table.select("features", _label(table))), bins, ids, keep=["label"])
+    words = _packed_words(F.col("codes"), n, bits)
+    names = [f"_w{i}" for i in range(len(words))]
+    full = coded.select("label", *[w.alias(nm) for w, nm in zip(words, names)]).groupBy(*names).agg(
+        F.count(F.lit(1)).alias("n"), F.min("label").alias("lmin"), F.max("label").alias("lmax")
+    )
+    expanded = full.select(*names, "n", "lmin", "lmax", F.explode(F.sequence(F.lit(-1), F.lit(n - 1))).alias("pos"))
+    cleared = []
+    for i, nm in enumerate(names):
+        in_word = (F.col("pos") >= i * per) & (F.col("pos") < (i + 1) * per)
+        keep_bits = F.expr(f"~shiftleft(CAST({(1 << bits) - 1} AS BIGINT), CAST((pos - {i * per}) * {bits} AS INT))")
+        cleared.append(F.when(in_word, F.col(nm).bitwiseAND(keep_bits)).otherwise(F.col(nm)).alias(nm))
+    merged = expanded.select("pos", *cleared, "n", "lmin", "lmax").groupBy("pos", *names).agg(
+        F.sum("n").alias("n"), F.min("lmin").alias("lmin"), F.max("lmax").alias("lmax")
+    )
+    decided = F.when(F.col("lmin") == F.col("lmax"), F.col("n")).otherwise(F.lit(0))
+    per_pos = merged.groupBy("pos").agg(F.sum(decided).cast("long").alias("dep"))
+    positions = table.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(-1)] + [F.lit(a) for a in ids])).alias("i", "attr")
+    ).select((F.col("i") - 1).alias("pos"), "attr")
+    # At most |C| + 1 rows: one window over all of them attaches dependency(C).
+    scored = positions.join(per_pos, "pos", "left").select(
+        "pos", "attr", F.coalesce("dep", F.lit(0).cast("long")).alias("dep")
+    )
+    whole = F.max(F.when(F.col("pos") == -1, F.col("dep"))).over(Window.partitionBy())
+    return (
+        scored.withColumn("_all", whole)
+        .where(F.col("pos") >= 0)
+        .select(
+            "attr",
+            F.col("dep").alias("dependency_without"),
+            (F.col("_all") - F.col("dep")).alias("loss"),
+        )
+        .withColumn("core", F.col("loss") > 0)
+    )

@@ -678,6 +678,30 @@ SELECT key, first_loaded AS onset, total::BIGINT AS n FROM ranked WHERE labels >
 )
 
 
+CORE_ATTRIBUTES_SQL = (
+    "WITH"
+    + CODES_CTE
+    + ","
+    + _CANDIDATE_TOKENS
+    + f""",
+cands AS (SELECT DISTINCT attr FROM ids WHERE file_id = {CANDIDATE_FILE} AND attr BETWEEN 0 AND 63),
+rowcodes AS (SELECT c.obs_id, c.attr, c.code FROM codes c JOIN cands USING (attr)),
+drops AS (SELECT -1 AS a UNION ALL SELECT attr FROM cands),
+keys AS (
+  SELECT d.a, r.obs_id, list(r.code ORDER BY r.attr) FILTER (WHERE r.attr <> d.a) AS key
+  FROM drops d, rowcodes r GROUP BY d.a, r.obs_id
+),
+per_class AS (
+  SELECT k.a, k.key, count(*) AS n, count(DISTINCT v.label + 0.0::DOUBLE) AS labels
+  FROM keys k JOIN valid v USING (obs_id) GROUP BY k.a, k.key
+),
+deps AS (SELECT a, coalesce(sum(n) FILTER (WHERE labels = 1), 0)::BIGINT AS dep FROM per_class GROUP BY a)
+SELECT d.a::INT AS attr, d.dep AS dependency_without, (f.dep - d.dep)::BIGINT AS loss, f.dep - d.dep > 0 AS core
+FROM deps d, (SELECT dep FROM deps WHERE a = -1) f
+WHERE d.a >= 0"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL text."""
     return {
@@ -721,4 +745,5 @@ def oracle_queries() -> dict[str, str]:
         "stream_validation_counts": STREAM_VALIDATION_COUNTS_SQL,
         "stream_daily_dependency": STREAM_DAILY_DEPENDENCY_SQL,
         "stream_conflict_onset": STREAM_CONFLICT_ONSET_SQL,
+        "core_attributes": CORE_ATTRIBUTES_SQL,
     }

@@ -41,6 +41,7 @@ from roughspark.operators.groups import (
     threshold_edges,
 )
 from roughspark.operators.scoring import Block, best_subsets, score_blocks, with_attrs
+from roughspark.operators.table import project_attributes
 from roughspark.plans import jobs
 from roughspark.plans.reduction import (
     candidate_ids,
@@ -125,9 +126,7 @@ def decision_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_attributes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``obs_id, values, label``: the values of ``PROJECTION`` in list order."""
-    table = _table(spark, data_dir)
-    values = F.array(*[F.get(F.col("features"), a) for a in PROJECTION])
-    return table.select("obs_id", values.alias("values"), "label")
+    return project_attributes(_table(spark, data_dir), PROJECTION, keep=["obs_id"])
 
 
 def duplicate_decision_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +234,13 @@ def bucket_sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.bucket_sweep(_table(spark, data_dir), SUBSET, list(BUCKET_COUNTS))
 
 
+def core_attributes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rough-set core of the candidate file's attributes: which ones cannot be dropped."""
+    table = _table(spark, data_dir)
+    ids = candidate_ids(_candidates(spark, data_dir))
+    return classes.core_attributes(table, _bins(table), ids)
+
+
 def approx_class_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table(spark, data_dir)
     return classes.approx_class_count(table, _bins(table), SEARCH_SET)

@@ -235,3 +235,43 @@ def test_driver_layout_equals_spark_layout(spark):
     ids = [0, 3, 5, 8, 13, 21, 34, 55, 60]
     spark_layout = collect_layout(assign_blocks(candidates_frame(spark, ids), 4, iterations=3, runs=2, seed=9))
     assert layout_blocks(ids, 4, iterations=3, run_ids=[0, 1], seed=9) == spark_layout
+
+
+def test_salted_region_join_equals_broadcast(spark, monkeypatch):
+    from roughspark.operators import joins
+
+    rows = random_table(spark, 200, 3, 21, labels=2)
+    rows += [(1, 0, 0, 0)] * 150  # one hot class with a third of the rows
+    table = decision(spark, rows)
+    bins = fit_bin_model(table, 4, 3)
+    want_pos = sorted(tuple(r) for r in classes.positive_region(table, bins, [0, 1]).collect())
+    want_bad = sorted(tuple(r[:2]) for r in classes.boundary_region(table, bins, [0, 1]).collect())
+    monkeypatch.setattr(classes, "MAX_BROADCAST_CLASSES", 0)
+    monkeypatch.setattr(joins, "HOT_SHARE", 10)
+    got_pos = sorted(tuple(r) for r in classes.positive_region(table, bins, [0, 1]).collect())
+    got_bad = sorted(tuple(r[:2]) for r in classes.boundary_region(table, bins, [0, 1]).collect())
+    assert got_pos == want_pos and got_bad == want_bad
+
+
+def test_salted_group_ranges_equal_broadcast(spark, monkeypatch):
+    from roughspark.operators import bins as binning
+
+    rows = [(g % 3 if g < 60 else 0, i, 0.0, [float(i % 7), float((i * 3) % 5)]) for i, g in enumerate(range(150))]
+    table = spark.createDataFrame(rows, "g int, obs_id long, label double, features array<double>")
+    want = sorted((r["obs_id"], tuple(r["_lo"]), tuple(r["_hi"])) for r in binning.attach_group_ranges(table, ["g"], 2).collect())
+    monkeypatch.setattr(binning, "MAX_BROADCAST_GROUPS", 0)
+    got = sorted((r["obs_id"], tuple(r["_lo"]), tuple(r["_hi"])) for r in binning.attach_group_ranges(table, ["g"], 2).collect())
+    assert got == want
+
+
+def test_core_attributes_by_brute_force(spark):
+    rows = random_table(spark, 120, 6, 4, labels=2)
+    table = decision(spark, rows)
+    bins = fit_bin_model(table, 4, 6)
+    cands = [0, 1, 2, 3, 4, 5]
+    full = classes.dependency(table, bins, cands).first()["dependency"]
+    got = {r["attr"]: (r["dependency_without"], r["loss"], r["core"]) for r in classes.core_attributes(table, bins, cands).collect()}
+    for a in cands:
+        rest = [c for c in cands if c != a]
+        dep = classes.dependency(table, bins, rest).first()["dependency"]
+        assert got[a] == (dep, full - dep, full - dep > 0)
