@@ -20,6 +20,9 @@ from roughspark.functions.validity import finite
 
 N_ATTRS = 64
 
+# Largest list of rejected files broadcast to every task.
+MAX_BROADCAST_FILES = 1_000_000
+
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -121,6 +124,10 @@ def read_whole_files(lines: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
     """
     classified = classify_lines(lines, n_attrs)
     bad_files = classified.where(F.col("status") == "bad").select("file_name").distinct()
+    # The bad-file list is one name per file; broadcast it when a count shows
+    # it is small, otherwise let the shuffle join's skew handling split big files.
+    if bad_files.count() <= MAX_BROADCAST_FILES:
+        bad_files = F.broadcast(bad_files)
     return (
         classified.where(F.col("status") == "good")
         .join(bad_files, "file_name", "left_anti")

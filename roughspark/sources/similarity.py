@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roughspark.operators.joins import skew_safe_join
+
+# Largest number of feature spaces broadcast to every task.
+MAX_BROADCAST_SPACES = 1_000_000
+
 
 def similarity_edges(lists: DataFrame, spaces: DataFrame) -> DataFrame:
     """``space_id, i, j, cosine`` with ``i < j``: one row per listed pair.
@@ -23,7 +28,13 @@ def similarity_edges(lists: DataFrame, spaces: DataFrame) -> DataFrame:
         & F.col("cosine").isNotNull()
         & ~F.isnan("cosine")
     )
-    sized = listed.join(spaces.select("space_id", "n_attrs"), "space_id")
+    # One space may hold most listings: weigh spaces by their listings so a
+    # shuffle join (beyond the broadcast bound) splits the large ones.
+    weights = listed.groupBy("space_id").agg(F.count(F.lit(1)).alias("_n"))
+    sized_spaces = spaces.select("space_id", "n_attrs").join(weights, "space_id")
+    sized = skew_safe_join(
+        listed, sized_spaces, ["space_id"], "_n", F.xxhash64("i", "j"), MAX_BROADCAST_SPACES
+    )
     in_range = (
         (F.col("i") >= 0) & (F.col("i") < F.col("n_attrs")) & (F.col("j") >= 0) & (F.col("j") < F.col("n_attrs"))
     )
