@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roughspark.session import reliable_checkpoint
+
 # A key is hot when it holds at least 1/HOT_SHARE of all rows.
 HOT_SHARE = 1000
 # Most salts per hot key.
@@ -38,9 +40,15 @@ def skew_safe_join(
     ``small`` is broadcast when it has at most ``broadcast_limit`` rows
     (``small_rows`` if already known, else counted).  Otherwise hot keys are
     salted as described in the module docstring.  ``weight`` is dropped from
-    the result.
+    the result.  Before counting, ``small`` (usually an aggregate of the big
+    table) is materialized once in the checkpoint folder, so the count and
+    the join do not each recompute it from the data.
     """
-    n_small = small.count() if small_rows is None else small_rows
+    if small_rows is None:
+        small = reliable_checkpoint(small)
+        n_small = small.count()
+    else:
+        n_small = small_rows
     payload = small.drop(weight)
     if n_small <= broadcast_limit:
         return big.join(F.broadcast(payload), keys, how)

@@ -15,6 +15,8 @@ reading the written output back gives.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -224,7 +226,9 @@ def decision_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_classifier_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of ``SUBSET`` learnt on rows observed before ``HOLDOUT_CUT``, tested on the rest."""
     valid = valid_rows(_observations(spark, data_dir)).select("obs_id", "observed_at", "label", "features")
-    cut = F.to_timestamp(F.lit(HOLDOUT_CUT))
+    # The cut is a UTC instant, whatever the session time zone.
+    epoch = dt.datetime.fromisoformat(HOLDOUT_CUT).replace(tzinfo=dt.timezone.utc).timestamp()
+    cut = F.timestamp_seconds(F.lit(int(epoch)))
     train = valid.where(F.col("observed_at") < cut)
     test = valid.where(~(F.col("observed_at") < cut))
     return classes.rule_holdout(train, test, SUBSET, BUCKETS)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from roughspark.functions.text import DECIMAL_TOKEN, drop_trailing_cr, is_blank
 from roughspark.functions.validity import finite
+from roughspark.session import reliable_checkpoint
 
 N_ATTRS = 64
 
@@ -123,9 +124,10 @@ def read_whole_files(lines: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
     so one very large file is no hot partition.
     """
     classified = classify_lines(lines, n_attrs)
-    bad_files = classified.where(F.col("status") == "bad").select("file_name").distinct()
-    # The bad-file list is one name per file; broadcast it when a count shows
-    # it is small, otherwise let the shuffle join's skew handling split big files.
+    # The bad-file list is one name per file, materialized once; it is
+    # broadcast when its count is small, otherwise the shuffle join's skew
+    # handling splits big files.
+    bad_files = reliable_checkpoint(classified.where(F.col("status") == "bad").select("file_name").distinct())
     if bad_files.count() <= MAX_BROADCAST_FILES:
         bad_files = F.broadcast(bad_files)
     return (
