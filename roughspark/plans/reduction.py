@@ -149,3 +149,64 @@ def iteration_attrition(iteration_sets: DataFrame, iterations: int) -> DataFrame
         )
         .select("k", "attrs", F.size("attrs").alias("size"))
     )
+
+
+def block_size_sweep(
+    table: DataFrame,
+    block_sizes: list[int],
+    *,
+    candidates=None,
+    iterations: int = 10,
+    buckets: int = 10,
+    seed: int = 42,
+    n_attrs: int = N_ATTRS,
+    bins: Bins | None = None,
+) -> DataFrame:
+    """``block_size, attrs, size, dependency``: one reduction run per block size.
+
+    All sizes share one scoring plan: the layout of block size ``s_z`` is laid
+    out as for run 0 and tagged as run ``z``, so every size is searched by the
+    same three aggregations.  The results (at most one id list per size) come
+    to the driver, and their dependencies are computed in one more pass in
+    which each row carries one class key per size.
+    """
+    from roughspark.operators.bins import code_array
+    from roughspark.operators.blocks import layout_blocks
+    from roughspark.operators.classes import _label
+
+    sizes = [int(s) for s in block_sizes]
+    if not sizes or min(sizes) < 1:
+        raise ValueError("block sizes must be at least 1")
+    spark = table.sparkSession
+    ids = candidate_ids(candidates, n_attrs)
+    model = bins if bins is not None else fit_bin_model(table, buckets, n_attrs)
+    blocks = []
+    for z, s in enumerate(sizes):
+        for b in layout_blocks(ids, s, iterations, [0], seed):
+            blocks.append(Block(z, b.iteration, b.block, b.attrs))
+    reducts = block_reducts(table, model, blocks)
+    sets = union_reducts(pick_reducts(reducts, seed))
+    kept = intersect_reducts(sets, iterations).collect()
+    results = {z: sorted(r["attr"] for r in kept if r["run"] == z) for z in range(len(sizes))}
+    used = sorted({a for attrs in results.values() for a in attrs})
+    rows = []
+    if used:
+        pos = {a: i for i, a in enumerate(used)}
+        coded = code_array(table.select("features", _label(table)), model, used, keep=["label"])
+        keyed = [
+            F.struct(F.lit(z).alias("z"), F.array(*[F.col("codes")[pos[a]] for a in attrs]).alias("key"))
+            for z, attrs in results.items()
+            if attrs
+        ]
+        per_class = coded.select("label", F.inline(F.array(*keyed))).groupBy("z", "key").agg(
+            F.count(F.lit(1)).alias("n"), F.min("label").alias("lmin"), F.max("label").alias("lmax")
+        )
+        deps = per_class.groupBy("z").agg(
+            F.sum(F.when(F.col("lmin") == F.col("lmax"), F.col("n")).otherwise(F.lit(0))).alias("dependency")
+        )
+        found = {r["z"]: int(r["dependency"]) for r in deps.collect()}
+    else:
+        found = {}
+    for z, s in enumerate(sizes):
+        rows.append((s, results[z], len(results[z]), found.get(z, 0)))
+    return spark.createDataFrame(rows, "block_size int, attrs array<int>, size int, dependency bigint")

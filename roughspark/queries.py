@@ -45,6 +45,7 @@ from roughspark.operators.groups import (
 from roughspark.operators.scoring import Block, best_subsets, score_blocks, with_attrs
 from roughspark.operators.table import project_attributes
 from roughspark.plans import jobs
+from roughspark.plans.reduction import block_size_sweep as sweep_block_sizes
 from roughspark.plans.reduction import (
     candidate_ids,
     candidates_frame,
@@ -355,21 +356,14 @@ def iteration_attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_size_sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run per block size in ``BLOCK_SIZES`` and the dependency of each result."""
-    table = _table(spark, data_dir)
-    bins = _bins(table)
-    files = _candidates(spark, data_dir)
-    rows = []
-    for s in BLOCK_SIZES:
-        red = reduce_attributes(
-            table, candidates=files, block_size=s, iterations=ITERATIONS, buckets=BUCKETS, seed=SEED, bins=bins
-        )
-        attrs = sorted(r["attr"] for r in red.result.collect())
-        if attrs:
-            dep = classes.dependency(table, bins, attrs).first()["dependency"]
-        else:
-            dep = 0
-        rows.append((s, attrs, len(attrs), int(dep)))
-    return spark.createDataFrame(rows, "block_size int, attrs array<int>, size int, dependency bigint")
+    return sweep_block_sizes(
+        _table(spark, data_dir),
+        list(BLOCK_SIZES),
+        candidates=_candidates(spark, data_dir),
+        iterations=ITERATIONS,
+        buckets=BUCKETS,
+        seed=SEED,
+    )
 
 
 def reduct_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:

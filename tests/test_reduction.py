@@ -275,3 +275,18 @@ def test_core_attributes_by_brute_force(spark):
         rest = [c for c in cands if c != a]
         dep = classes.dependency(table, bins, rest).first()["dependency"]
         assert got[a] == (dep, full - dep, full - dep > 0)
+
+
+def test_block_size_sweep_in_one_plan(spark):
+    from roughspark.plans.reduction import block_size_sweep
+
+    rows = random_table(spark, 90, 7, 8)
+    table = decision(spark, rows)
+    bins = fit_bin_model(table, 4, 7)
+    out = {r["block_size"]: r for r in block_size_sweep(table, [1, 3, 7], iterations=3, buckets=4, n_attrs=7, bins=bins).collect()}
+    assert list(out[1]["attrs"]) == list(range(7))
+    for s in (1, 3, 7):
+        attrs = list(out[s]["attrs"])
+        assert out[s]["size"] == len(attrs)
+        want = classes.dependency(table, bins, attrs).first()["dependency"] if attrs else 0
+        assert out[s]["dependency"] == want
