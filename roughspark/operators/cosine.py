@@ -22,6 +22,8 @@ N_ATTRS = 64
 
 
 def _gram_partials(n_attrs: int):
+    names = ["i"] + [f"c{j}" for j in range(n_attrs)]
+
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((n_attrs, n_attrs))
         rows = 0
@@ -34,24 +36,23 @@ def _gram_partials(n_attrs: int):
             gram += x.T @ x
             rows += x.shape[0]
         if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([gram.ravel()], type=pa.list_(pa.float64()))], names=["g"]
-            )
+            cols = [pa.array(np.arange(n_attrs, dtype=np.int32))] + [pa.array(gram[:, j]) for j in range(n_attrs)]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return partials
 
 
 def gram_matrix(table: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
-    """``i, j, dot`` for all ``i <= j``: the summed products of the columns."""
-    partial = table.select("features").mapInArrow(_gram_partials(n_attrs), "g array<double>")
-    cells = partial.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("dot"))
-    return (
-        cells.select(
-            (F.col("pos") / n_attrs).cast("int").alias("i"),
-            (F.col("pos") % n_attrs).cast("int").alias("j"),
-            "dot",
-        ).where(F.col("i") <= F.col("j"))
-    )
+    """``i, j, dot`` for all ``i <= j``: the summed products of the columns.
+
+    Each task emits its partial matrix as ``n_attrs`` rows of ``n_attrs``
+    sums; one grouping on the row index adds the partial matrices.
+    """
+    schema = "i int, " + ", ".join(f"c{j} double" for j in range(n_attrs))
+    partial = table.select("features").mapInArrow(_gram_partials(n_attrs), schema)
+    summed = partial.groupBy("i").agg(*[F.sum(f"c{j}").alias(f"c{j}") for j in range(n_attrs)])
+    cells = summed.select("i", F.posexplode(F.array(*[F.col(f"c{j}") for j in range(n_attrs)])).alias("j", "dot"))
+    return cells.select("i", F.col("j").cast("int").alias("j"), "dot").where(F.col("i") <= F.col("j"))
 
 
 def cosines_from_gram(gram: DataFrame) -> DataFrame:

@@ -127,3 +127,22 @@ def test_approximate_cosine_within_tolerance(spark):
         assert abs(v - exact[k]) <= 0.05
     assert {k for k, v in exact.items() if v >= 0.55} <= set(approx)
     assert not {k for k, v in exact.items() if v < 0.45} & set(approx)
+
+
+def test_column_cosine_matches_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(500, 7))
+    x[:, 4] = 0.0  # a zero-norm column has no pairs
+    df = spark.createDataFrame([([float(v) for v in r],) for r in x], "features array<double>").repartition(3)
+    got = {(r["i"], r["j"]): r["cosine"] for r in column_cosine(df, 7).collect()}
+    norms = np.sqrt((x * x).sum(axis=0))
+    want = {
+        (i, j): float(x[:, i] @ x[:, j] / (norms[i] * norms[j]))
+        for i in range(7)
+        for j in range(i + 1, 7)
+        if norms[i] > 0 and norms[j] > 0
+    }
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
