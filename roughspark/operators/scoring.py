@@ -129,10 +129,12 @@ def _masks(k: Column, include_full: bool) -> Column:
 _FIXED_WIDTH = {"double", "float", "int", "bigint", "smallint", "tinyint", "boolean", "date", "timestamp"}
 
 
-def _decide_by_extremes(keyed: DataFrame, keys: list[str], include_full: bool, bits: int, width: int) -> DataFrame:
+def _decide_by_extremes(
+    keyed: DataFrame, keys: list[str], size_of: Column, include_full: bool, bits: int, width: int
+) -> DataFrame:
     """Per subset class, its rows when the smallest and largest label agree."""
     # 1. one record per distinct block key
-    classes = keyed.groupBy(*keys, "k", "key").agg(
+    classes = keyed.groupBy(*keys, "key").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("label").alias("lmin"),
         F.max("label").alias("lmax"),
@@ -140,7 +142,7 @@ def _decide_by_extremes(keyed: DataFrame, keys: list[str], include_full: bool, b
     # 2. expand by subset mask and regroup on the masked key
     masked = classes.select(
         *keys,
-        F.explode(_masks(F.col("k"), include_full)).alias("mask"),
+        F.explode(_masks(size_of, include_full)).alias("mask"),
         "key",
         "n",
         "lmin",
@@ -156,11 +158,13 @@ def _decide_by_extremes(keyed: DataFrame, keys: list[str], include_full: bool, b
     )
 
 
-def _decide_by_label_groups(keyed: DataFrame, keys: list[str], include_full: bool, bits: int, width: int) -> DataFrame:
+def _decide_by_label_groups(
+    keyed: DataFrame, keys: list[str], size_of: Column, include_full: bool, bits: int, width: int
+) -> DataFrame:
     """As ``_decide_by_extremes`` for labels without a fixed-width order (text)."""
-    classes = keyed.groupBy(*keys, "k", "key", "label").agg(F.count(F.lit(1)).alias("n"))
+    classes = keyed.groupBy(*keys, "key", "label").agg(F.count(F.lit(1)).alias("n"))
     masked = classes.select(
-        *keys, F.explode(_masks(F.col("k"), include_full)).alias("mask"), "key", "label", "n"
+        *keys, F.explode(_masks(size_of, include_full)).alias("mask"), "key", "label", "n"
     ).select(*keys, "mask", _subset_key(F.col("key"), F.col("mask"), bits, width).alias("skey"), "label", "n")
     per_label = masked.groupBy(*keys, "mask", "skey", "label").agg(F.sum("n").alias("n"))
     subset_classes = per_label.groupBy(*keys, "mask", "skey").agg(
@@ -171,6 +175,19 @@ def _decide_by_label_groups(keyed: DataFrame, keys: list[str], include_full: boo
     )
 
 
+def _int_array(values: list[int]) -> Column:
+    return F.expr("cast(array(" + ", ".join(str(int(v)) for v in values) + ") as array<int>)")
+
+
+def _slots_literal(blocks: list[Block], positions: dict[int, int]) -> Column:
+    """``array<struct<slot, attrs>>``: each block's index and code positions."""
+    structs = [
+        f"named_struct('slot', {i}, 'attrs', cast(array({', '.join(str(positions[a]) for a in b.attrs)}) as array<int>))"
+        for i, b in enumerate(blocks)
+    ]
+    return F.expr("array(" + ", ".join(structs) + ")")
+
+
 def score_blocks(
     table: DataFrame,
     bins: Bins,
@@ -186,7 +203,9 @@ def score_blocks(
     Bit ``p`` of ``mask`` selects position ``p`` of the block.  Subsets are
     those of 1 to ``k - 1`` attributes, or 1 to ``k`` with ``include_full``.
     Blocks that have no subsets to score (one attribute without
-    ``include_full``) give no rows.
+    ``include_full``) give no rows.  Inside the plan a block is one ``slot``
+    (its index in the layout); its size and place are looked up in literal
+    arrays, so the shuffles carry one small key per block.
     """
     G = list(group_cols or [])
     spark = table.sparkSession
@@ -194,8 +213,7 @@ def score_blocks(
     scored_blocks = [b for b in blocks if b.size >= min_size]
     if any(b.size > MAX_BLOCK_SIZE for b in scored_blocks):
         raise ValueError(f"blocks larger than {MAX_BLOCK_SIZE} attributes are not searched")
-    keys = G + BLOCK_COLS
-    out_cols = keys + ["mask", "size", "dependency"]
+    out_cols = G + BLOCK_COLS + ["mask", "size", "dependency"]
     if not scored_blocks:
         return spark.range(0).select(
             *[F.lit(None).cast(dict(table.dtypes)[g]).alias(g) for g in G],
@@ -211,33 +229,44 @@ def score_blocks(
     bits = code_bits(bins.buckets)
     if bits * width > 64:
         raise ValueError("block keys do not fit in 64 bits; use fewer buckets or smaller blocks")
+    sizes = _int_array([b.size for b in scored_blocks])
 
     extra = ["_lo", "_hi"] if "_lo" in table.columns else []
     labelled = spread(table.select(*G, "features", _norm_label(table, label), *extra))
     rows = code_array(labelled, bins, needed, keep=G + ["label"])
-    per_block = rows.select(*G, F.inline(blocks_literal(scored_blocks, positions)), "codes", "label")
+    per_block = rows.select(*G, F.inline(_slots_literal(scored_blocks, positions)), "codes", "label")
     keyed = per_block.select(
-        *keys,
-        F.size("attrs").alias("k"),
+        *G,
+        "slot",
         pack_key([F.get(F.col("codes"), F.get(F.col("attrs"), p)) for p in range(width)], bits).alias("key"),
         "label",
     )
+    keys = G + ["slot"]
+    size_of = F.element_at(sizes, F.col("slot") + 1)
     if dict(rows.dtypes)["label"] in _FIXED_WIDTH:
-        decided = _decide_by_extremes(keyed, keys, include_full, bits, width)
+        decided = _decide_by_extremes(keyed, keys, size_of, include_full, bits, width)
     else:
-        decided = _decide_by_label_groups(keyed, keys, include_full, bits, width)
+        decided = _decide_by_label_groups(keyed, keys, size_of, include_full, bits, width)
     if not G:
         # Every subset gets a score even when the table has no rows.
-        zero = layout_frame(spark, scored_blocks).select(
-            *BLOCK_COLS,
-            F.explode(_masks(F.size("attrs"), include_full)).alias("mask"),
-            F.lit(0).cast("long").alias("dep"),
+        zero = spark.range(len(scored_blocks)).select(F.col("id").cast("int").alias("slot")).select(
+            "slot", F.explode(_masks(size_of, include_full)).alias("mask"), F.lit(0).cast("long").alias("dep")
         )
         decided = decided.unionByName(zero)
     # 3. per subset, rows of consistent classes
-    return decided.groupBy(*keys, "mask").agg(
-        F.coalesce(F.sum("dep"), F.lit(0)).cast("long").alias("dependency")
-    ).select(*keys, "mask", F.bit_count("mask").cast("int").alias("size"), "dependency").select(*out_cols)
+    scored = decided.groupBy(*keys, "mask").agg(F.coalesce(F.sum("dep"), F.lit(0)).cast("long").alias("dependency"))
+    place = {
+        "run": _int_array([b.run for b in scored_blocks]),
+        "iteration": _int_array([b.iteration for b in scored_blocks]),
+        "block": _int_array([b.block for b in scored_blocks]),
+    }
+    return scored.select(
+        *G,
+        *[F.element_at(arr, F.col("slot") + 1).alias(name) for name, arr in place.items()],
+        "mask",
+        F.bit_count("mask").cast("int").alias("size"),
+        "dependency",
+    ).select(*out_cols)
 
 
 def best_subsets(scored: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
