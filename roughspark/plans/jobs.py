@@ -19,6 +19,7 @@ from roughspark.operators.blocks import intersect_reducts, union_reducts
 from roughspark.operators.cosine import column_cosine
 from roughspark.operators.groups import group_candidates, star_groups, threshold_edges
 from roughspark.plans.reduction import reduce_attributes
+from roughspark.session import reliable_checkpoint
 from roughspark.sources.csv_lines import good_rows, quarantine
 from roughspark.sources.files import exists, is_committed, list_folders
 from roughspark.sources.observations import decision_table, invalid_rows
@@ -194,7 +195,12 @@ def read_reducts(spark: SparkSession, out_dir: str, runs: int) -> DataFrame:
 
 
 def write_reducts(results: DataFrame, out_dir: str, runs: int) -> None:
-    """Write ``run, attr`` rows as one folder per run (empty runs included)."""
+    """Write ``run, attr`` rows as one folder per run (empty runs included).
+
+    The rows are materialized once in the checkpoint folder, so writing one
+    folder per run does not recompute the search for every run.
+    """
+    results = reliable_checkpoint(results.select("run", "attr"))
     for r in range(runs):
         write_ids(results.where(F.col("run") == r), f"{out_dir}/run={r}")
 

@@ -32,23 +32,25 @@ def test_existing_output_is_never_overwritten(spark, scratch_dir):
 
 def test_repeat_runs_resume_and_keep_completed_runs(spark, data_root, scratch_dir):
     obs = read_observations(spark, f"{data_root}/sf0.001/observations.parquet")
-    params = dict(runs=3, block_size=4, iterations=2, buckets=10, seed=42, candidates=list(range(12)))
+    params = dict(block_size=4, iterations=2, buckets=10, seed=42, candidates=list(range(12)))
     out = f"{scratch_dir}/runs"
-    first = sorted(tuple(r) for r in jobs.repeat_reduction_job(spark, obs, out, **params).collect())
-    before = {r: sorted(os.listdir(f"{out}/run={r}")) for r in range(3)}
-    mtimes = {r: os.path.getmtime(f"{out}/run={r}/_SUCCESS") for r in range(3)}
-    # A stop before run 2 finished leaves its folder without a commit marker.
-    os.rename(f"{out}/run=2", f"{scratch_dir}/moved-run-2")
+    first = sorted(tuple(r) for r in jobs.repeat_reduction_job(spark, obs, out, runs=2, **params).collect())
+    before = {r: sorted(os.listdir(f"{out}/run={r}")) for r in range(2)}
+    mtimes = {r: os.path.getmtime(f"{out}/run={r}/_SUCCESS") for r in range(2)}
+    # A stop while run 2 was being written leaves its folder without a commit marker.
     os.makedirs(f"{out}/run=2")
-    again = sorted(tuple(r) for r in jobs.repeat_reduction_job(spark, obs, out, **params).collect())
-    assert again == first
+    again = sorted(tuple(r) for r in jobs.repeat_reduction_job(spark, obs, out, runs=3, **params).collect())
+    assert [r for r in again if r[0] < 2] == first
     for r in (0, 1):
         assert sorted(os.listdir(f"{out}/run={r}")) == before[r]
         assert os.path.getmtime(f"{out}/run={r}/_SUCCESS") == mtimes[r]
+    assert os.listdir(f"{out}/run=2") == []
     retried = [n for n in os.listdir(out) if n.startswith("run=2.retry-")]
     assert len(retried) == 1
+    fresh = sorted(tuple(r) for r in jobs.repeat_reduction_job(spark, obs, f"{scratch_dir}/fresh", runs=3, **params).collect())
+    assert again == fresh
     back = jobs.read_reducts(spark, out, 3)
-    assert sorted((r["run"], r["attr"]) for r in back.collect()) == first
+    assert sorted((r["run"], r["attr"]) for r in back.collect()) == again
 
 
 def test_reduction_job_writes_every_product(spark, data_root, scratch_dir):
