@@ -64,3 +64,40 @@ def test_reduction_job_writes_every_product(spark, data_root, scratch_dir):
     from roughspark.sources.observations import decision_table
 
     assert spark.read.parquet(f"{out}/invalid").count() == obs.count() - decision_table(obs).count()
+
+
+def test_space_candidates_written_as_first_lines(spark, scratch_dir):
+    cands = spark.createDataFrame([(7, 3), (7, 1), (7, 12), (9, 0)], "space_id long, attr int")
+    out = f"{scratch_dir}/spaces"
+    jobs.write_space_candidates(cands, out)
+    lines = {}
+    for name in os.listdir(out):
+        if name.startswith("space_id="):
+            files = [f for f in os.listdir(f"{out}/{name}") if f.startswith("part-")]
+            assert len(files) == 1
+            with open(f"{out}/{name}/{files[0]}") as fh:
+                lines[name] = fh.readline().strip()
+    assert lines == {"space_id=7": "1,3,12", "space_id=9": "0"}
+
+
+def test_load_job_keeps_good_lines_and_quarantines_bad_ones(spark, scratch_dir):
+    good = "2," + ",".join(["1.5"] * 64)
+    lines = spark.createDataFrame(
+        [(1, "a.csv", 1, good), (2, "a.csv", 2, ""), (3, "a.csv", 3, "2,x"), (4, "b.csv", 1, good)],
+        "line_id long, file_name string, line_no int, line string",
+    )
+    out = f"{scratch_dir}/load"
+    table = jobs.load_decision_csv_job(spark, lines, out)
+    assert sorted(r["line_id"] for r in table.collect()) == [1, 4]
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r["line_id"], r["reason"]) for r in bad] == [(3, "field_count")]
+
+
+def test_select_and_reduce_writes_candidate_line(spark, data_root, scratch_dir):
+    obs = read_observations(spark, f"{data_root}/sf0.001/observations.parquet")
+    out = f"{scratch_dir}/sel"
+    result = {r["attr"] for r in jobs.select_and_reduce_job(spark, obs, out, threshold=0.8, block_size=4, iterations=2).collect()}
+    line = spark.read.text(f"{out}/candidates").collect()
+    assert len(line) == 1
+    cands = [int(x) for x in line[0]["value"].split(",")]
+    assert cands == sorted(cands) and result <= set(cands)
