@@ -105,9 +105,13 @@ def reduce_attributes(
     wanted = list(range(runs)) if run_ids is None else run_ids
     blocks = layout_blocks(ids, block_size, iterations, wanted, seed)
     layout = layout_rows(spark, blocks)
-    if G:
+    searched = include_full_block or any(b.size > 1 for b in blocks)
+    if not searched:
+        # Only one-attribute blocks: nothing is scored, so no bins are needed.
+        work, model = table, bins
+    elif G:
         work = attach_group_ranges(table, G, n_attrs, ids)
-        model: Bins | GroupBins = GroupBins(buckets, ids, n_attrs)
+        model = GroupBins(buckets, ids, n_attrs)
     else:
         work = table
         model = bins if bins is not None else fit_bin_model(table, buckets, n_attrs)
