@@ -28,7 +28,6 @@ from roughspark.operators.blocks import (
     blocks_from_lists,
     consecutive_blocks,
     enumerate_subsets,
-    intersect_reducts,
     pick_reducts,
     project_blocks,
     union_reducts,
