@@ -11,8 +11,11 @@ and compares the results.
 
 from __future__ import annotations
 
+import re
+
 from roughspark.queries import (
     BLOCK_SIZE,
+    BLOCK_SIZES,
     BUCKET_COUNTS,
     BUCKETS,
     CANDIDATE_FILE,
@@ -702,6 +705,243 @@ WHERE d.a >= 0"""
 )
 
 
+# ------------------------------------------------------------- reductions
+
+
+def reduction_ctes(
+    rows_sql: str,
+    cands_sql: str,
+    block_size: int,
+    iterations: int,
+    buckets: int,
+    seed: int,
+    runs: list[int],
+    layout_run: str = "g.run",
+    prefix: str = "r",
+    layout_sql: str | None = None,
+) -> str:
+    """CTEs restating a reduction run; they end in ``kept(run, attr)``.
+
+    ``rows_sql`` yields ``obs_id, label, features`` (valid rows) and
+    ``cands_sql`` yields ``attr``.  The layout orders candidates by
+    ``md5('block:seed:<layout_run>:iteration:attr')`` (or is given by
+    ``layout_sql`` as ``run, iteration, block, attrs``); ties between the best
+    subsets of a block are broken by ``md5('pick:seed:run:iteration:block:mask')``.
+    CTE names start with ``prefix``.
+    """
+    n_runs = ", ".join(str(int(r)) for r in runs)
+    text = f"""
+r_rows AS ({rows_sql}),
+r_cells AS (SELECT obs_id, unnest(range(len(features)))::INT AS attr, unnest(features) AS v FROM r_rows),
+r_ranges AS (SELECT attr, min(v) AS lo, max(v) AS hi FROM r_cells GROUP BY attr),
+r_bins AS (SELECT attr, lo, (hi - lo) / {buckets}::DOUBLE AS w FROM r_ranges),
+r_cands AS (SELECT DISTINCT attr FROM ({cands_sql})),
+r_below AS (
+  SELECT c.obs_id, c.attr, b.lo, b.w,
+         len(list_filter(range({buckets}), lambda k: b.lo + b.w * k < c.v))::INT AS below
+  FROM r_cells c JOIN b_sel b USING (attr)
+),
+r_codes AS (
+  SELECT obs_id, attr,
+         CASE WHEN below = {buckets} THEN {buckets}
+              ELSE len(list_filter(range({buckets}), lambda k: lo + w * k <= lo + w * below))::INT - 1
+         END AS code
+  FROM r_below
+),
+r_rowcodes AS (
+  SELECT r.obs_id, r.label + 0.0::DOUBLE AS label, map(list(c.attr), list(c.code)) AS cm
+  FROM r_rows r JOIN r_codes c USING (obs_id) GROUP BY r.obs_id, r.label
+),
+r_grid AS (
+  SELECT run, iteration
+  FROM (SELECT unnest([{n_runs}])::INT AS run), (SELECT unnest(range({iterations}))::INT AS iteration)
+),
+r_order AS (
+  SELECT g.run, g.iteration, c.attr,
+         row_number() OVER (PARTITION BY g.run, g.iteration
+           ORDER BY md5(concat_ws(':', 'block', {seed}, {layout_run}, g.iteration, c.attr))) - 1 AS r
+  FROM r_grid g, r_cands c
+),
+r_blocks AS (
+  SELECT run, iteration, (r // {block_size})::INT AS block, list(attr ORDER BY r) AS attrs
+  FROM r_order GROUP BY run, iteration, r // {block_size}
+),
+r_subsets AS (
+  SELECT run, iteration, block, m AS mask,
+         list_sort(list_filter(attrs, lambda x, i: (m >> (i - 1)) & 1 = 1)) AS sub
+  FROM (SELECT *, unnest(range(1, (1 << len(attrs)) - 1)) AS m FROM r_blocks WHERE len(attrs) >= 2)
+),
+r_classes AS (
+  SELECT s.run, s.iteration, s.block, s.mask, list_transform(s.sub, lambda a: r.cm[a]) AS key,
+         count(*) AS n, count(DISTINCT r.label) AS labels
+  FROM r_subsets s, r_rowcodes r
+  GROUP BY s.run, s.iteration, s.block, s.mask, key
+),
+r_scores AS (
+  SELECT s.run, s.iteration, s.block, s.mask, s.sub, len(s.sub) AS size,
+         coalesce(sum(c.n) FILTER (WHERE c.labels = 1), 0) AS dependency
+  FROM r_subsets s LEFT JOIN r_classes c USING (run, iteration, block, mask)
+  GROUP BY s.run, s.iteration, s.block, s.mask, s.sub
+),
+r_best AS (
+  SELECT * FROM r_scores
+  QUALIFY rank() OVER (PARTITION BY run, iteration, block ORDER BY dependency DESC, size ASC) = 1
+),
+r_picks AS (
+  SELECT run, iteration, block,
+         arg_min(sub, md5(concat_ws(':', 'pick', {seed}, run, iteration, block, mask))) AS attrs
+  FROM r_best GROUP BY run, iteration, block
+  UNION ALL
+  SELECT run, iteration, block, attrs FROM r_blocks WHERE len(attrs) = 1
+),
+r_sets AS (SELECT run, iteration, unnest(attrs) AS attr, block FROM r_picks),
+kept AS (
+  SELECT run, attr FROM r_sets GROUP BY run, attr HAVING count(*) = {iterations}
+)"""
+    if layout_sql is not None:
+        start = text.index("r_grid AS (")
+        end = text.index("r_subsets AS (")
+        text = text[:start] + f"r_blocks AS ({layout_sql}),\n" + text[end:]
+    if prefix != "r":
+        text = re.sub(r"\br_", f"{prefix}_", text)
+        text = re.sub(r"\bkept\b", f"{prefix}_kept", text)
+        text = re.sub(r"\bb_sel\b", f"{prefix}_b_sel", text)
+    return text
+
+
+def _bins_over_all_rows() -> str:
+    return "b_sel AS (SELECT * FROM r_bins)"
+
+
+def _reduction_sql(rows_sql: str, cands_sql: str, block_size: int, iterations: int, runs: list[int], tail: str) -> str:
+    ctes = reduction_ctes(rows_sql, cands_sql, block_size, iterations, BUCKETS, SEED, runs)
+    ctes = ctes.replace("r_cands AS (", _bins_over_all_rows() + ",\nr_cands AS (", 1)
+    return "WITH" + ctes + "\n" + tail
+
+
+_VALID_ROWS = f"""SELECT obs_id, label, features FROM observations
+  WHERE label IS NOT NULL AND isfinite(label) AND features IS NOT NULL AND len(features) = {N}
+    AND list_bool_and(list_transform(features, lambda x: coalesce(isfinite(x), false)))"""
+
+_FILE_CANDS = f"""
+  WITH firsts AS (SELECT file_id, arg_min(text, line_no) AS text FROM candidate_files GROUP BY file_id),
+  tokens AS (SELECT file_id, trim(unnest(string_split(regexp_replace(text, '\\r$', ''), ',')), ' ') AS token
+             FROM firsts)
+  SELECT TRY_CAST(token AS INTEGER) AS attr FROM tokens
+  WHERE file_id = {CANDIDATE_FILE} AND token <> '' AND regexp_full_match(token, '[+-]?[0-9]+')
+    AND TRY_CAST(token AS INTEGER) BETWEEN 0 AND 63"""
+
+_EMBEDDING_ROWS = """SELECT vec_id AS obs_id, label::DOUBLE AS label, embedding::DOUBLE[] AS features
+  FROM embeddings
+  WHERE label IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 64
+    AND list_bool_and(list_transform(embedding::DOUBLE[], lambda x: coalesce(isfinite(x), false)))"""
+
+EMBEDDING_FLAGSHIP_SQL = _reduction_sql(
+    _EMBEDDING_ROWS, "SELECT unnest(range(64))::INT AS attr", 4, 3, [0], "SELECT attr FROM kept"
+)
+
+INTERSECT_REDUCTS_SQL = _reduction_sql(
+    _VALID_ROWS, _FILE_CANDS, BLOCK_SIZE, ITERATIONS, [0], "SELECT attr FROM kept"
+)
+
+REDUCE_ATTRIBUTES_JOB_SQL = INTERSECT_REDUCTS_SQL
+
+REPEAT_REDUCTION_JOB_SQL = _reduction_sql(
+    _VALID_ROWS, _FILE_CANDS, BLOCK_SIZE, ITERATIONS, list(range(RUNS)), "SELECT run, attr FROM kept"
+)
+
+WRITE_REDUCT_SQL = _reduction_sql(
+    _VALID_ROWS,
+    _FILE_CANDS,
+    BLOCK_SIZE,
+    ITERATIONS,
+    list(range(RUNS)),
+    "SELECT run, attr, row_number() OVER (PARTITION BY run ORDER BY attr)::INT AS line_no FROM kept",
+)
+
+REDUCT_FREQUENCY_SQL = _reduction_sql(
+    _VALID_ROWS,
+    _FILE_CANDS,
+    BLOCK_SIZE,
+    ITERATIONS,
+    list(range(RUNS)),
+    f"""SELECT c.attr, count(k.run)::INT AS runs_selected, count(k.run) / {RUNS}::DOUBLE AS share
+FROM r_cands c LEFT JOIN kept k USING (attr) GROUP BY c.attr""",
+)
+
+ITERATION_ATTRITION_SQL = _reduction_sql(
+    _VALID_ROWS,
+    _FILE_CANDS,
+    BLOCK_SIZE,
+    ITERATIONS,
+    [0],
+    f"""SELECT k::INT AS k,
+       coalesce((SELECT list(attr ORDER BY attr) FROM (
+          SELECT attr FROM r_sets WHERE iteration < k GROUP BY attr HAVING count(*) = k)), []::INT[]) AS attrs,
+       len(coalesce((SELECT list(attr) FROM (
+          SELECT attr FROM r_sets WHERE iteration < k GROUP BY attr HAVING count(*) = k)), []::INT[]))::INT AS size
+FROM (SELECT unnest(range(1, {ITERATIONS + 1})) AS k)""",
+)
+
+REDUCE_FROM_CSV_JOB_SQL = (
+    "WITH"
+    + _LINE_FIELDS
+    + ","
+    + reduction_ctes(
+        """SELECT line_id AS obs_id, TRY_CAST(toks[1] AS DOUBLE) AS label,
+       list_transform(toks[2:], lambda t: TRY_CAST(t AS DOUBLE)) AS features
+    FROM status WHERE st = 'good'""",
+        _FILE_CANDS,
+        BLOCK_SIZE,
+        ITERATIONS,
+        BUCKETS,
+        SEED,
+        [0],
+    ).replace("r_cands AS (", _bins_over_all_rows() + ",\nr_cands AS (", 1)
+    + "\nSELECT attr FROM kept"
+)
+
+
+def _layout_blocks_sql() -> str:
+    rows = ", ".join(f"(0, 0, {b}, {_list(attrs)})" for b, attrs in enumerate(LAYOUT))
+    return f"SELECT * FROM (VALUES {rows}) AS t(run, iteration, block, attrs)"
+
+
+_LAYOUT_CTES = reduction_ctes(
+    _VALID_ROWS, "SELECT 0 AS attr", 1, 1, BUCKETS, SEED, [0], layout_sql=_layout_blocks_sql()
+).replace("r_cands AS (", _bins_over_all_rows() + ",\nr_cands AS (", 1)
+
+PICK_REDUCTS_SQL = "WITH" + _LAYOUT_CTES + "\nSELECT block, list_sort(attrs) AS attrs FROM r_picks"
+
+UNION_REDUCTS_SQL = "WITH" + _LAYOUT_CTES + "\nSELECT attr, block FROM r_sets"
+
+
+def _sweep_sql() -> str:
+    parts = []
+    tails = []
+    for z, size in enumerate(BLOCK_SIZES):
+        ctes = reduction_ctes(
+            _VALID_ROWS, _FILE_CANDS, size, ITERATIONS, BUCKETS, SEED, [z], layout_run="0", prefix=f"s{z}"
+        )
+        if z == 0:
+            ctes = ctes.replace("s0_cands AS (", "s0_b_sel AS (SELECT * FROM s0_bins),\ns0_cands AS (", 1)
+        else:
+            ctes = ctes.replace(f"s{z}_cands AS (", f"s{z}_b_sel AS (SELECT * FROM s{z}_bins),\ns{z}_cands AS (", 1)
+        parts.append(ctes)
+        tails.append(
+            f"""SELECT {size} AS block_size, coalesce((SELECT list(attr ORDER BY attr) FROM s{z}_kept), []::INT[]) AS attrs,
+       (SELECT count(*) FROM s{z}_kept)::INT AS size,
+       coalesce((SELECT sum(n) FILTER (WHERE labels = 1) FROM (
+          SELECT list_transform((SELECT list(attr ORDER BY attr) FROM s{z}_kept), lambda a: r.cm[a]) AS key,
+                 count(*) AS n, count(DISTINCT r.label) AS labels
+          FROM s{z}_rowcodes r GROUP BY key)), 0)::BIGINT AS dependency"""
+        )
+    return "WITH" + ",".join(parts) + "\n" + "\nUNION ALL\n".join(tails)
+
+
+BLOCK_SIZE_SWEEP_SQL = _sweep_sql()
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL text."""
     return {
@@ -746,4 +986,15 @@ def oracle_queries() -> dict[str, str]:
         "stream_daily_dependency": STREAM_DAILY_DEPENDENCY_SQL,
         "stream_conflict_onset": STREAM_CONFLICT_ONSET_SQL,
         "core_attributes": CORE_ATTRIBUTES_SQL,
+        "embedding_flagship": EMBEDDING_FLAGSHIP_SQL,
+        "intersect_reducts": INTERSECT_REDUCTS_SQL,
+        "reduce_attributes_job": REDUCE_ATTRIBUTES_JOB_SQL,
+        "repeat_reduction_job": REPEAT_REDUCTION_JOB_SQL,
+        "write_reduct": WRITE_REDUCT_SQL,
+        "reduct_frequency": REDUCT_FREQUENCY_SQL,
+        "iteration_attrition": ITERATION_ATTRITION_SQL,
+        "reduce_from_csv_job": REDUCE_FROM_CSV_JOB_SQL,
+        "pick_reducts": PICK_REDUCTS_SQL,
+        "union_reducts": UNION_REDUCTS_SQL,
+        "block_size_sweep": BLOCK_SIZE_SWEEP_SQL,
     }
