@@ -16,6 +16,7 @@ import re
 from roughspark.queries import (
     BLOCK_SIZE,
     BLOCK_SIZES,
+    COSINE_THRESHOLD,
     BUCKET_COUNTS,
     BUCKETS,
     CANDIDATE_FILE,
@@ -942,6 +943,163 @@ def _sweep_sql() -> str:
 BLOCK_SIZE_SWEEP_SQL = _sweep_sql()
 
 
+# ------------------------------------------------------- similarity groups
+
+
+def _sweep_ctes(edges_sql: str, spaces_sql: str) -> str:
+    """The greedy sweep itself: visit ids ascending, carrying the claimed ids.
+
+    ``edges_sql`` yields ``space_id, i, j`` (i < j, cosine already at or
+    above the threshold); ``spaces_sql`` yields ``space_id, n_attrs``.
+    Ends in ``groups(space_id, attr, leader)``.
+    """
+    return f"""
+g_edges AS ({edges_sql}),
+g_spaces AS ({spaces_sql}),
+g_nbrs AS (
+  SELECT space_id, v, list(u ORDER BY u) AS nb FROM (
+    SELECT space_id, i AS v, j AS u FROM g_edges UNION SELECT space_id, j AS v, i AS u FROM g_edges
+  ) GROUP BY space_id, v
+),
+g_sweep(space_id, n_attrs, v, claimed, grp) AS (
+  SELECT space_id, n_attrs, -1, []::INT[], []::INT[] FROM g_spaces
+  UNION ALL
+  SELECT s.space_id, s.n_attrs, s.v + 1,
+    CASE WHEN list_contains(s.claimed, s.v + 1) THEN s.claimed
+         WHEN len(list_filter(coalesce(n.nb, []::INT[]), lambda u: NOT list_contains(s.claimed, u))) = 0 THEN s.claimed
+         ELSE list_concat(s.claimed, list_prepend((s.v + 1)::INT,
+              list_filter(coalesce(n.nb, []::INT[]), lambda u: NOT list_contains(s.claimed, u))))
+    END,
+    CASE WHEN list_contains(s.claimed, s.v + 1) THEN []::INT[]
+         WHEN len(list_filter(coalesce(n.nb, []::INT[]), lambda u: NOT list_contains(s.claimed, u))) = 0 THEN []::INT[]
+         ELSE list_prepend((s.v + 1)::INT,
+              list_filter(coalesce(n.nb, []::INT[]), lambda u: NOT list_contains(s.claimed, u)))
+    END
+  FROM g_sweep s LEFT JOIN g_nbrs n ON n.space_id = s.space_id AND n.v = s.v + 1
+  WHERE s.v + 1 < s.n_attrs
+),
+groups AS (
+  SELECT space_id, unnest(grp) AS attr, v AS leader FROM g_sweep WHERE len(grp) > 0
+)"""
+
+
+_SPACE_EDGES = f"""
+  SELECT space_id, i, j FROM ({SIMILARITY_EDGES_SQL.strip()}) WHERE cosine >= {COSINE_THRESHOLD}"""
+
+_SPACE_SWEEP = _sweep_ctes(_SPACE_EDGES, "SELECT space_id, n_attrs FROM feature_spaces")
+
+SIMILARITY_GROUPS_SQL = "WITH RECURSIVE" + _SPACE_SWEEP + "\nSELECT space_id, attr::INT AS attr, leader::INT AS leader FROM groups"
+
+SPACE_GROUP_SUMMARY_SQL = (
+    "WITH RECURSIVE"
+    + _SPACE_SWEEP
+    + """,
+sizes AS (SELECT space_id, leader, count(*) AS size FROM groups GROUP BY space_id, leader),
+per_space AS (
+  SELECT space_id, count(*) AS n_groups, sum(size) AS grouped, max(size) AS largest FROM sizes GROUP BY space_id
+)
+SELECT f.space_id, f.n_attrs, coalesce(p.n_groups, 0)::INT AS groups, coalesce(p.grouped, 0)::INT AS grouped,
+       coalesce(p.largest, 0)::INT AS largest,
+       (f.n_attrs - coalesce(p.grouped, 0) + coalesce(p.n_groups, 0))::INT AS candidates
+FROM feature_spaces f LEFT JOIN per_space p USING (space_id)"""
+)
+
+CROSS_GROUP_EDGES_SQL = (
+    "WITH RECURSIVE"
+    + _SPACE_SWEEP
+    + f""",
+strong AS (SELECT * FROM ({SIMILARITY_EDGES_SQL.strip()}) WHERE cosine >= {COSINE_THRESHOLD})
+SELECT e.space_id, e.i, e.j, e.cosine, coalesce(gi.leader, e.i)::INT AS leader_i, coalesce(gj.leader, e.j)::INT AS leader_j
+FROM strong e
+LEFT JOIN groups gi ON gi.space_id = e.space_id AND gi.attr = e.i
+LEFT JOIN groups gj ON gj.space_id = e.space_id AND gj.attr = e.j
+WHERE coalesce(gi.leader, e.i) <> coalesce(gj.leader, e.j)"""
+)
+
+SELECT_CANDIDATES_JOB_SQL = (
+    "WITH RECURSIVE"
+    + _SPACE_SWEEP
+    + f""",
+universe AS (SELECT space_id, unnest(range(n_attrs))::INT AS attr FROM feature_spaces),
+reps AS (
+  SELECT space_id, arg_min(attr, md5(concat_ws(':', 'rep', {SEED}, space_id, attr))) AS attr
+  FROM groups GROUP BY space_id, leader
+)
+SELECT u.space_id, u.attr FROM universe u
+WHERE NOT EXISTS (SELECT 1 FROM groups g WHERE g.space_id = u.space_id AND g.attr = u.attr)
+UNION ALL
+SELECT space_id, attr::INT FROM reps"""
+)
+
+_OBS_COSINE_EDGES = f"""
+  WITH v AS ({_VALID_ROWS}),
+  cells AS (SELECT obs_id, unnest(range(64))::INT AS a, unnest(features) AS x FROM v),
+  dots AS (
+    SELECT c1.a AS i, c2.a AS j, sum(c1.x * c2.x) AS dot
+    FROM cells c1 JOIN cells c2 ON c1.obs_id = c2.obs_id AND c1.a <= c2.a GROUP BY c1.a, c2.a
+  ),
+  norms AS (SELECT i AS a, sqrt(dot) AS norm FROM dots WHERE i = j AND dot > 0)
+  SELECT 0 AS space_id, d.i, d.j FROM dots d JOIN norms ni ON ni.a = d.i JOIN norms nj ON nj.a = d.j
+  WHERE d.i < d.j AND d.dot / (ni.norm * nj.norm) >= {COSINE_THRESHOLD}"""
+
+SELECT_CANDIDATES_SQL = (
+    "WITH RECURSIVE"
+    + _sweep_ctes(_OBS_COSINE_EDGES, "SELECT 0 AS space_id, 64 AS n_attrs")
+    + f""",
+reps AS (
+  SELECT arg_min(attr, md5(concat_ws(':', 'rep', {SEED}, attr))) AS attr FROM groups GROUP BY leader
+)
+SELECT a AS attr FROM (SELECT unnest(range(64))::INT AS a)
+WHERE a NOT IN (SELECT attr FROM groups)
+UNION ALL
+SELECT attr::INT FROM reps"""
+)
+
+
+
+def _select_candidates_body() -> str:
+    return (
+        _sweep_ctes(_OBS_COSINE_EDGES, "SELECT 0 AS space_id, 64 AS n_attrs")
+        + f""",
+reps AS (
+  SELECT arg_min(attr, md5(concat_ws(':', 'rep', {SEED}, attr))) AS attr FROM groups GROUP BY leader
+),
+chosen AS (
+  SELECT a AS attr FROM (SELECT unnest(range(64))::INT AS a) WHERE a NOT IN (SELECT attr FROM groups)
+  UNION ALL SELECT attr::INT FROM reps
+)"""
+    )
+
+
+SELECT_AND_REDUCE_JOB_SQL = (
+    "WITH RECURSIVE"
+    + _select_candidates_body()
+    + ","
+    + reduction_ctes(_VALID_ROWS, "SELECT attr FROM chosen", BLOCK_SIZE, ITERATIONS, BUCKETS, SEED, [0]).replace(
+        "r_cands AS (", _bins_over_all_rows() + ",\nr_cands AS (", 1
+    )
+    + "\nSELECT attr FROM kept"
+)
+
+REDUCT_DEPENDENCY_GAP_SQL = _reduction_sql(
+    _VALID_ROWS,
+    _FILE_CANDS,
+    BLOCK_SIZE,
+    ITERATIONS,
+    [0],
+    """, deps AS (
+  SELECT 'candidates' AS tag, list_transform((SELECT list(attr ORDER BY attr) FROM r_cands), lambda a: r.cm[a]) AS key,
+         count(*) AS n, count(DISTINCT r.label) AS labels FROM r_rowcodes r GROUP BY key
+  UNION ALL
+  SELECT 'chosen', list_transform((SELECT list(attr ORDER BY attr) FROM kept), lambda a: r.cm[a]),
+         count(*), count(DISTINCT r.label) FROM r_rowcodes r GROUP BY 2
+)
+SELECT c.d AS candidates_dependency, p.d AS chosen_dependency, c.d - p.d AS gap, (SELECT count(*) FROM r_rows) AS rows
+FROM (SELECT coalesce(sum(n) FILTER (WHERE labels = 1), 0)::BIGINT AS d FROM deps WHERE tag = 'candidates') c,
+     (SELECT coalesce(sum(n) FILTER (WHERE labels = 1), 0)::BIGINT AS d FROM deps WHERE tag = 'chosen') p""",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL text."""
     return {
@@ -997,4 +1155,11 @@ def oracle_queries() -> dict[str, str]:
         "pick_reducts": PICK_REDUCTS_SQL,
         "union_reducts": UNION_REDUCTS_SQL,
         "block_size_sweep": BLOCK_SIZE_SWEEP_SQL,
+        "similarity_groups": SIMILARITY_GROUPS_SQL,
+        "space_group_summary": SPACE_GROUP_SUMMARY_SQL,
+        "cross_group_edges": CROSS_GROUP_EDGES_SQL,
+        "select_candidates_job": SELECT_CANDIDATES_JOB_SQL,
+        "select_candidates": SELECT_CANDIDATES_SQL,
+        "select_and_reduce_job": SELECT_AND_REDUCE_JOB_SQL,
+        "reduct_dependency_gap": REDUCT_DEPENDENCY_GAP_SQL,
     }
