@@ -1100,6 +1100,80 @@ FROM (SELECT coalesce(sum(n) FILTER (WHERE labels = 1), 0)::BIGINT AS d FROM dep
 )
 
 
+
+REDUCE_PER_SOURCE_SQL = f"""
+WITH r_rows AS (
+  SELECT obs_id, source_id AS grp, label, features FROM observations
+  WHERE label IS NOT NULL AND isfinite(label) AND features IS NOT NULL AND len(features) = {N}
+    AND list_bool_and(list_transform(features, lambda x: coalesce(isfinite(x), false)))
+),
+r_cands AS (SELECT DISTINCT attr FROM ({_FILE_CANDS})),
+r_cells AS (
+  SELECT r.obs_id, r.grp, c.attr, r.features[c.attr + 1] AS v FROM r_rows r, r_cands c
+),
+r_bins AS (
+  SELECT grp, attr, min(v) AS lo, (max(v) - min(v)) / {BUCKETS}::DOUBLE AS w FROM r_cells GROUP BY grp, attr
+),
+r_below AS (
+  SELECT c.obs_id, c.grp, c.attr, b.lo, b.w,
+         len(list_filter(range({BUCKETS}), lambda k: b.lo + b.w * k < c.v))::INT AS below
+  FROM r_cells c JOIN r_bins b USING (grp, attr)
+),
+r_codes AS (
+  SELECT obs_id, grp, attr,
+         CASE WHEN below = {BUCKETS} THEN {BUCKETS}
+              ELSE len(list_filter(range({BUCKETS}), lambda k: lo + w * k <= lo + w * below))::INT - 1
+         END AS code
+  FROM r_below
+),
+r_rowcodes AS (
+  SELECT r.obs_id, r.grp, r.label + 0.0::DOUBLE AS label, map(list(c.attr), list(c.code)) AS cm
+  FROM r_rows r JOIN r_codes c USING (obs_id, grp) GROUP BY r.obs_id, r.grp, r.label
+),
+r_grid AS (SELECT 0 AS run, unnest(range({ITERATIONS}))::INT AS iteration),
+r_order AS (
+  SELECT g.run, g.iteration, c.attr,
+         row_number() OVER (PARTITION BY g.run, g.iteration
+           ORDER BY md5(concat_ws(':', 'block', {SEED}, g.run, g.iteration, c.attr))) - 1 AS r
+  FROM r_grid g, r_cands c
+),
+r_blocks AS (
+  SELECT run, iteration, (r // {BLOCK_SIZE})::INT AS block, list(attr ORDER BY r) AS attrs
+  FROM r_order GROUP BY run, iteration, r // {BLOCK_SIZE}
+),
+r_subsets AS (
+  SELECT run, iteration, block, m AS mask,
+         list_sort(list_filter(attrs, lambda x, i: (m >> (i - 1)) & 1 = 1)) AS sub
+  FROM (SELECT *, unnest(range(1, (1 << len(attrs)) - 1)) AS m FROM r_blocks WHERE len(attrs) >= 2)
+),
+r_classes AS (
+  SELECT r.grp, s.run, s.iteration, s.block, s.mask, list_transform(s.sub, lambda a: r.cm[a]) AS key,
+         count(*) AS n, count(DISTINCT r.label) AS labels
+  FROM r_subsets s, r_rowcodes r
+  GROUP BY r.grp, s.run, s.iteration, s.block, s.mask, key
+),
+r_scores AS (
+  SELECT grp, run, iteration, block, mask, sub, len(sub) AS size,
+         coalesce(sum(n) FILTER (WHERE labels = 1), 0) AS dependency
+  FROM r_classes JOIN r_subsets USING (run, iteration, block, mask)
+  GROUP BY grp, run, iteration, block, mask, sub
+),
+r_best AS (
+  SELECT * FROM r_scores
+  QUALIFY rank() OVER (PARTITION BY grp, run, iteration, block ORDER BY dependency DESC, size ASC) = 1
+),
+r_picks AS (
+  SELECT grp, run, iteration, block,
+         arg_min(sub, md5(concat_ws(':', 'pick', {SEED}, grp, run, iteration, block, mask))) AS attrs
+  FROM r_best GROUP BY grp, run, iteration, block
+  UNION ALL
+  SELECT g.grp, b.run, b.iteration, b.block, b.attrs
+  FROM (SELECT DISTINCT grp FROM r_rows) g, r_blocks b WHERE len(b.attrs) = 1
+),
+r_sets AS (SELECT grp, run, iteration, unnest(attrs) AS attr FROM r_picks)
+SELECT grp AS source_id, attr FROM r_sets GROUP BY grp, run, attr HAVING count(*) = {ITERATIONS}"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> SQL text."""
     return {
@@ -1162,4 +1236,5 @@ def oracle_queries() -> dict[str, str]:
         "select_candidates": SELECT_CANDIDATES_SQL,
         "select_and_reduce_job": SELECT_AND_REDUCE_JOB_SQL,
         "reduct_dependency_gap": REDUCT_DEPENDENCY_GAP_SQL,
+        "reduce_per_source": REDUCE_PER_SOURCE_SQL,
     }
