@@ -21,20 +21,25 @@ from roughspark.functions.codes import bin_code, column_stages, literal_stages
 N_ATTRS = 64
 
 
-def _range_aggs(n_attrs: int) -> list[Column]:
+def range_aggs(attrs, lo: str = "lo_", hi: str = "hi_") -> list[Column]:
+    """``min`` and ``max`` of ``features[a]`` for each ``a``, named ``<lo>a`` and ``<hi>a``.
+
+    Written as SQL text: one call into the JVM per aggregate instead of one
+    per function applied, which matters for plans over many attributes.
+    """
     aggs = []
-    for a in range(n_attrs):
-        v = F.get(F.col("features"), a)
-        aggs.append(F.min(v).alias(f"lo_{a}"))
-        aggs.append(F.max(v).alias(f"hi_{a}"))
+    for a in attrs:
+        a = int(a)
+        aggs.append(F.expr(f"min(get(features, {a})) AS {lo}{a}"))
+        aggs.append(F.expr(f"max(get(features, {a})) AS {hi}{a}"))
     return aggs
 
 
 def wide_ranges(table: DataFrame, n_attrs: int = N_ATTRS, by: list[str] | None = None) -> DataFrame:
     """One row (per group of ``by``) with ``lo_a``/``hi_a`` for every attribute ``a``."""
     if by:
-        return table.groupBy(*by).agg(*_range_aggs(n_attrs))
-    return table.agg(*_range_aggs(n_attrs))
+        return table.groupBy(*by).agg(*range_aggs(range(n_attrs)))
+    return table.agg(*range_aggs(range(n_attrs)))
 
 
 def attribute_ranges(table: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
@@ -359,10 +364,7 @@ def attach_group_ranges(
     from roughspark.operators.joins import skew_safe_join
 
     wanted = sorted(set(attrs)) if attrs is not None else list(range(n_attrs))
-    aggs = []
-    for a in wanted:
-        v = F.get(F.col("features"), a)
-        aggs += [F.min(v).alias(f"_lo_{a}"), F.max(v).alias(f"_hi_{a}")]
+    aggs = range_aggs(wanted, "_lo_", "_hi_")
     ranges = table.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *aggs).select(
         *by,
         "_n",
