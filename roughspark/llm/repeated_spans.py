@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from roughspark.llm.tokens import SpanHash, chunks, find_words, runs_of, word_hashes
 from roughspark.session import reliable_checkpoint
 
-PATHS = "doc_id long, text_key long, start int, windows int, edge long, path long"
-WINDOWS = "doc_id long, text_key long, start int, edge long, hash long"
+PATHS = "doc_id long, key long, start int, windows int, edge long, path long"
+WINDOWS = "doc_id long, key long, start int, edge long, hash long"
 RESULT = "n_words long, n_removed long, kept_text string, kept_sha256 string"
 
 
@@ -48,41 +48,42 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     columns of the same name.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256")
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("doc_id is not null")
+    # The texts are shuffled once: both uses below read the same exchange, as the key is never null.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = keyed.repartition(n, "_key")
     shared = reliable_checkpoint(_shared_paths(keyed, window))
     firsts = shared.groupBy("edge", "path").agg(F.min("doc_id").alias("first"))
     shared = reliable_checkpoint(shared.join(firsts, ["edge", "path"]))
-    whole = shared.where("first < doc_id")
-    parts = reliable_checkpoint(_partial_repeats(keyed, shared.where("first = doc_id"), window))
-    spans = whole.select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    spans = spans.union(parts.select("doc_id", "text_key", "start", (F.col("start") + window).alias("end")))
-    spans = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    spans = spans.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    joined = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    whole = shared.where("first < doc_id").select("key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    parts = _partial_repeats(placed, shared.where("first = doc_id"), window)
+    spans = whole.union(parts.select("key", "start", (F.col("start") + window).alias("end")))
+    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    joined = placed.join(spans, F.col("_key") == F.col("key"), "left")
     cut = _cut(F.col("text"), F.col("_spans.start"), F.col("_spans.end"))
     return joined.withColumn("_cut", cut).select(*docs.columns, "_cut.*")
 
 
 def _shared_paths(keyed: DataFrame, window: int) -> DataFrame:
     """Paths with an edge that occurs in at least two documents."""
-    paths = keyed.mapInArrow(lambda batches: _paths(batches, window), PATHS)
+    known = keyed.where("doc_id is not null").select("doc_id", "_key", "text")
+    paths = known.mapInArrow(lambda batches: _paths(batches, window), PATHS)
     spread = paths.groupBy("edge").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return paths.join(spread.where("low < high").select("edge"), "edge", "left_semi")
 
 
-def _partial_repeats(keyed: DataFrame, sources: DataFrame, window: int) -> DataFrame:
+def _partial_repeats(texts: DataFrame, sources: DataFrame, window: int) -> DataFrame:
     """Single windows of the first document of each path that an even earlier one has."""
     forks = sources.groupBy("edge").agg(F.min("path").alias("low"), F.max("path").alias("high")).where("low <> high")
     wanted = sources.join(forks.select("edge"), "edge", "left_semi")
-    wanted = wanted.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "windows", "edge")).alias("w"))
-    # Rows that repeat the same id and text would only repeat their windows.
-    texts = keyed.join(wanted, ["doc_id", "text_key"]).select(
-        "doc_id", "text_key", "text", F.col("w.start").alias("starts"), F.col("w.windows").alias("windows"), "w.edge"
+    wanted = wanted.groupBy("key").agg(F.collect_set(F.struct("start", "windows", "edge")).alias("w"))
+    found = texts.join(wanted, F.col("_key") == F.col("key")).select(
+        "doc_id", "key", "text", F.col("w.start").alias("starts"), F.col("w.windows").alias("windows"), "w.edge"
     )
-    single = reliable_checkpoint(texts.mapInArrow(lambda batches: _windows(batches, window), WINDOWS))
-    sources = single.groupBy("edge", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    sources = sources.where("first < last").drop("last")
-    return single.join(sources, ["edge", "hash"]).where("first < doc_id").select("doc_id", "text_key", "start")
+    single = found.mapInArrow(lambda batches: _windows(batches, window), WINDOWS)
+    earliest = single.groupBy("edge", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    earliest = earliest.where("first < last").drop("last")
+    return single.join(earliest, ["edge", "hash"]).where("first < doc_id").select("key", "start")
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -120,7 +121,7 @@ def _paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 named[new].view(np.int64),
                 spans.of(start, start + windows + window - 1).view(np.int64),
             ]
-            names = ["doc_id", "text_key", "start", "windows", "edge", "path"]
+            names = ["doc_id", "key", "start", "windows", "edge", "path"]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
 
 
@@ -138,7 +139,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 np.repeat(edges, many),
                 spans.of(at, at + window).view(np.int64),
             ]
-            names = ["doc_id", "text_key", "start", "edge", "hash"]
+            names = ["doc_id", "key", "start", "edge", "hash"]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
 
 
