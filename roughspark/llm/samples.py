@@ -15,8 +15,9 @@ def bounded_sample(rows: DataFrame, key: str, label: str, most: int) -> DataFram
     """About ``most`` rows for each value of ``label``, or all if there are fewer.
 
     Rows are kept by a hash of ``key``, so the same rows give the same sample
-    however they are partitioned.  No value's rows meet in one task.
+    however they are partitioned.  A label has few values, such as languages; their
+    counts are sent to every executor, so no rows are shuffled.
     """
     sizes = rows.groupBy(label).agg((F.lit(most) / F.count("*")).alias("_share"))
     share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
-    return rows.join(sizes, label).where(share < F.col("_share")).drop("_share")
+    return rows.join(F.broadcast(sizes), label).where(share < F.col("_share")).drop("_share")
