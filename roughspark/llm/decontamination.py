@@ -58,10 +58,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> D
         F.size(F.array_distinct(places)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
     )
-    found = found.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    found = found.withColumnsRenamed({"doc_id": "__id", "text_key": "__key"})
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key"))
     nothing = {"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))}
-    return docs.join(found, same, "left").withColumns(nothing).drop("_id", "_key")
+    return docs.join(found, same, "left").withColumns(nothing).drop("__id", "__key")
 
 
 def _winnowed_hits(keyed: DataFrame, items: DataFrame, window: int) -> DataFrame:
@@ -71,8 +71,8 @@ def _winnowed_hits(keyed: DataFrame, items: DataFrame, window: int) -> DataFrame
         "doc_id", "text_key", F.explode(F.array_distinct(_smallest(words_of(F.col("text")), window))).alias("hash")
     )
     matched = prints.join(_small(kept), "hash").groupBy("doc_id", "text_key").agg(F.collect_set("hash").alias("found"))
-    matched = matched.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    matched = matched.withColumnsRenamed({"doc_id": "__id", "text_key": "__key"})
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key"))
     near = keyed.join(matched, same).select("doc_id", "text_key", "found", words_of(F.col("text")).alias("w"))
     near = near.withColumn("h", _smallest(F.col("w"), window))
     starts = F.expr("filter(transform(h, (x, i) -> if(array_contains(found, x), i + 1, 0)), i -> i > 0)")

@@ -28,6 +28,7 @@ from difflib import SequenceMatcher
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roughspark.operators.joins import skew_safe_join
 
@@ -43,6 +44,7 @@ _TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>"
+    r"|</?[a-z][^<>]*\Z"
     r"|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
@@ -209,8 +211,11 @@ def _is_main(kind: str) -> bool:
     return tag in ("article", "main") or "main" in names.split() or "article" in names.split()
 
 
-def main_parts(wrapper: str) -> tuple:
-    """Where the wrapper has main text: ``(keep own text, {kind: part})`` for each element."""
+def main_parts(wrapper: str, alone: bool) -> tuple:
+    """Where the wrapper has main text: ``(keep own text, {kind: part})`` for each element.
+
+    ``alone`` tells that the host has a single page, of which no text is known to recur.
+    """
     root = json.loads(wrapper)
 
     def has_main(part: list) -> bool:
@@ -223,7 +228,7 @@ def main_parts(wrapper: str) -> tuple:
             return False, {}
         inside = inside or _is_main(part[KIND])
         # Without a main element: running text that is not the same on each page.
-        own = inside if marked else 2 * part[LINKED] <= part[CHARS] and (part[TEXT] is None or part[CHARS] > 64)
+        own = inside if marked else 2 * part[LINKED] <= part[CHARS] and (alone or part[TEXT] is None)
         parts: dict = {}
         for p in part[PARTS]:
             found = mark(p, inside)
@@ -261,18 +266,20 @@ def extract_main_text(pages: DataFrame, host: str = "host") -> DataFrame:
     replaced.
     """
     pages = pages.drop("text", "n_chars")
-    keyed = pages.withColumn("_host", F.coalesce(host, F.lit("")))
-    wrappers = infer_wrappers(keyed.select(F.col("_host").alias("host"), "html")).withColumnRenamed("host", "_host")
-    joined = skew_safe_join(keyed, wrappers, ["_host"], "n", F.col("html"), MOST_BROADCAST)
-    text = joined.withColumn("text", _main_texts("html", "wrapper")).select(*pages.columns, "text")
+    keyed = pages.withColumn("__host", F.coalesce(host, F.lit("")))
+    wrappers = infer_wrappers(keyed.select(F.col("__host").alias("host"), "html")).withColumnRenamed("host", "__host")
+    wrappers = wrappers.select("__host", "n", F.struct("wrapper", (F.col("n") == 1).alias("alone")).alias("__wrapper"))
+    joined = skew_safe_join(keyed.withColumnRenamed("n", "__n"), wrappers, ["__host"], "n", F.col("html"), MOST_BROADCAST)
+    joined = joined.withColumnRenamed("__n", "n")
+    text = joined.withColumn("text", _main_texts("html", "__wrapper.wrapper", "__wrapper.alone")).select(*pages.columns, "text")
     return text.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-@F.arrow_udf("string")
-def _main_texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+@F.arrow_udf(T.StringType())
+def _main_texts(pages: pa.Array, wrappers: pa.Array, alone: pa.Array) -> pa.Array:
     texts, known = [], {}
-    for page, wrapper in zip(pages, wrappers.to_pylist()):
+    for page, wrapper, single in zip(pages, wrappers.to_pylist(), alone.to_pylist()):
         if wrapper not in known:
-            known[wrapper] = main_parts(wrapper)
+            known[wrapper] = main_parts(wrapper, single)
         texts.append(main_text(page.as_py() or "", known[wrapper]))
     return pa.array(texts, pa.string())

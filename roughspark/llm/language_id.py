@@ -32,6 +32,8 @@ class ContextTrees:
     strings: list[np.ndarray]
     bits: list[np.ndarray]
     escapes: list[np.ndarray]
+    # Escape cost of the empty context.
+    root: np.ndarray
 
     def lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language needs for the text."""
@@ -49,8 +51,8 @@ class ContextTrees:
                 left = contexts[at] == codes >> 8
                 total += counts[left] @ self.escapes[size - 2][at[left]]
             codes = codes & ((1 << 8 * (size - 1)) - 1)
-        # Bytes that no language has seen cost all of them the same.
-        return total + 8 * counts.sum()
+        # Bytes that no language has seen.
+        return total + (8 + self.root) * counts.sum()
 
 
 def byte_strings(text: bytes, size: int) -> np.ndarray:
@@ -83,7 +85,7 @@ def fit(docs: DataFrame, per_language: int = 2000) -> ContextTrees:
 
 def build(languages: list[str], lang: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> ContextTrees:
     """Trees from the counts of the longest strings."""
-    trees = ContextTrees(languages, [], [], [])
+    trees = ContextTrees(languages, [], [], [], np.zeros(len(languages)))
     tables = []
     for size in range(1, ORDER + 2):
         strings, at = np.unique(codes & np.uint32((1 << 8 * size) - 1), return_inverse=True)
@@ -101,6 +103,7 @@ def build(languages: list[str], lang: np.ndarray, codes: np.ndarray, counts: np.
             own = -np.log2(table / (total + kinds)[at])
         if size == 1:
             shorter = np.full(table.shape, 8.0)
+            trees.root = escape[0]
         else:
             suffix = np.searchsorted(trees.strings[size - 2], strings & np.uint32((1 << 8 * (size - 1)) - 1))
             shorter = trees.bits[size - 2][suffix]

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roughspark.llm.components import connected_components
 from roughspark.llm.tokens import SpanHash, chunks, find_words, mix, runs_of, word_hashes
@@ -51,13 +52,13 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return np.concatenate(out)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text as bytes; a null text is empty."""
     return pa.array([row.tobytes() for row in signatures(texts)], pa.binary())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of equal positions of two fingerprints; null if one is null."""
     return pa.array(
@@ -69,7 +70,7 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     )
 
 
-def with_next(docs: DataFrame, order: Window | None = None) -> DataFrame:
+def with_next(docs: DataFrame) -> DataFrame:
     """Add ``next_text`` and ``next_fingerprint`` of the next document by descending ``doc_id``.
 
     After the last document comes the first.  Rows with equal ids follow each
@@ -90,14 +91,14 @@ def with_next(docs: DataFrame, order: Window | None = None) -> DataFrame:
     # The top of each bucket follows the last document of the next bucket up, that of the highest the very last.
     above = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
     guest = F.expr("case doc_id " + " ".join(f"when {k} then {v}" for k, v in above.items()) + " end" if above else "null")
-    places = F.array_compact(F.array(F.struct(bucket.alias("b"), F.lit(0).alias("g")), F.when(guest.isNotNull(), F.struct(guest.cast("int").alias("b"), F.lit(1).alias("g")))))
-    placed = docs.select("doc_id", "text", F.explode(places).alias("p")).select("doc_id", "text", "p.*")
-    order = Window.partitionBy("b").orderBy("g", F.desc("doc_id"), "text")
-    known = F.col("doc_id").isNotNull()
-    placed = placed.withColumn("next_text", F.when(known, F.lead("text").over(order)))
-    placed = placed.withColumn("fingerprint", fingerprint(F.col("text")))
-    placed = placed.withColumn("next_fingerprint", F.when(known, F.lead("fingerprint").over(order)))
-    return placed.where("g = 0").drop("b", "g")
+    own = F.struct(bucket.alias("b"), F.lit(0).alias("guest"))
+    second = F.when(guest.isNotNull(), F.struct(guest.cast("int").alias("b"), F.lit(1).alias("guest")))
+    # Fingerprints are taken before the shuffle: after a Python step Spark would shuffle again for the window.
+    marked = docs.select("doc_id", "text", fingerprint("text").alias("fingerprint"), F.array_compact(F.array(own, second)).alias("p"))
+    placed = marked.withColumn("p", F.explode("p")).select("doc_id", "text", "fingerprint", "p.*")
+    order = Window.partitionBy("b").orderBy("guest", F.desc("doc_id"), "text")
+    following = {f"next_{c}": F.when(F.col("doc_id").isNotNull(), F.lead(c).over(order)) for c in ("text", "fingerprint")}
+    return placed.withColumns(following).where("guest = 0").drop("b", "guest")
 
 
 def _bucket(cuts: list[int], first: int) -> str:
@@ -136,7 +137,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return keyed.select("doc_id", "key").join(named.select("key", "root"), "key").join(names, "root").drop("root", "key")
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _shingles(texts: pa.Array) -> pa.Array:
     out = []
     for _, part in chunks(texts):

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roughspark.llm.samples import bounded_sample
 from roughspark.llm.tokens import chunks, find_words, word_hashes
@@ -101,7 +102,7 @@ def fit(rows: DataFrame, most: int = 3000) -> FactorisationMachine:
     return train(x, table.column("label").to_numpy())
 
 
-@F.arrow_udf("array<float>")
+@F.arrow_udf(T.ArrayType(T.FloatType()))
 def _features_of(texts: pa.Array) -> pa.Array:
     found = [features(part) for _, part in chunks(texts)]
     return pa.array([row for part in found for row in part.astype(np.float32)], pa.list_(pa.float32()))

@@ -28,13 +28,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roughspark.llm.tokens import SpanHash, chunks, find_words, runs_of, word_hashes
 from roughspark.session import reliable_checkpoint
 
 PATHS = "doc_id long, key long, start int, windows int, edge long, path long"
 WINDOWS = "doc_id long, key long, start int, edge long, hash long"
-RESULT = "n_words long, n_removed long, kept_text string, kept_sha256 string"
+RESULT = (
+    T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_text", "string").add("kept_sha256", "string")
+)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -49,24 +52,24 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256")
     # The texts are shuffled once: both uses below read the same exchange, as the key is never null.
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = keyed.repartition(n, "_key")
+    placed = keyed.repartition(n, "__key")
     shared = reliable_checkpoint(_shared_paths(keyed, window))
     firsts = shared.groupBy("edge", "path").agg(F.min("doc_id").alias("first"))
     shared = reliable_checkpoint(shared.join(firsts, ["edge", "path"]))
     whole = shared.where("first < doc_id").select("key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     parts = _partial_repeats(placed, shared.where("first = doc_id"), window)
     spans = whole.union(parts.select("key", "start", (F.col("start") + window).alias("end")))
-    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    joined = placed.join(spans, F.col("_key") == F.col("key"), "left")
-    cut = _cut(F.col("text"), F.col("_spans.start"), F.col("_spans.end"))
-    return joined.withColumn("_cut", cut).select(*docs.columns, "_cut.*")
+    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
+    joined = placed.join(spans.withColumnRenamed("key", "__of"), F.col("__key") == F.col("__of"), "left")
+    cut = _cut(F.col("text"), F.col("__spans.start"), F.col("__spans.end"))
+    return joined.withColumn("__cut", cut).select(*docs.columns, "__cut.*")
 
 
 def _shared_paths(keyed: DataFrame, window: int) -> DataFrame:
     """Paths with an edge that occurs in at least two documents."""
-    known = keyed.where("doc_id is not null").select("doc_id", "_key", "text")
+    known = keyed.where("doc_id is not null").select("doc_id", "__key", "text")
     paths = known.mapInArrow(lambda batches: _paths(batches, window), PATHS)
     spread = paths.groupBy("edge").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return paths.join(spread.where("low < high").select("edge"), "edge", "left_semi")
@@ -77,7 +80,7 @@ def _partial_repeats(texts: DataFrame, sources: DataFrame, window: int) -> DataF
     forks = sources.groupBy("edge").agg(F.min("path").alias("low"), F.max("path").alias("high")).where("low <> high")
     wanted = sources.join(forks.select("edge"), "edge", "left_semi")
     wanted = wanted.groupBy("key").agg(F.collect_set(F.struct("start", "windows", "edge")).alias("w"))
-    found = texts.join(wanted, F.col("_key") == F.col("key")).select(
+    found = texts.select("doc_id", "text", "__key").join(wanted, F.col("__key") == F.col("key")).select(
         "doc_id", "key", "text", F.col("w.start").alias("starts"), F.col("w.windows").alias("windows"), "w.edge"
     )
     single = found.mapInArrow(lambda batches: _windows(batches, window), WINDOWS)

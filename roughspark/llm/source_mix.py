@@ -66,20 +66,20 @@ def with_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
     docs = docs.drop("size", "source_size", "target", "copies")
     placed = _placed(docs, seed)
     counted = reliable_checkpoint(
-        placed.groupBy("source", "_step", "_slot").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        placed.groupBy("source", "__step", "__slot").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     )
-    line = Window.partitionBy("source").orderBy("_step", "_slot").rowsBetween(Window.unboundedPreceding, -1)
-    groups = counted.withColumn("_before", F.coalesce(F.sum("n").over(line), F.lit(0))).drop("n", "size")
-    targets = source_targets(counted).withColumnRenamed("source", "s")
-    groups = groups.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    groups = groups.withColumnsRenamed({"source": "s", "_step": "st", "_slot": "sl"})
-    same = F.col("source").eqNullSafe(F.col("s")) & F.expr("_step = st and _slot = sl")
-    inside = Window.partitionBy("source", "_step", "_slot").orderBy("size", "doc_id", "_key")
-    rank = F.col("_before") + F.col("_rank")
+    line = Window.partitionBy("source").orderBy("__step", "__slot").rowsBetween(Window.unboundedPreceding, -1)
+    groups = counted.withColumn("__before", F.coalesce(F.sum("n").over(line), F.lit(0))).drop("n", "size")
+    targets = source_targets(counted).withColumnRenamed("source", "__s")
+    groups = groups.join(targets, F.col("source").eqNullSafe(F.col("__s"))).drop("__s")
+    groups = groups.withColumnsRenamed({"source": "__s", "__step": "__st", "__slot": "__sl"})
+    same = F.col("source").eqNullSafe(F.col("__s")) & F.expr("__step = __st and __slot = __sl")
+    inside = Window.partitionBy("source", "__step", "__slot").orderBy("size", "doc_id", "__key")
+    rank = F.col("__before") + F.col("__rank")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1_000_003)) / 1_000_003
     crossed = F.floor(rank * rate + offset) - F.floor((rank - 1) * rate + offset)
-    ranked = placed.withColumn("_rank", F.row_number().over(inside)).join(groups, same)
+    ranked = placed.withColumn("__rank", F.row_number().over(inside)).join(groups, same)
     copies = F.least(crossed, F.lit(MOST_COPIES)).cast("int")
     return ranked.withColumn("copies", copies).select(*docs.columns, "size", "source_size", "target", "copies")
 
@@ -87,11 +87,11 @@ def with_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
 def _placed(docs: DataFrame, seed: int) -> DataFrame:
     """The documents with their size and their group in the line of their source."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.withColumns({"size": size, "_key": F.xxhash64("text")})
+    sized = docs.withColumns({"size": size, "__key": F.xxhash64("text")})
     # Sizes in a step differ by about a tenth.
     step = F.floor(F.log1p("size") * 10).cast("int")
-    slot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "_key"), F.lit(SLOTS)).cast("int")
-    return sized.withColumns({"_step": step, "_slot": slot})
+    slot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "__key"), F.lit(SLOTS)).cast("int")
+    return sized.withColumns({"__step": step, "__slot": slot})
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
