@@ -58,6 +58,7 @@ from roughspark.sources.observations import (
     columns_table,
     decision_table,
     embedding_table,
+    invalid_rows,
     read_observations,
     valid_rows,
 )
@@ -122,7 +123,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid observations as ``obs_id, label, features``."""
+    """Valid observations as ``obs_id, label, features``; the others are written with their reason."""
+    out = fresh_output_dir(spark, "decision_table")
+    invalid_rows(_observations(spark, data_dir)).write.parquet(f"{out}/invalid")
     return _table(spark, data_dir)
 
 
@@ -543,7 +546,11 @@ def pending_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_decision_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.read_whole_files(_lines(spark, data_dir))
+    """Rows of the export files that are good throughout; the names of the others are written."""
+    lines = _lines(spark, data_dir)
+    out = fresh_output_dir(spark, "read_decision_csv")
+    csv_lines.rejected_files(lines).write.parquet(f"{out}/rejected_files")
+    return csv_lines.read_whole_files(lines)
 
 
 def quarantine_decision_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,7 +562,11 @@ def decision_lines_profile_report(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def read_candidates_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cand.read_candidates(_candidate_files(spark, data_dir))
+    """The valid ids of each candidate file; tokens that are none are written with their file."""
+    files = _candidate_files(spark, data_dir)
+    out = fresh_output_dir(spark, "read_candidates")
+    cand.rejected_tokens(files).write.parquet(f"{out}/rejected_tokens")
+    return cand.read_candidates(files)
 
 
 # --------------------------------------------------------------- similarity
@@ -603,13 +614,13 @@ def _stream_setup(spark: SparkSession, data_dir: str, name: str):
     table = _table(spark, data_dir)
     bins = _bins(table)
     out = fresh_output_dir(spark, name)
-    stream = streams.observation_stream(spark, data_dir, "observations.parquet")
+    stream = streams.observation_stream(spark, _path(data_dir, "observations"))
     return bins, out, stream
 
 
 def stream_attribute_ranges_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "stream_attribute_ranges")
-    stream = streams.observation_stream(spark, data_dir, "observations.parquet")
+    stream = streams.observation_stream(spark, _path(data_dir, "observations"))
     streams.run_state_query(streams.attribute_ranges_stream(stream), f"{out}/state", f"{out}/_checkpoint")
     return streams.ranges_from_state(streams.latest_state(spark, f"{out}/state"))
 
@@ -638,7 +649,7 @@ def stream_daily_dependency_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_validation_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "stream_validation_counts")
-    stream = streams.observation_stream(spark, data_dir, "observations.parquet")
+    stream = streams.observation_stream(spark, _path(data_dir, "observations"))
     streams.run_state_query(streams.validation_stream(stream), f"{out}/state", f"{out}/_checkpoint")
     return streams.latest_state(spark, f"{out}/state", streams.VALIDATION_SCHEMA)
 

@@ -9,6 +9,8 @@ from roughspark.functions.text import INT_TOKEN
 
 # Defaults of the numeric job arguments, in argument order after the paths.
 DEFAULTS = (("block_size", 1), ("iterations", 10), ("buckets", 10), ("runs", 5))
+# Run numbers of a request that are expanded together.
+RUNS_STEP = 65_536
 
 
 def _int_arg(args: Column, index: int, default: int) -> Column:
@@ -51,7 +53,8 @@ def pending_runs(requests: DataFrame, run_log: DataFrame) -> DataFrame:
     requests or out-of-range runs simply never match.
     """
     resolved = resolve_launch_args(requests).where("runnable")
-    expected = resolved.select(
-        "request_id", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run")
-    )
+    # Two steps, so that no row ever holds all run numbers of a large request.
+    starts = resolved.select("request_id", "runs", F.explode(F.sequence(F.lit(0), F.col("runs") - 1, F.lit(RUNS_STEP))).alias("start"))
+    last = F.least(F.col("start") + F.lit(RUNS_STEP - 1).cast("long"), F.col("runs").cast("long") - 1).cast("int")
+    expected = starts.select("request_id", F.explode(F.sequence(F.col("start"), last)).alias("run"))
     return expected.join(finished_runs(run_log), ["request_id", "run"], "left_anti")

@@ -31,23 +31,24 @@ from roughspark.operators.bins import N_ATTRS, Bins, code_array
 from roughspark.sources.files import is_committed, list_folders
 from roughspark.sources.observations import OBSERVATIONS_SCHEMA
 
-DEFAULT_PATTERN = "observations*.parquet"
+DEFAULT_PATTERN = "*.parquet"
 
 
 def observation_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     pattern: str = DEFAULT_PATTERN,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of observation rows from Parquet files in ``source_dir``, explicit schema.
+    """A stream of observation rows from the Parquet file or folder ``source``, explicit schema.
 
-    Files are taken in arrival (modification) order.
+    A folder may hold any number of part files.  Files are taken in arrival (modification) order.
     """
     reader = spark.readStream.schema(OBSERVATIONS_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    # As a pattern, the source may be a single file; as a plain path it would have to be a folder.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _with_reason(stream: DataFrame, n_attrs: int) -> DataFrame:
