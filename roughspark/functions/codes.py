@@ -6,7 +6,8 @@ evaluated in doubles in that order.  A value ``v`` gets code ``B`` when it
 exceeds every edge; otherwise the code is the largest ``k`` whose edge equals
 the smallest edge at or above ``v``.  With distinct edges that is simply the
 number of edges strictly below ``v``; a constant attribute (all edges equal)
-codes to ``B - 1``.
+codes to ``B - 1``, and so does every value of an attribute whose range
+overflows a double, as no edge can be computed for it.
 
 The common case is computed in closed form, ``ceil((v - lo) / w)``, followed
 by one exact comparison against the neighbouring computed edges, so the result
@@ -96,6 +97,8 @@ def _literal_code(v: Column, lo: float | None, width: float | None, buckets: int
         return F.lit(None).cast("int")
     if width == 0:
         return F.when(v > F.lit(lo), F.lit(buckets)).otherwise(F.lit(buckets - 1))
+    if not math.isfinite(width):
+        return F.lit(buckets - 1)
     edges = [lo + width * k for k in range(buckets)]
     below = _literal_below(v, lo, width, buckets, edges)
     if all(edges[k] < edges[k + 1] for k in range(buckets - 1)):
@@ -171,6 +174,12 @@ def pack_key(parts: list[Column], bits: int) -> Column:
     return key
 
 
+def pack_words(parts: list[Column], bits: int) -> list[Column]:
+    """``parts`` packed into as many longs as they need, ``64 // bits`` in each."""
+    per = 64 // bits
+    return [pack_key(parts[i : i + per], bits) for i in range(0, len(parts), per)]
+
+
 def is_safe_width(lo: float, width: float, buckets: int) -> bool:
     """True when the closed form is exact for these fitted edges (see module docstring)."""
     if width is None or lo is None or not math.isfinite(width) or width <= 0:

@@ -26,8 +26,8 @@ def codes_numpy(x, lo, width, buckets: int):
     x = np.asarray(x, dtype=np.float64)
     lo = np.broadcast_to(np.asarray(lo, dtype=np.float64), x.shape)
     w = np.broadcast_to(np.asarray(width, dtype=np.float64), x.shape)
-    top = lo + w * float(buckets)
     with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        top = lo + w * float(buckets)
         safe = (
             np.isfinite(w)
             & (w > SAFE_RELATIVE_WIDTH * np.maximum(np.abs(lo), np.abs(top)))
@@ -40,15 +40,16 @@ def codes_numpy(x, lo, width, buckets: int):
         codes = (k0 - below_prev + below_this).astype(np.int32)
         constant = w == 0
         codes = np.where(constant, np.where(x > lo, buckets, buckets - 1), codes).astype(np.int32)
-    odd = ~safe & ~constant
-    if odd.any():
-        for r, c in zip(*np.nonzero(odd)):
-            edges = [float(lo[r, c]) + float(w[r, c]) * k for k in range(buckets)]
-            below = sum(1 for e in edges if float(x[r, c]) > e)
-            if below == buckets:
-                codes[r, c] = buckets
-            else:
-                codes[r, c] = max(k for k in range(buckets) if edges[k] == edges[below])
+    odd = np.nonzero(~safe & ~constant)
+    if len(odd[0]):
+        v, first, step = x[odd], lo[odd], w[odd]
+        with np.errstate(invalid="ignore", over="ignore"):
+            edges = [first + step * k for k in range(buckets)]
+            below = sum((v > e).astype(np.int32) for e in edges)
+            landed = first + step * below
+            last = sum((e <= landed).astype(np.int32) for e in edges) - 1
+        last = np.where(np.isfinite(step), last, buckets - 1)
+        codes[odd] = np.where(below == buckets, buckets, last)
     return codes
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roughspark.functions.codes import code_bits, pack_key
+from roughspark.functions.codes import code_bits, pack_key, pack_words
 from roughspark.operators.joins import skew_safe_join
 from roughspark.session import spread
 from roughspark.operators.bins import N_ATTRS, Bins, code_array, fit_bin_model, fit_range_model
@@ -132,6 +132,22 @@ def boundary_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     )
 
 
+def dependency_of_sampled_classes(table: DataFrame, bins: Bins, attrs, fraction: float, seed: int = 42) -> DataFrame:
+    """``dependency, rows`` of the classes that a seeded hash of their key selects.
+
+    A class is taken whole or not at all.  A sample of single rows would split
+    classes and make mixed ones look consistent.
+    """
+    ids = _attrs(attrs)
+    rows = class_rows(table, bins, ids)
+    share = F.pmod(F.xxhash64(F.lit(seed), *key_columns(len(ids))), F.lit(1_000_003)) / 1_000_003
+    stats = class_stats(rows.where(share < fraction), len(ids))
+    return stats.agg(
+        F.coalesce(F.sum(F.when(F.col("consistent"), F.col("n"))), F.lit(0)).alias("dependency"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+    )
+
+
 def decision_rules(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     """``key, label, support``: one rule per consistent class (codes imply label)."""
     ids = _attrs(attrs)
@@ -260,16 +276,6 @@ def rule_holdout(train: DataFrame, test: DataFrame, attrs, buckets: int = 10, n_
     )
 
 
-def _packed_words(codes: Column, n: int, bits: int) -> list[Column]:
-    """Codes ``0..n-1`` of an array packed into as many longs as needed."""
-    per = 64 // bits
-    words = []
-    for start in range(0, n, per):
-        parts = [F.get(codes, p) for p in range(start, min(n, start + per))]
-        words.append(pack_key(parts, bits))
-    return words
-
-
 def core_attributes(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     """``attr, dependency_without, loss, core`` for every attribute of a candidate set ``C``.
 
@@ -285,7 +291,7 @@ def core_attributes(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     bits = code_bits(bins.buckets)
     per = 64 // bits
     coded = code_array(spread(table.select("features", _label(table))), bins, ids, keep=["label"])
-    words = _packed_words(F.col("codes"), n, bits)
+    words = pack_words([F.get(F.col("codes"), p) for p in range(n)], bits)
     names = [f"_w{i}" for i in range(len(words))]
     full = coded.select("label", *[w.alias(nm) for w, nm in zip(words, names)]).groupBy(*names).agg(
         F.count(F.lit(1)).alias("n"), F.min("label").alias("lmin"), F.max("label").alias("lmax")

@@ -10,7 +10,6 @@ partial matrices with an ordinary aggregation.  The shuffle carries one
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,14 @@ from pyspark.sql import functions as F
 N_ATTRS = 64
 
 
-def _gram_partials(n_attrs: int):
+def _single_product(x: np.ndarray) -> np.ndarray:
+    """``x.T @ x`` with the multiplications in single precision."""
+    most = np.abs(x).max(axis=0)
+    scaled = (x / np.where(most > 0, most, 1)).astype(np.float32)
+    return (scaled.T @ scaled).astype(np.float64) * np.outer(most, most)
+
+
+def _gram_partials(n_attrs: int, single: bool):
     names = ["i"] + [f"c{j}" for j in range(n_attrs)]
 
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,7 +39,7 @@ def _gram_partials(n_attrs: int):
                 continue
             flat = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
             x = flat.reshape(-1, n_attrs)
-            gram += x.T @ x
+            gram += _single_product(x) if single else x.T @ x
             rows += x.shape[0]
         if rows:
             cols = [pa.array(np.arange(n_attrs, dtype=np.int32))] + [pa.array(gram[:, j]) for j in range(n_attrs)]
@@ -42,14 +48,15 @@ def _gram_partials(n_attrs: int):
     return partials
 
 
-def gram_matrix(table: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
+def gram_matrix(table: DataFrame, n_attrs: int = N_ATTRS, single: bool = False) -> DataFrame:
     """``i, j, dot`` for all ``i <= j``: the summed products of the columns.
 
     Each task emits its partial matrix as ``n_attrs`` rows of ``n_attrs``
-    sums; one grouping on the row index adds the partial matrices.
+    sums; one grouping on the row index adds the partial matrices.  ``single``
+    multiplies in single precision.
     """
     schema = "i int, " + ", ".join(f"c{j} double" for j in range(n_attrs))
-    partial = table.select("features").mapInArrow(_gram_partials(n_attrs), schema)
+    partial = table.select("features").mapInArrow(_gram_partials(n_attrs, single), schema)
     summed = partial.groupBy("i").agg(*[F.sum(f"c{j}").alias(f"c{j}") for j in range(n_attrs)])
     cells = summed.select("i", F.posexplode(F.array(*[F.col(f"c{j}") for j in range(n_attrs)])).alias("j", "dot"))
     return cells.select("i", F.col("j").cast("int").alias("j"), "dot").where(F.col("i") <= F.col("j"))
@@ -81,27 +88,12 @@ def similar_pairs(cosines: DataFrame, threshold: float) -> DataFrame:
     return cosines.where(c.isNotNull() & ~F.isnan(c) & (c >= F.lit(float(threshold))))
 
 
-def approx_column_cosine(
-    table: DataFrame,
-    threshold: float,
-    n_attrs: int = N_ATTRS,
-    tolerance: float = 0.05,
-    z: float = 6.0,
-    seed: int = 42,
-) -> DataFrame:
-    """Estimated cosines of the pairs whose estimate reaches ``threshold``.
-
-    The Gram matrix is computed on a seeded Bernoulli sample of about
-    ``(z / tolerance)^2`` rows (14,400 for the defaults), or on all rows of a
-    smaller table.  The standard error of a sample cosine is at most about
-    ``1 / sqrt(n)`` for columns without extreme tails, so estimates fall
-    within ``tolerance`` with ``z`` standard errors to spare, whatever the
-    table size.  The cost is one count and one pass that keeps only the
-    sampled rows.
+def approx_column_cosine(table: DataFrame, threshold: float, n_attrs: int = N_ATTRS) -> DataFrame:
+    """Cosines of the pairs that reach ``threshold``, from products in single precision.
+
+    All rows are used, at about half the arithmetic of ``column_cosine``.
+    Every batch is scaled to at most 1 per column first, so nothing
+    overflows, and batches are summed in double precision.  The rounding error
+    of a cosine is at most about a batch's rows times 6e-8: 0.0006 for 10,000.
     """
-    sample_rows = math.ceil((z / tolerance) ** 2)
-    total = table.count()
-    if total <= sample_rows:
-        return similar_pairs(column_cosine(table, n_attrs), threshold)
-    sample = table.sample(fraction=min(1.0, 1.2 * sample_rows / total), seed=seed)
-    return similar_pairs(column_cosine(sample, n_attrs), threshold)
+    return similar_pairs(cosines_from_gram(gram_matrix(table, n_attrs, single=True)), threshold)

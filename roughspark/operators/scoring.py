@@ -5,7 +5,8 @@ A *block* is a short list of attributes.  Scoring every subset of a block
 one pass over the rows per subset.  Instead the plan is three aggregations:
 
 1. Each row is expanded into one record per block (a generator over a
-   literal layout, no join), keyed by the block's codes packed into one long.
+   literal layout, no join), keyed by the block's codes packed into one long
+   (several for a block whose codes need more than 64 bits).
    Records are partially aggregated in the same stage to
    ``(block, key) -> n, min(label), max(label)``.  The shuffle carries at
    most one record per distinct key per task, so a key holding a third of
@@ -28,13 +29,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roughspark.functions.codes import code_bits, pack_key
+from roughspark.functions.codes import code_bits, pack_words
 from roughspark.functions.hashing import order_key
 from roughspark.operators.bins import Bins, code_array
 from roughspark.session import spread
 
-# Largest block that is searched exhaustively: 2^16 subsets per block.
-MAX_BLOCK_SIZE = 16
+# Subset masks generated at once; larger blocks expand in runs of this many.
+MASK_RUN = 1 << 16
 
 BLOCK_COLS = ["run", "iteration", "block"]
 
@@ -65,14 +66,17 @@ def _signed64(v: int) -> int:
     return v - (1 << 64) if v >= (1 << 63) else v
 
 
-def _subset_key(key: Column, mask: Column, bits: int, width: int) -> Column:
-    """Keep the packed fields of ``key`` whose position bit is set in ``mask``."""
-    field = (1 << bits) - 1
-    out = F.lit(0).cast("long")
-    for p in range(width):
-        keep = F.shiftright(mask, p).bitwiseAND(F.lit(1)) == 1
-        const = F.lit(_signed64(field << (bits * p))).cast("long")
-        out = out.bitwiseOR(F.when(keep, key.bitwiseAND(const)).otherwise(F.lit(0).cast("long")))
+def _subset_keys(words: list[str], mask: Column, bits: int, width: int) -> list[Column]:
+    """Keep the packed fields of ``words`` whose position bit is set in ``mask``."""
+    field, per = (1 << bits) - 1, 64 // bits
+    out = []
+    for i, word in enumerate(words):
+        kept = F.lit(0).cast("long")
+        for p in range(i * per, min(width, (i + 1) * per)):
+            keep = F.getbit(mask, F.lit(p)) == 1
+            const = F.lit(_signed64(field << (bits * (p - i * per)))).cast("long")
+            kept = kept.bitwiseOR(F.when(keep, F.col(word).bitwiseAND(const)).otherwise(F.lit(0).cast("long")))
+        out.append(kept.alias(word))
     return out
 
 
@@ -115,13 +119,16 @@ def _max_mask(k: Column, include_full: bool) -> Column:
     return F.pow(F.lit(2), k).cast("long") - F.lit(1 if include_full else 2)
 
 
-def _masks(k: Column, include_full: bool) -> Column:
-    """Masks ``1..max`` of a block of ``k``; empty when there is none.
-
-    ``sequence(1, 0)`` counts down in Spark, so the empty case is explicit.
-    """
-    top = _max_mask(k, include_full)
-    return F.when(top >= 1, F.sequence(F.lit(1).cast("long"), top)).otherwise(F.array().cast("array<bigint>"))
+def _each_mask(df: DataFrame, size_of: Column, include_full: bool, width: int) -> DataFrame:
+    """Every row of ``df`` once for each subset ``mask`` of its block, ``1..max``."""
+    last = _max_mask(size_of, include_full)
+    first = F.lit(1).cast("long")
+    rows = df
+    if (1 << width) > MASK_RUN:
+        rows = df.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / MASK_RUN))))
+        start = F.col("_run") * MASK_RUN
+        first, last = F.greatest(start, first), F.least(start + (MASK_RUN - 1), last)
+    return rows.select(*df.columns, F.explode(F.sequence(first, last)).alias("mask"))
 
 
 # Label types whose minimum and maximum keep hash aggregation; other labels
@@ -130,25 +137,20 @@ _FIXED_WIDTH = {"double", "float", "int", "bigint", "smallint", "tinyint", "bool
 
 
 def _decide_by_extremes(
-    keyed: DataFrame, keys: list[str], size_of: Column, include_full: bool, bits: int, width: int
+    keyed: DataFrame, keys: list[str], words: list[str], size_of: Column, include_full: bool, bits: int, width: int
 ) -> DataFrame:
     """Per subset class, its rows when the smallest and largest label agree."""
     # 1. one record per distinct block key
-    classes = keyed.groupBy(*keys, "key").agg(
+    classes = keyed.groupBy(*keys, *words).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("label").alias("lmin"),
         F.max("label").alias("lmax"),
     )
     # 2. expand by subset mask and regroup on the masked key
-    masked = classes.select(
-        *keys,
-        F.explode(_masks(size_of, include_full)).alias("mask"),
-        "key",
-        "n",
-        "lmin",
-        "lmax",
-    ).select(*keys, "mask", _subset_key(F.col("key"), F.col("mask"), bits, width).alias("skey"), "n", "lmin", "lmax")
-    subset_classes = masked.groupBy(*keys, "mask", "skey").agg(
+    masked = _each_mask(classes, size_of, include_full, width).select(
+        *keys, "mask", *_subset_keys(words, F.col("mask"), bits, width), "n", "lmin", "lmax"
+    )
+    subset_classes = masked.groupBy(*keys, "mask", *words).agg(
         F.sum("n").alias("n"),
         F.min("lmin").alias("lmin"),
         F.max("lmax").alias("lmax"),
@@ -159,15 +161,15 @@ def _decide_by_extremes(
 
 
 def _decide_by_label_groups(
-    keyed: DataFrame, keys: list[str], size_of: Column, include_full: bool, bits: int, width: int
+    keyed: DataFrame, keys: list[str], words: list[str], size_of: Column, include_full: bool, bits: int, width: int
 ) -> DataFrame:
     """As ``_decide_by_extremes`` for labels without a fixed-width order (text)."""
-    classes = keyed.groupBy(*keys, "key", "label").agg(F.count(F.lit(1)).alias("n"))
-    masked = classes.select(
-        *keys, F.explode(_masks(size_of, include_full)).alias("mask"), "key", "label", "n"
-    ).select(*keys, "mask", _subset_key(F.col("key"), F.col("mask"), bits, width).alias("skey"), "label", "n")
-    per_label = masked.groupBy(*keys, "mask", "skey", "label").agg(F.sum("n").alias("n"))
-    subset_classes = per_label.groupBy(*keys, "mask", "skey").agg(
+    classes = keyed.groupBy(*keys, *words, "label").agg(F.count(F.lit(1)).alias("n"))
+    masked = _each_mask(classes, size_of, include_full, width).select(
+        *keys, "mask", *_subset_keys(words, F.col("mask"), bits, width), "label", "n"
+    )
+    per_label = masked.groupBy(*keys, "mask", *words, "label").agg(F.sum("n").alias("n"))
+    subset_classes = per_label.groupBy(*keys, "mask", *words).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels")
     )
     return subset_classes.select(
@@ -202,6 +204,8 @@ def score_blocks(
     Returns ``*group_cols, run, iteration, block, mask, size, dependency``.
     Bit ``p`` of ``mask`` selects position ``p`` of the block.  Subsets are
     those of 1 to ``k - 1`` attributes, or 1 to ``k`` with ``include_full``.
+    A block of ``k`` attributes has about ``2^k`` of them, and the work grows
+    with that number times its classes.
     Blocks that have no subsets to score (one attribute without
     ``include_full``) give no rows.  Inside the plan a block is one ``slot``
     (its index in the layout); its size and place are looked up in literal
@@ -211,8 +215,6 @@ def score_blocks(
     spark = table.sparkSession
     min_size = 1 if include_full else 2
     scored_blocks = [b for b in blocks if b.size >= min_size]
-    if any(b.size > MAX_BLOCK_SIZE for b in scored_blocks):
-        raise ValueError(f"blocks larger than {MAX_BLOCK_SIZE} attributes are not searched")
     out_cols = G + BLOCK_COLS + ["mask", "size", "dependency"]
     if not scored_blocks:
         return spark.range(0).select(
@@ -227,31 +229,25 @@ def score_blocks(
     positions = {a: i for i, a in enumerate(needed)}
     width = max(b.size for b in scored_blocks)
     bits = code_bits(bins.buckets)
-    if bits * width > 64:
-        raise ValueError("block keys do not fit in 64 bits; use fewer buckets or smaller blocks")
     sizes = _int_array([b.size for b in scored_blocks])
 
     extra = ["_lo", "_hi"] if "_lo" in table.columns else []
     labelled = spread(table.select(*G, "features", _norm_label(table, label), *extra))
     rows = code_array(labelled, bins, needed, keep=G + ["label"])
     per_block = rows.select(*G, F.inline(_slots_literal(scored_blocks, positions)), "codes", "label")
-    keyed = per_block.select(
-        *G,
-        "slot",
-        pack_key([F.get(F.col("codes"), F.get(F.col("attrs"), p)) for p in range(width)], bits).alias("key"),
-        "label",
-    )
+    packed = pack_words([F.get(F.col("codes"), F.get(F.col("attrs"), p)) for p in range(width)], bits)
+    words = [f"_key{i}" for i in range(len(packed))]
+    keyed = per_block.select(*G, "slot", *[k.alias(w) for k, w in zip(packed, words)], "label")
     keys = G + ["slot"]
     size_of = F.element_at(sizes, F.col("slot") + 1)
     if dict(rows.dtypes)["label"] in _FIXED_WIDTH:
-        decided = _decide_by_extremes(keyed, keys, size_of, include_full, bits, width)
+        decided = _decide_by_extremes(keyed, keys, words, size_of, include_full, bits, width)
     else:
-        decided = _decide_by_label_groups(keyed, keys, size_of, include_full, bits, width)
+        decided = _decide_by_label_groups(keyed, keys, words, size_of, include_full, bits, width)
     if not G:
         # Every subset gets a score even when the table has no rows.
-        zero = spark.range(len(scored_blocks)).select(F.col("id").cast("int").alias("slot")).select(
-            "slot", F.explode(_masks(size_of, include_full)).alias("mask"), F.lit(0).cast("long").alias("dep")
-        )
+        slots = spark.range(len(scored_blocks)).select(F.col("id").cast("int").alias("slot"))
+        zero = _each_mask(slots, size_of, include_full, width).withColumn("dep", F.lit(0).cast("long"))
         decided = decided.unionByName(zero)
     # 3. per subset, rows of consistent classes
     scored = decided.groupBy(*keys, "mask").agg(F.coalesce(F.sum("dep"), F.lit(0)).cast("long").alias("dependency"))

@@ -203,16 +203,12 @@ def dependency_per_source_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dependency_on_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dependency share of ``SUBSET`` estimated on a seeded Bernoulli sample of rows.
+    """Dependency share of ``SUBSET`` estimated on a seeded sample of whole classes.
 
-    Bins are fitted on all rows so sample codes equal full-table codes; the
-    share (decided rows / sampled rows) is an optimistic estimate, since
-    small samples split fewer classes.
+    Bins are fitted on all rows, so a row has the same code as in the full table.
     """
     table = _table(spark, data_dir)
-    bins = _bins(table)
-    sample = table.sample(fraction=SAMPLE_FRACTION, seed=SEED)
-    dep = classes.dependency(sample, bins, SUBSET)
+    dep = classes.dependency_of_sampled_classes(table, _bins(table), SUBSET, SAMPLE_FRACTION, SEED)
     return dep.select(
         F.lit(SAMPLE_FRACTION).alias("fraction"),
         F.col("rows").alias("sample_rows"),
