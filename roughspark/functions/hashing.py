@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def order_key(tag: str, seed: int, *parts: Column | str | int) -> Column:
+def order_key(tag: str, seed: Column | int, *parts: Column | str | int) -> Column:
     """``md5('tag:seed:part1:part2:...')``; sort ascending for a seeded shuffle."""
-    cols = [F.lit(tag), F.lit(str(seed))]
+    cols = [F.lit(tag), seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))]
     for p in parts:
         if isinstance(p, Column):
             cols.append(p.cast("string"))

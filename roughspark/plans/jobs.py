@@ -9,6 +9,7 @@ executor never forces the search to be recomputed for a later step.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from roughspark.operators.bins import N_ATTRS
 from roughspark.operators.blocks import intersect_reducts, union_reducts
 from roughspark.operators.cosine import column_cosine
 from roughspark.operators.groups import group_candidates, star_groups, threshold_edges
-from roughspark.plans.reduction import reduce_attributes
+from roughspark.plans.reduction import candidate_ids, reduce_attributes
 from roughspark.session import reliable_checkpoint
-from roughspark.sources.csv_lines import good_rows, quarantine
+from roughspark.sources.candidates import read_candidate_text, read_candidates
+from roughspark.sources.csv_lines import classify_lines, good_rows, quarantine, read_export_files
 from roughspark.sources.files import exists, is_committed, list_folders
 from roughspark.sources.observations import decision_table, invalid_rows
 
@@ -125,9 +127,21 @@ def completed_runs(spark: SparkSession, out_dir: str, runs: int) -> dict[int, st
     return done
 
 
-def repeat_reduction_job(
+def _keep_parameters(spark: SparkSession, out_dir: str, parameters: dict) -> None:
+    """Store a job's parameters with its output, or refuse if others are stored there."""
+    text, folder = json.dumps(parameters, sort_keys=True), f"{out_dir}/_parameters"
+    stored = [f"{folder}/{name}" for name in list_folders(spark, folder) if is_committed(spark, f"{folder}/{name}")]
+    for path in stored:
+        if (found := spark.read.text(path).first()[0]) != text:
+            raise ValueError(f"{out_dir} holds runs with other parameters: {found}")
+    if not stored:
+        row = spark.range(1).select(F.lit(text).alias("value"))
+        row.write.text(f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+def repeat_reduction(
     spark: SparkSession,
-    observations: DataFrame,
+    table: DataFrame,
     out_dir: str,
     *,
     runs: int = 5,
@@ -138,32 +152,26 @@ def repeat_reduction_job(
     seed: int = 42,
     n_attrs: int = N_ATTRS,
 ) -> DataFrame:
-    """Independent runs over the same codes and candidates, one folder per run.
+    """Independent runs over the same decision table and candidates, one folder per run.
 
     A run's folder is ``run=<r>`` with its ids ascending, one per line.  On a
     restart only runs without a complete folder are computed; complete runs
     are never touched.  A folder left incomplete by a stop is left in place
     and the rerun writes ``run=<r>.retry-<token>`` beside it.  All pending
-    runs are searched in one plan.  Returns ``run, attr`` of all runs.
+    runs are searched in one plan.  A folder that holds runs with other
+    parameters is refused.  Returns ``run, attr`` of all runs.
     """
     if int(runs) < 1:
         raise ValueError("runs must be at least 1")
+    ids = candidate_ids(candidates, n_attrs)
+    parameters = dict(block_size=block_size, iterations=iterations, buckets=buckets, seed=seed, n_attrs=n_attrs)
+    _keep_parameters(spark, out_dir, {**parameters, "candidates": ids})
     done = completed_runs(spark, out_dir, runs)
     pending = [r for r in range(runs) if r not in done]
     if pending:
         token = uuid.uuid4().hex[:12]
         work = f"{out_dir}/_work/{token}"
-        invalid_rows(observations, n_attrs).write.mode("errorifexists").parquet(f"{work}/invalid")
-        red = reduce_attributes(
-            decision_table(observations, n_attrs),
-            candidates=candidates,
-            block_size=block_size,
-            iterations=iterations,
-            buckets=buckets,
-            seed=seed,
-            n_attrs=n_attrs,
-            run_ids=pending,
-        )
+        red = reduce_attributes(table, candidates=ids, run_ids=pending, **parameters)
         picks = _write_products(red, work)
         results = intersect_reducts(union_reducts(picks), iterations)
         results.write.parquet(f"{work}/results")
@@ -181,6 +189,55 @@ def repeat_reduction_job(
     return out
 
 
+def repeat_reduction_job(
+    spark: SparkSession, observations: DataFrame, out_dir: str, *, runs: int = 5, n_attrs: int = N_ATTRS, **parameters
+) -> DataFrame:
+    """``repeat_reduction`` on raw observations; rows set aside are written below ``_work``, with reasons."""
+    if len(completed_runs(spark, out_dir, runs)) < runs:
+        invalid_rows(observations, n_attrs).write.parquet(f"{out_dir}/_work/invalid-{uuid.uuid4().hex[:12]}")
+    return repeat_reduction(spark, decision_table(observations, n_attrs), out_dir, runs=runs, n_attrs=n_attrs, **parameters)
+
+
+def reduce_files_job(
+    spark: SparkSession,
+    exports: str,
+    candidates: str,
+    out_dir: str,
+    *,
+    runs: int = 5,
+    n_attrs: int = N_ATTRS,
+    **parameters,
+) -> DataFrame:
+    """``run, rows, bad_lines, candidates, attrs`` of repeated runs on a folder of CSV files.
+
+    ``candidates`` is a text file whose first line lists attribute ids.  The
+    files are read and checked once: every non-blank line is written with its
+    file and, if it is bad, the reason; all good lines take part in the runs.
+    Each run's ids are written to ``run=<r>``.
+    """
+    ids = candidate_ids(read_candidates(read_candidate_text(spark, candidates), n_attrs), n_attrs)
+    if not ids:
+        raise ValueError(f"{candidates} names no attributes in its first line")
+    checked = f"{out_dir}/_work/lines-{uuid.uuid4().hex[:12]}"
+    lines = classify_lines(read_export_files(spark, exports), n_attrs).where("status <> 'blank'")
+    kept = lines.withColumn("line", F.when(F.col("status") == "bad", F.col("line")))
+    kept.write.partitionBy("status").parquet(checked)
+    lines = spark.read.schema(kept.schema).parquet(checked)
+    rows, bad = lines.agg(F.count_if(F.col("status") == "good"), F.count_if(F.col("status") == "bad")).first()
+    table = lines.where("status = 'good'").select("label", "features")
+    found = repeat_reduction(spark, table, out_dir, runs=runs, candidates=ids, n_attrs=n_attrs, **parameters)
+    attrs = found.groupBy("run").agg(F.sort_array(F.collect_list("attr")).alias("attrs"))
+    every = spark.range(runs).select(F.col("id").cast("int").alias("run"))
+    empty = F.array().cast("array<int>")
+    return every.join(attrs, "run", "left").select(
+        "run",
+        F.lit(rows).cast("long").alias("rows"),
+        F.lit(bad).cast("long").alias("bad_lines"),
+        F.array(*map(F.lit, ids)).alias("candidates"),
+        F.coalesce("attrs", empty).alias("attrs"),
+    )
+
+
 def read_reducts(spark: SparkSession, out_dir: str, runs: int) -> DataFrame:
     """``run, attr, line_no`` read back from the run folders of ``repeat_reduction_job``."""
     done = completed_runs(spark, out_dir, runs)

@@ -33,6 +33,7 @@ from roughspark.operators.blocks import (
     union_reducts,
 )
 from roughspark.operators.cosine import approx_column_cosine, column_cosine, similar_pairs
+from roughspark.operators.drift import bin_drift
 from roughspark.operators.groups import (
     cross_group_edges,
     group_candidates,
@@ -41,9 +42,10 @@ from roughspark.operators.groups import (
     star_groups,
     threshold_edges,
 )
+from roughspark.operators.growth import dependency_growth
 from roughspark.operators.scoring import Block, best_subsets, score_blocks, with_attrs
 from roughspark.operators.table import project_attributes
-from roughspark.plans import jobs
+from roughspark.plans import jobs, studies
 from roughspark.plans.reduction import block_size_sweep as sweep_block_sizes
 from roughspark.plans.reduction import (
     candidate_ids,
@@ -87,6 +89,8 @@ BUCKET_COUNTS = (2, 4, 10, 20, 50)
 COSINE_THRESHOLD = 0.8
 LATENESS_SECONDS = 86_400
 HOLDOUT_CUT = "2026-05-15 00:00:00"
+ACCURACY_CUT = "2026-06-01 00:00:00"
+SEEDS = (0, 1, 2, 3, 4)
 SAMPLE_FRACTION = 0.25
 LINEITEM_ATTRS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_linenumber")
 
@@ -222,17 +226,60 @@ def decision_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.decision_rules(table, _bins(table), SUBSET)
 
 
+def _split_at(spark: SparkSession, data_dir: str, cut: str) -> tuple[DataFrame, DataFrame]:
+    """Valid rows observed before a UTC time, and the others, whatever the session time zone."""
+    valid = valid_rows(_observations(spark, data_dir)).select("obs_id", "observed_at", "label", "features")
+    epoch = dt.datetime.fromisoformat(cut).replace(tzinfo=dt.timezone.utc).timestamp()
+    early = F.col("observed_at") < F.timestamp_seconds(F.lit(int(epoch)))
+    return valid.where(early), valid.where(~early)
+
+
 def rule_classifier_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of ``SUBSET`` learnt on rows observed before ``HOLDOUT_CUT``, tested on the rest."""
-    valid = valid_rows(_observations(spark, data_dir)).select("obs_id", "observed_at", "label", "features")
-    # The cut is a UTC instant, whatever the session time zone.
-    epoch = dt.datetime.fromisoformat(HOLDOUT_CUT).replace(tzinfo=dt.timezone.utc).timestamp()
-    cut = F.timestamp_seconds(F.lit(int(epoch)))
-    train = valid.where(F.col("observed_at") < cut)
-    test = valid.where(~(F.col("observed_at") < cut))
+    train, test = _split_at(spark, data_dir, HOLDOUT_CUT)
     return classes.rule_holdout(train, test, SUBSET, BUCKETS)
 
 
+def reduct_accuracy_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well later rows are labelled from all 64 attributes and from those a reduction keeps."""
+    train, test = _split_at(spark, data_dir, ACCURACY_CUT)
+    return studies.reduct_accuracy_job(
+        spark,
+        train,
+        test,
+        fresh_output_dir(spark, "reduct_accuracy"),
+        block_size=BLOCK_SIZE,
+        iterations=ITERATIONS,
+        buckets=BUCKETS,
+        seed=SEED,
+    )
+
+
+def bin_drift_by_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's values have left the bins fitted on the first month."""
+    return bin_drift(valid_rows(_observations(spark, data_dir)), BUCKETS)
+
+
+def dependency_ratio_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate file's attributes added greedily until they decide as many rows as all of them."""
+    table = _table(spark, data_dir)
+    return dependency_growth(table, _bins(table), candidate_ids(_candidates(spark, data_dir)))
+
+
+def reduct_stability_by_seed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many of the results for ``SEEDS`` each candidate is."""
+    return studies.seed_stability_job(
+        spark,
+        _table(spark, data_dir),
+        fresh_output_dir(spark, "reduct_stability"),
+        seeds=SEEDS,
+        candidates=_candidates(spark, data_dir),
+        block_size=BLOCK_SIZE,
+        iterations=ITERATIONS,
+        buckets=BUCKETS,
+    )
+
+
 def bucket_sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.bucket_sweep(_table(spark, data_dir), SUBSET, list(BUCKET_COUNTS))
 

@@ -24,6 +24,15 @@ def read_candidate_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CANDIDATE_FILES_SCHEMA).parquet(path)
 
 
+def read_candidate_text(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of a candidate text file, as ``file_id, line_no, text``."""
+    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_block_start")
+    # Lines of one piece of a file are numbered in their order.
+    start = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    text = start.agg(F.min_by("value", "place").alias("text"))
+    return text.select(F.lit(0).alias("file_id"), F.lit(1).alias("line_no"), "text")
+
+
 def candidate_tokens(files: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
     """``file_id, token, attr``: the tokens of each file's first line.
 

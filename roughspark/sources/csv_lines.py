@@ -39,19 +39,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
-def read_text_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of CSV export files as ``file_name, line_no, line``.
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line`` of the text files in a folder; only a line feed ends a line.
 
-    Text files are read whole, one file per record, so line numbers are exact
-    and files of any size split into lines inside the executors.
+    Large files are read in pieces by several tasks, so lines have no number.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value")
-    )
-    return files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    files = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def classify_lines(lines: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
@@ -166,7 +160,7 @@ def decision_csv_schema(n_attrs: int = N_ATTRS) -> T.StructType:
 def read_decision_csv_files(spark: SparkSession, path: str, n_attrs: int = N_ATTRS) -> DataFrame:
     """Read export files with Spark's CSV reader and an explicit schema, failing fast.
 
-    For trusted exports; untrusted files go through ``read_text_exports`` and
+    For trusted exports; untrusted files go through ``read_export_files`` and
     ``classify_lines``.  Returns ``label, features``.
     """
     raw = spark.read.schema(decision_csv_schema(n_attrs)).option("mode", "FAILFAST").csv(path)

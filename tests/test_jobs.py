@@ -101,3 +101,37 @@ def test_select_and_reduce_writes_candidate_line(spark, data_root, scratch_dir):
     assert len(line) == 1
     cands = [int(x) for x in line[0]["value"].split(",")]
     assert cands == sorted(cands) and result <= set(cands)
+
+
+def test_other_parameters_are_refused_for_the_same_folder(spark, data_root, scratch_dir):
+    obs = read_observations(spark, f"{data_root}/sf0.001/observations.parquet")
+    params = dict(runs=1, iterations=1, candidates=[1, 2])
+    assert jobs.repeat_reduction_job(spark, obs, scratch_dir, seed=1, **params).count() == 2
+    with pytest.raises(ValueError, match="other parameters"):
+        jobs.repeat_reduction_job(spark, obs, scratch_dir, seed=2, **params)
+
+
+def test_reduction_from_text_files(spark, scratch_dir):
+    """The lines are made up for the test: good, blank, bad, and one that only a line feed would end."""
+    os.makedirs(f"{scratch_dir}/in/deeper")
+    with open(f"{scratch_dir}/in/a.csv", "w", newline="") as f:
+        f.write("0,1,5,0\r\n1,2,5,0\n\n1,2,5\r7\n")
+    with open(f"{scratch_dir}/in/deeper/b.csv", "w", newline="") as f:
+        f.write("0,1,6,0\n1,3,6,x")
+    with open(f"{scratch_dir}/ids.txt", "w") as f:
+        f.write("1, 0,1,77\n2\n")
+    out = f"{scratch_dir}/out"
+    params = dict(runs=2, block_size=2, iterations=1, n_attrs=3)
+    found = jobs.reduce_files_job(spark, f"{scratch_dir}/in", f"{scratch_dir}/ids.txt", out, **params).orderBy("run")
+    assert [tuple(r) for r in found.collect()] == [(r, 3, 2, [0, 1], [0]) for r in range(2)]
+    assert [r["attr"] for r in jobs.read_ids(spark, f"{out}/run=1").collect()] == [0]
+    work = next(n for n in os.listdir(f"{out}/_work") if n.startswith("lines-"))
+    bad = spark.read.parquet(f"{out}/_work/{work}").where("status = 'bad'").collect()
+    assert sorted((os.path.basename(r["file_name"]), r["reason"]) for r in bad) == [
+        ("a.csv", "field_count"),
+        ("b.csv", "not_a_number"),
+    ]
+    with open(f"{scratch_dir}/none.txt", "w") as f:
+        f.write("\n3\n")
+    with pytest.raises(ValueError, match="no attributes"):
+        jobs.reduce_files_job(spark, f"{scratch_dir}/in", f"{scratch_dir}/none.txt", f"{scratch_dir}/no", **params)
