@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roughspark.llm.samples import bounded_sample
+from roughspark.llm.samples import labelled_sample
 from roughspark.llm.tokens import chunks, find_words, word_hashes
 
 BUCKETS = 256
@@ -87,13 +87,13 @@ def features(texts: list[bytes]) -> np.ndarray:
     return np.column_stack([*columns, np.sqrt(buckets.reshape(len(texts), BUCKETS) / some[:, None])])
 
 
-def fit(rows: DataFrame, most: int = 3000) -> FactorisationMachine:
-    """Learn from ``rows(doc_id, text, label)``: about ``most`` whole texts of each label, 0 and 1.
+def fit(docs: DataFrame, labels: DataFrame, most: int = 3000) -> FactorisationMachine:
+    """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)``: about ``most`` whole texts of each label, 0 and 1.
 
     Rows without a label teach nothing; a null text is empty.  The driver gets
     only the features of the sample.
     """
-    sample = bounded_sample(rows.where("label in (0, 1)"), "doc_id", "label", most)
+    sample = labelled_sample(docs, labels, most)
     sample = sample.select("doc_id", F.col("label").cast("double").alias("label"), _features_of(F.col("text")).alias("x"))
     table = sample.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     if not len(table):

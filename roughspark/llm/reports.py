@@ -69,17 +69,16 @@ def url_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_by")
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Documents outside the held-out fold, with their label."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.join(labels, "doc_id").where(~held_out(F.col("doc_id"), 3, 1))
+def _labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The labels of documents outside the held-out fold."""
+    labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"), 3, 1))
+    return labels.select("doc_id", F.col(label).alias("label"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each document."""
-    machine = quality.fit(_labelled(spark, data_dir, "quality"))
     docs = _table(spark, data_dir, "documents")
+    machine = quality.fit(docs, _labels(spark, data_dir, "quality"))
     scored = docs.select(
         "doc_id",
         held_out(F.col("doc_id"), 3, 1).alias("held_out"),
@@ -118,8 +117,8 @@ def edited_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of each document."""
-    model = toxicity.fit(_labelled(spark, data_dir, "toxic"))
     docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, _labels(spark, data_dir, "toxic"))
     scored = docs.select(
         "doc_id",
         held_out(F.col("doc_id"), 3, 1).alias("held_out"),

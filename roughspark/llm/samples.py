@@ -21,3 +21,15 @@ def bounded_sample(rows: DataFrame, key: str, label: str, most: int) -> DataFram
     sizes = rows.groupBy(label).agg((F.lit(most) / F.count("*")).alias("_share"))
     share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     return rows.join(F.broadcast(sizes), label).where(share < F.col("_share")).drop("_share")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``docs(doc_id, text)`` with their ``label``, 0 or 1: about ``most`` documents of each label.
+
+    The labels are sampled first, so the sample, of bounded size, goes to the
+    texts and no text is shuffled.  Other labels, repeated label rows, and
+    labels without a document teach nothing.
+    """
+    known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")).distinct()
+    chosen = bounded_sample(known, "doc_id", "label", most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roughspark.llm.minhash import signatures
-from roughspark.llm.samples import bounded_sample
+from roughspark.llm.samples import labelled_sample
 
 CONTEXTS = {
     "target": "you your he she they them vous tu il elle ils du sie er ihr ihnen usted ustedes ellos ella",
@@ -154,10 +154,9 @@ def _without_copies(texts: list[str], alike: float = 0.2) -> list[str]:
     return [texts[i] for i in kept]
 
 
-def fit(rows: DataFrame, most: int = 1500) -> ToxicityModel:
-    """Learn from ``rows(doc_id, text, label)``: about ``most`` whole texts of each label, 0 and 1."""
-    sample = bounded_sample(rows.where("label in (0, 1) and text is not null"), "doc_id", "label", most)
-    table = sample.select("doc_id", "text", F.col("label").cast("int").alias("label")).toArrow()
+def fit(docs: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel:
+    """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)``: about ``most`` whole texts of each label, 0 and 1."""
+    table = labelled_sample(docs.where("text is not null"), labels, most).toArrow()
     texts, labels = (table.sort_by("doc_id").column(c).to_pylist() for c in ("text", "label"))
     return train(texts, np.array(labels, float))
 
