@@ -10,7 +10,7 @@ Spark partially aggregates before the shuffle.  A class that holds a large
 share of the rows therefore costs one record per task, not a hot partition.
 Where rows must be matched back to their class (regions, rule coverage), the
 class table is broadcast when its size has a proven bound, ``(B + 1)^|A|``;
-otherwise the join shuffles and adaptive execution splits skewed keys.
+otherwise the join shuffles and hot classes are split over several salts.
 """
 
 from __future__ import annotations
@@ -100,16 +100,19 @@ def _class_bound(bins: Bins, n_keys: int) -> int:
     return (bins.buckets + 1) ** n_keys
 
 
-def _match_classes(rows: DataFrame, classes: DataFrame, keys: list[str], bound: int) -> DataFrame:
-    """Rows of the given classes (``classes`` has the keys and ``n``).
+def _match_classes(rows: DataFrame, classes: DataFrame, wanted: Column, keys: list[str], bound: int) -> DataFrame:
+    """Rows of the ``wanted`` classes (``classes`` has the keys and ``n`` of all classes).
 
     With at most ``(B + 1)^|A|`` possible classes within the broadcast limit,
-    the class table is broadcast without counting it; otherwise hot classes
-    are salted (see ``operators.joins``).
+    the wanted classes are broadcast without counting them; otherwise hot
+    classes are salted (see ``operators.joins``).  Rows of an unwanted class
+    are shuffled too, so that join gets all classes and is filtered afterwards.
     """
     if bound <= MAX_BROADCAST_CLASSES:
-        return rows.join(F.broadcast(classes.drop("n")), keys)
-    return skew_safe_join(rows, classes, keys, "n", F.col("obs_id"), MAX_BROADCAST_CLASSES)
+        return rows.join(F.broadcast(classes.where(wanted).select(*keys)), keys)
+    flagged = classes.select(*keys, "n", wanted.alias("_wanted"))
+    matched = skew_safe_join(rows, flagged, keys, "n", F.col("obs_id"), MAX_BROADCAST_CLASSES)
+    return matched.where("_wanted").drop("_wanted")
 
 
 def positive_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
@@ -117,8 +120,8 @@ def positive_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     ids = _attrs(attrs)
     keys = key_columns(len(ids))
     rows = class_rows(table, bins, ids, keep=["obs_id"])
-    good = class_stats(rows, len(ids)).where("consistent").select(*keys, "n")
-    return _match_classes(rows, good, keys, _class_bound(bins, len(ids))).select("obs_id", "label")
+    classes = class_stats(rows, len(ids))
+    return _match_classes(rows, classes, F.col("consistent"), keys, _class_bound(bins, len(ids))).select("obs_id", "label")
 
 
 def boundary_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
@@ -126,8 +129,8 @@ def boundary_region(table: DataFrame, bins: Bins, attrs) -> DataFrame:
     ids = _attrs(attrs)
     keys = key_columns(len(ids))
     rows = class_rows(table, bins, ids, keep=["obs_id"])
-    bad = class_stats(rows, len(ids)).where(~F.col("consistent")).select(*keys, "n")
-    return _match_classes(rows, bad, keys, _class_bound(bins, len(ids))).select(
+    classes = class_stats(rows, len(ids))
+    return _match_classes(rows, classes, ~F.col("consistent"), keys, _class_bound(bins, len(ids))).select(
         "obs_id", "label", _key_array(len(ids))
     )
 
@@ -256,18 +259,20 @@ def rule_holdout(train: DataFrame, test: DataFrame, attrs, buckets: int = 10, n_
     rules = (
         class_stats(class_rows(train, bins, ids), len(ids))
         .where("consistent")
-        .select(*keys, F.col("lmin").alias("rule_label"), "n")
+        .select(*keys, F.col("lmin").alias("rule_label"))
     )
-    test_rows = class_rows(test, bins, ids)
+    # One record per class and label, so a class that holds most test rows is no hot key.
+    tested = class_rows(test, bins, ids).groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("n"))
     if _class_bound(bins, len(ids)) <= MAX_BROADCAST_CLASSES:
-        matched = test_rows.join(F.broadcast(rules.drop("n")), keys, "left")
-    else:
-        salt = F.xxhash64(*[F.col(k) for k in keys], F.col("label"))
-        matched = skew_safe_join(test_rows, rules, keys, "n", salt, MAX_BROADCAST_CLASSES, how="left")
-    return matched.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count("rule_label").alias("covered"),
-        F.count(F.when(F.col("label") == F.col("rule_label"), F.lit(1))).alias("correct"),
+        rules = F.broadcast(rules)
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return tested.join(rules, keys, "left").agg(
+        rows_where(F.lit(True)).alias("test_rows"),
+        rows_where(F.col("rule_label").isNotNull()).alias("covered"),
+        rows_where(F.col("label") == F.col("rule_label")).alias("correct"),
     ).select(
         "test_rows",
         "covered",

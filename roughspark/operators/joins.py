@@ -21,8 +21,6 @@ from roughspark.session import reliable_checkpoint
 
 # A key is hot when it holds at least 1/HOT_SHARE of all rows.
 HOT_SHARE = 1000
-# Most salts per hot key.
-MAX_SALTS = 256
 
 
 def skew_safe_join(
@@ -54,7 +52,8 @@ def skew_safe_join(
         return big.join(F.broadcast(payload), keys, how)
     total = small.agg(F.sum(weight)).first()[0] or 0
     threshold = max(1, total // HOT_SHARE)
-    salts = F.least(F.ceil(F.col(weight) / F.lit(threshold)), F.lit(MAX_SALTS)).cast("int")
+    # One salt for each share of rows that a key holds: at most about HOT_SHARE copies more in all.
+    salts = F.ceil(F.col(weight) / F.lit(threshold)).cast("int")
     hot = small.where(F.col(weight) >= threshold).select(*keys, salts.alias("_salts"))
     hot = F.broadcast(hot)
     salted_big = big.join(hot, keys, "left").withColumn(

@@ -248,9 +248,36 @@ def test_salted_region_join_equals_broadcast(spark, monkeypatch):
     want_bad = sorted(tuple(r[:2]) for r in classes.boundary_region(table, bins, [0, 1]).collect())
     monkeypatch.setattr(classes, "MAX_BROADCAST_CLASSES", 0)
     monkeypatch.setattr(joins, "HOT_SHARE", 10)
+    weighed = []
+
+    def watched(big, small, *args, **kwargs):
+        weighed.append(small.agg(F.sum("n")).first()[0])
+        return joins.skew_safe_join(big, small, *args, **kwargs)
+
+    monkeypatch.setattr(classes, "skew_safe_join", watched)
     got_pos = sorted(tuple(r) for r in classes.positive_region(table, bins, [0, 1]).collect())
     got_bad = sorted(tuple(r[:2]) for r in classes.boundary_region(table, bins, [0, 1]).collect())
     assert got_pos == want_pos and got_bad == want_bad
+    # Hot classes are looked for among all rows, also those of classes that the region leaves out.
+    assert weighed == [len(rows)] * 2
+
+
+def test_rule_holdout_by_brute_force(spark, monkeypatch):
+    train = [*random_table(spark, 60, 3, 5, labels=2), (1, 0, 0, 0)]
+    test = [*random_table(spark, 90, 3, 6, labels=2), *[(1, 0, 0, 0)] * 80]
+    tables = decision(spark, train), decision(spark, test)
+    coding = fit_bin_model(tables[0], 4, 3)
+    keys = [[tuple(r["codes"]) for r in classes.code_array(t, coding, [0, 1], keep=[]).collect()] for t in tables]
+    labels = {}
+    for key, row in zip(keys[0], train):
+        labels.setdefault(key, set()).add(row[0])
+    rules = {key: found.pop() for key, found in labels.items() if len(found) == 1}
+    covered = [rules[key] == row[0] for key, row in zip(keys[1], test) if key in rules]
+    for limit in (classes.MAX_BROADCAST_CLASSES, 0):
+        monkeypatch.setattr(classes, "MAX_BROADCAST_CLASSES", limit)
+        got = classes.rule_holdout(*tables, [0, 1], buckets=4, n_attrs=3).first()
+        assert tuple(got)[:3] == (len(test), len(covered), sum(covered))
+    assert tuple(classes.rule_holdout(tables[0], tables[1].limit(0), [0, 1], 4, 3).first()) == (0, 0, 0, None)
 
 
 def test_salted_group_ranges_equal_broadcast(spark, monkeypatch):
