@@ -187,6 +187,24 @@ def test_toxicity():
     assert toxicity.train([], np.array([])).stems == []
 
 
+def test_fit_on_labelled_rows(spark):
+    """Odd rows teach nothing: null texts, ids and labels, other labels, repeated label rows, labels without a text."""
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 30) + (" vorkel vorkel." if i % 2 else ".")) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (80, None), (None, "x"), (81, "")], "doc_id long, text string")
+    known = [(i, i % 2) for i in range(80)]
+    odd = [(1, 1), (1, 1), (80, 1), (None, 0), (2, None), (3, 7), (999, 1), (81, 0)]
+    labels = spark.createDataFrame([*known, *odd], "doc_id long, label int")
+    model = toxicity.fit(docs, labels)
+    assert model.stems == ["vorkel "]
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(docs.text, model).alias("s")).collect()}
+    assert all((scores[i] >= 0.7) == (i % 2 == 1) for i in range(80)) and scores[80] == scores[81] < 0.7
+    assert toxicity.fit(docs, labels.limit(0)).stems == []
+    machine = quality.fit(docs, labels)
+    found = docs.select(quality.quality_score(docs.text, machine).alias("s")).collect()
+    assert len(found) == 83 and all(0 <= r.s <= 1 for r in found)
+
+
 def test_minhash(docs, texts, nothing):
     assert len(minhash.signatures(pa.array(texts, pa.string()))) == len(texts)
     found = {r.doc_id: r for r in minhash.with_next(docs).collect()}
