@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roughspark.functions.codes import bin_code, column_stages, literal_stages
+from roughspark.session import spread
 
 N_ATTRS = 64
 
@@ -371,4 +372,4 @@ def attach_group_ranges(
         F.array(*[F.col(f"_lo_{a}") for a in wanted]).alias("_lo"),
         F.array(*[F.col(f"_hi_{a}") for a in wanted]).alias("_hi"),
     )
-    return skew_safe_join(table, ranges, list(by), "_n", F.xxhash64("features"), MAX_BROADCAST_GROUPS)
+    return skew_safe_join(spread(table), ranges, list(by), "_n", F.xxhash64("features"), MAX_BROADCAST_GROUPS)

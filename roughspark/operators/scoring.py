@@ -232,7 +232,9 @@ def score_blocks(
     sizes = _int_array([b.size for b in scored_blocks])
 
     extra = ["_lo", "_hi"] if "_lo" in table.columns else []
-    labelled = spread(table.select(*G, "features", _norm_label(table, label), *extra))
+    labelled = table.select(*G, "features", _norm_label(table, label), *extra)
+    if not extra:  # rows with ranges of their own were spread before the join that gave them
+        labelled = spread(labelled)
     rows = code_array(labelled, bins, needed, keep=G + ["label"])
     per_block = rows.select(*G, F.inline(_slots_literal(scored_blocks, positions)), "codes", "label")
     packed = pack_words([F.get(F.col("codes"), F.get(F.col("attrs"), p)) for p in range(width)], bits)
