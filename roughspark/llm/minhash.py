@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roughspark.llm.components import connected_components
+from roughspark.llm.simhash import forest
 from roughspark.llm.tokens import SpanHash, chunks, find_words, mix, runs_of, word_hashes
 from roughspark.session import reliable_checkpoint
 
@@ -21,6 +22,13 @@ PERMUTATIONS = 64
 SHINGLE = 5
 # Positions of a band: texts that agree on all of them are compared.
 BAND = 4
+# Bytes of text in a tile, on average at most, and how many texts it holds then.
+TILE = 1 << 20
+MOST_TEXTS = 512
+# Shingles that are counted together when two tiles are compared.
+STEP = 4096
+# Keys of texts that are sent to every executor at most.
+MOST_BROADCAST = 500_000
 
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, PERMUTATIONS + 1001, dtype=np.uint64))
@@ -112,29 +120,82 @@ def _bucket(cuts: list[int], first: int) -> str:
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, component_id)``: documents connected by texts with at least this Jaccard similarity.
 
-    Equal texts are merged first.  Distinct texts meet where all positions of a
-    band agree, and the similarity of their shingle sets is then computed
-    exactly.  Within a band each text is compared with the one of the smallest
-    key and with its neighbour in key order, so a band of any size costs two
-    comparisons a text.  A null text is empty; texts without words are equal.
+    See ``text_groups``.  A null text is empty; texts without words are equal.
     """
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    texts = keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.first("text").alias("text"))
-    sets = reliable_checkpoint(texts.select("key", "least", fingerprint("text").alias("f"), _shingles("text").alias("s")))
-    bands = F.array(*[F.struct(F.lit(i), F.substring("f", 2 * BAND * i + 1, 2 * BAND)) for i in range(PERMUTATIONS // BAND)])
-    buckets = sets.select("key", F.explode(bands).alias("band"))
-    heads = buckets.groupBy("band").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1")
-    order = Window.partitionBy("band", F.pmod("key", F.lit(64))).orderBy("key")
-    pairs = buckets.join(heads, "band").select("a", F.col("key").alias("b"))
-    pairs = pairs.union(buckets.select(F.lag("key").over(order).alias("a"), F.col("key").alias("b"))).where("a <> b")
-    side = sets.select("key", "s")
-    met = pairs.distinct().join(side.toDF("a", "sa"), "a").join(side.toDF("b", "sb"), "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    links = met.where(shared >= similarity * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
-    roots = connected_components(links).toDF("key", "root")
-    named = sets.select("key", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    keyed = docs.select("doc_id", text_key(F.col("text")).alias("key"))
+    return keyed.join(text_groups(docs, similarity), "key").drop("key")
+
+
+def text_key(text: Column) -> Column:
+    """What ``text_groups`` names a text by."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def text_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``(key, component_id)`` for each distinct text of ``docs(doc_id, text)``.
+
+    Texts meet where all positions of a band agree.  Every pair that meets is
+    compared by the exact similarity of its shingle sets.  A band's texts are
+    dealt to tiles of bounded size, and each pair of tiles is one group of
+    rows, so a band of any size is compared in full and in parallel.  Each
+    comparison returns a spanning forest of its links.  ``component_id`` is
+    the smallest ``doc_id`` that can be reached over links.
+    """
+    text = F.coalesce("text", F.lit(""))
+    size = F.greatest(F.octet_length(text), F.lit(TILE // MOST_TEXTS)).cast("long")
+    marked = docs.select("doc_id", text_key(F.col("text")).alias("key"), size.alias("size"), fingerprint(text).alias("f"))
+    marked = marked.groupBy("key").agg(F.min("doc_id").alias("least"), F.first("size").alias("size"), F.first("f").alias("f"))
+    marked = reliable_checkpoint(marked)
+    members = reliable_checkpoint(_band_members(marked))
+    wanted = members.select("key").distinct()
+    if wanted.count() <= MOST_BROADCAST:
+        wanted = F.broadcast(wanted)
+    texts = docs.select(text_key(F.col("text")).alias("key"), text.alias("text")).join(wanted, "key", "left_semi")
+    sets = texts.groupBy("key").agg(F.first("text").alias("text")).select("key", _shingles("text").alias("s"))
+    slot = F.pmod(F.xxhash64("key"), F.col("slots"))
+    cells = members.withColumn("slot", slot).withColumn("other", F.explode(F.expr("sequence(0L, slots - 1)")))
+    cells = cells.select("key", "band", "slot", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"))
+    links = cells.join(sets, "key").groupBy("band", "i", "j").applyInArrow(lambda t: _alike(t, similarity), "a long, b long")
+    roots = connected_components(links.distinct()).toDF("key", "root")
+    named = marked.select("key", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return keyed.select("doc_id", "key").join(named.select("key", "root"), "key").join(names, "root").drop("root", "key")
+    return named.join(names, "root").select("key", "component_id")
+
+
+def _band_members(marked: DataFrame) -> DataFrame:
+    """``(band, key, slots)`` of bands with several texts; of bands with the same texts, one stands for all."""
+    bands = [F.xxhash64(F.lit(i), F.substring("f", 2 * BAND * i + 1, 2 * BAND)) for i in range(PERMUTATIONS // BAND)]
+    buckets = marked.select("key", "size", F.explode(F.array(*bands)).alias("band"))
+    texts = [F.count("*").alias("n"), F.bit_xor("key").alias("x"), F.bit_xor(F.xxhash64("key")).alias("y")]
+    slots = F.ceil(F.sum("size") / TILE).alias("slots")
+    shared = buckets.groupBy("band").agg(*texts, slots).where("n > 1")
+    shared = shared.groupBy("n", "x", "y").agg(F.min("band").alias("band"), F.first("slots").alias("slots"))
+    return buckets.join(shared.select("band", "slots"), "band").select("band", "key", "slots")
+
+
+def _alike(cell: pa.Table, similarity: float) -> pa.Table:
+    """Links between the texts of two tiles, or within one, whose shingle sets are alike enough."""
+    keys, slot, i, j = (cell.column(c).to_numpy() for c in ("key", "slot", "i", "j"))
+    sets = cell.column("s").combine_chunks()
+    size = sets.value_lengths().to_numpy()
+    values, at, many = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Only shingles of several texts count; they are numbered anew.
+    number = np.where(many > 1, np.cumsum(many > 1) - 1, -1)[at]
+    row, number = np.repeat(np.arange(len(keys)), size)[number >= 0], number[number >= 0]
+    order = np.argsort(number, kind="stable")
+    row, number = row[order], number[order]
+    a, b = np.flatnonzero(slot == i), np.flatnonzero(slot == j)
+    shared = np.zeros((len(a), len(b)), np.float64)
+    total = int(number[-1]) + 1 if len(number) else 0
+    for first in range(0, total, STEP):
+        low, high = np.searchsorted(number, (first, first + STEP))
+        has = np.zeros((len(keys), min(STEP, total - first)), np.float32)
+        has[row[low:high], number[low:high] - first] = 1
+        shared += has[a] @ has[b].T
+    near = np.nonzero(shared >= similarity * (size[a][:, None] + size[b] - shared))
+    links = np.stack((keys[a[near[0]]], keys[b[near[1]]]))
+    links = forest(links) if links.size else links
+    return pa.table({"a": links[0], "b": links[1]})
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))

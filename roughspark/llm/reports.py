@@ -91,9 +91,12 @@ def edited_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each document's fingerprint is to that of an edited copy, and to its neighbour's.
 
     The edited copy has the second half of the text replaced by the start of
-    the next document.
+    the next document.  ``component_id`` is the group of near copies among the
+    documents themselves.
     """
-    docs = minhash.with_next(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    groups = minhash.text_groups(docs)
+    docs = minhash.with_next(docs)
     text, other = (F.coalesce(c, F.lit("")) for c in ("text", "next_text"))
     cut = F.floor(F.char_length(text) / 2).cast("int")
     edited = F.concat(F.substring(text, F.lit(1), F.char_length(text) - cut), F.substring(other, F.lit(1), cut))
@@ -103,16 +106,21 @@ def edited_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
         edited.alias("edited"),
         "fingerprint",
         "next_fingerprint",
+        minhash.text_key(F.col("text")).alias("key"),
     ).withColumn("edited_fingerprint", minhash.fingerprint("edited"))
-    return docs.select(
+    # Only what the report returns is shuffled to the groups, as bytes.
+    docs = docs.select(
         "doc_id",
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.lower(F.hex("fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
+        "key",
+        F.unhex(F.sha2("edited", 256)).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
         minhash.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         minhash.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+    in_hex = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return docs.join(groups, "key").drop("key").withColumns(in_hex)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from roughspark.llm import (
     decontamination,
@@ -217,6 +218,19 @@ def test_minhash(docs, texts, nothing):
     assert len({groups[i] for i in range(37, 42)}) == 1
 
 
+@pytest.mark.parametrize("tile", [minhash.TILE, 4096])
+def test_minhash_large_band(spark, monkeypatch, tile):
+    """Texts that all share one band, in pairs of near copies: each pair is found, also across tiles."""
+    rng = random.Random(6)
+    pairs = [sentence(rng, 60) for _ in range(40)]
+    rows = [(2 * i + k, text + " end" * k) for i, text in enumerate(pairs) for k in (0, 1)]
+    monkeypatch.setattr(minhash, "fingerprint", lambda text: F.lit(bytes(2 * minhash.PERMUTATIONS)))
+    monkeypatch.setattr(minhash, "TILE", tile)
+    monkeypatch.setattr(minhash, "MOST_TEXTS", tile // 512)
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(i, i - i % 2) for i in range(80)}
+
+
 def test_url_rules(spark):
     urls = [f"http://{h}.example.net/{p}/{i}" for i, (h, p) in enumerate([("bad", "x"), ("bad", "y"), ("ok", "x"), ("ok", "y")] * 30)]
     pages = spark.createDataFrame([(u, "bad." in u) for u in urls], "url string, bad boolean")
