@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,7 +72,7 @@ _ASIDE_NAMES = re.compile(
     r"signup|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_.-])"
 )
 
-# An element of a wrapper: its kind, whether it is optional or repeated, its text (fixed, or null for a slot),
+# An element of a wrapper: its kind, whether it is optional or repeated, a hash of its text (null for a slot),
 # the characters of its own text and of the links in it, and its child elements.
 KIND, OPTIONAL, REPEATED, TEXT, CHARS, LINKED, PARTS = range(7)
 
@@ -118,16 +119,21 @@ def skeleton(page: str) -> list:
             path.append([value, False, False, "", 0, 0, []])
             top[PARTS].append(path[-1])
         elif event == "close":
-            path.pop()[PARTS][:] = fold(top[PARTS])
+            _finish(path.pop())
         elif event != "space" and not value.isspace():
-            # The start of a long text is enough to see that it differs.
-            top[TEXT] = (top[TEXT] + value)[:64]
+            top[TEXT] = top[TEXT] or xxhash.xxh3_128()
+            top[TEXT].update(value.encode())
             top[CHARS] += len(value)
             top[LINKED] += len(value) * (event == "link")
-    root[PARTS] = fold(root[PARTS])
+    _finish(root)
     return root
 
 
+def _finish(part: list) -> None:
+    part[TEXT] = part[TEXT] and part[TEXT].hexdigest()
+    part[PARTS] = fold(part[PARTS])
+
+
 def fold(parts: list) -> list:
     """Neighbouring groups of the same one to three kinds become one repeated group."""
     for size in (1, 2, 3):

@@ -262,6 +262,7 @@ def test_main_text(spark):
         ("b", None, ""),
         (None, "", ""),
         ("c", "<p>cut off <b", "cut off"),
+        *(("d", page(f"<div>{'The same notice. ' * 9}<br>{own}</div>"), "The same notice. " * 9 + own) for own in ("One", "Two")),
     ]
     pages = spark.createDataFrame([(i, h, p, 7) for i, (h, p, _) in enumerate(rows)], "id int, host string, html string, text int")
     found = {r.id: (r.text, r.n_chars) for r in html_wrappers.extract_main_text(pages).collect()}
