@@ -66,11 +66,18 @@ _CLOSED_BY_NEXT = {
     "head": {"body"},
 }
 _ASIDE_TAGS = set("nav footer aside form button dialog menu head".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_.-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|disclaimer|footer|login|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
-    r"signup|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_.-])"
+# Whole names only: "has-comments" or "right-sidebar" tell how an element is laid out, not what it holds.
+_ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "disclaimer footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo promos promotion "
+    "related replies respond share sharing sidebar signup social sponsor sponsored sponsors subscribe toolbar widget complementary "
+    "contentinfo search ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section "
+    "cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup page-footer "
+    "related-articles related-posts search-form share-buttons site-footer site-nav site-navigation social-links social-share "
+    "widget-area".split()
 )
+# Elements that hold a page or its article, whatever their names say.
+_NEVER_ASIDE = {"html", "body", "main", "article"}
 
 # An element of a wrapper: its kind, whether it is optional or repeated, a hash of its text (null for a slot),
 # the characters of its own text and of the links in it, and its child elements.
@@ -209,7 +216,7 @@ def _as_batch(held: dict[str, tuple[list, int]]) -> pa.RecordBatch:
 
 def _is_aside(kind: str) -> bool:
     tag, _, names = kind.partition(" ")
-    return tag in _ASIDE_TAGS or bool(names and _ASIDE_NAMES.search(names))
+    return tag in _ASIDE_TAGS or (tag not in _NEVER_ASIDE and not _ASIDE_NAMES.isdisjoint(names.replace("_", "-").split()))
 
 
 def _is_main(kind: str) -> bool:

@@ -263,6 +263,9 @@ def test_main_text(spark):
         (None, "", ""),
         ("c", "<p>cut off <b", "cut off"),
         *(("d", page(f"<div>{'The same notice. ' * 9}<br>{own}</div>"), "The same notice. " * 9 + own) for own in ("One", "Two")),
+        ("e", "<body class='right-sidebar'><div class='site-footer'>(c)</div><p>Words</p></body>", "Words"),
+        ("f", page("<article class='post has-comments'><p>Story</p></article>"), "Story"),
+        ("g", page("<main class='search'><div class='no-sidebar'><p>Found</p></div></main>"), "Found"),
     ]
     pages = spark.createDataFrame([(i, h, p, 7) for i, (h, p, _) in enumerate(rows)], "id int, host string, html string, text int")
     found = {r.id: (r.text, r.n_chars) for r in html_wrappers.extract_main_text(pages).collect()}
