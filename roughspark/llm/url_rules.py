@@ -10,6 +10,8 @@ a URL only meets rules that it shares that token with.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,28 +58,46 @@ def tokens_of(url: Column) -> Column:
     return F.coalesce(F.array_distinct(F.concat(scheme, host, words)), F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, least: int = 5, confidence: float = 0.6, chance: float = 0.05) -> DataFrame:
     """``(tokens, confidence, lift)`` of blocking rules from ``labelled(url, bad)``; all rows are used.
 
-    A rule's tokens occur together with bad pages in at least ``support`` of
-    the rows, and at least ``confidence`` of the pages that have them are bad.
+    At least ``least`` bad pages have all tokens of a rule, and at least
+    ``confidence`` of the pages that have them are bad.  That share must also
+    be too high for chance: were addresses unrelated to labels, at most
+    ``chance`` rules would be expected among all token combinations with
+    ``least`` bad pages.  None of this depends on the size of the table.
     Rules that contain a shorter rule are left out.  Rows with a null url or
     label teach nothing.
     """
     rows = labelled.where("url is not null and bad is not null")
     items = F.when(F.col("bad"), F.array_append(tokens_of(F.col("url")), BAD)).otherwise(tokens_of(F.col("url")))
     baskets = reliable_checkpoint(rows.select(items.alias("items")))
-    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    blocking = rules.where(F.array_contains("consequent", BAD)).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "lift"
-    )
-    blocking = reliable_checkpoint(blocking.where("size(tokens) > 0"))
+    total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
+    # Half a page less, so that rounding never asks for one page more.
+    support = min(1.0, (least - 0.5) / max(1, total))
+    sets = reliable_checkpoint(FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets)
+    having = sets.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("n"))
+    with_bad = sets.where(F.array_contains("items", BAD) & (F.size("items") > 1))
+    with_bad = with_bad.select(F.array_sort(F.array_remove("items", BAD)).alias("tokens"), F.col("freq").alias("k"))
+    tried, base = max(1, with_bad.count()), bad / max(1, total)
+    share = F.col("k") / F.col("n")
+    found = with_bad.join(having, "tokens").where((F.col("k") >= least) & (share >= confidence) & (share > base))
+    sure = _log_chance(F.col("k"), F.col("n"), base) <= math.log(chance / tried)
+    blocking = reliable_checkpoint(found.where(sure).select("tokens", share.alias("confidence"), (share / base if bad else share).alias("lift")))
     inner = blocking.select(F.col("tokens").alias("inner"), F.explode("tokens").alias("t"))
     outer = blocking.select("tokens", F.explode("tokens").alias("t"))
     longer = outer.join(inner, "t").where("size(inner) < size(tokens) and size(array_except(inner, tokens)) = 0")
     return blocking.join(longer.select("tokens").distinct(), "tokens", "left_anti")
 
 
+def _log_chance(k: Column, n: Column, base: float) -> Column:
+    """Upper bound (Chernoff's) of the logarithm of the chance that ``k`` or more of ``n`` pages are bad; ``k / n`` is above ``base``."""
+    if not 0 < base < 1:
+        return F.lit(0.0)
+    good = n - k
+    return -(k * F.log(k / n / base) + F.when(good > 0, good * F.log(F.greatest(good, F.lit(1)) / n / (1 - base))).otherwise(0.0))
+
+
 def judge(pages: DataFrame, mined: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Add ``host, path, rule, verdict`` and ``blocked_by`` to ``pages(url, ...)``.
 

@@ -250,6 +250,16 @@ def test_url_rules(spark):
     }
 
 
+def test_url_rules_need_evidence(spark):
+    """A host with one bad page is no evidence in a small table; one with ten is, however large the table."""
+    few = [(f"http://h{i}.example.net/", i % 4 == 0) for i in range(100)]
+    assert url_rules.mine_rules(spark.createDataFrame(few, "url string, bad boolean")).count() == 0
+    many = spark.range(20_000).selectExpr("concat('http://h', id div 2000, '.example.net/') url", "id % 50 = 0 bad")
+    host = spark.range(10).selectExpr("'http://trap.example.net/' url", "true bad")
+    assert [r.tokens for r in url_rules.mine_rules(many.union(host)).collect()] == [["host=trap"]]
+    assert url_rules.mine_rules(many.limit(0)).count() == 0
+
+
 def test_main_text(spark):
     def page(body):
         return f"<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav>{body}<footer>(c)</footer></body>"
