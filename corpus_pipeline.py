@@ -23,10 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null").select("doc_id", "text"))
-    spare = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest id of each group of near copies, also where ids repeat; rows without an id stay."""
+    return simhash.keep_first_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,8 +84,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     """
     marked = reliable_checkpoint(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")))
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(close_pairs(distinct, radius)).withColumnsRenamed({"node": "fp"})
-    joined = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    joined = _with_roots(distinct, radius)
     named = joined.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = joined.select("fp", "root").join(named, "root").drop("root")
     return marked.join(groups, "fp").select(
@@ -93,6 +92,28 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     )
 
 
+def keep_first_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """One row of each group of near copies in ``docs(doc_id, text, ...)``: the one with the smallest id.
+
+    Rows are told apart by all their columns, so an id that occurs with
+    different texts loses only the rows that are copies, and of fully repeated
+    rows one stays.  Rows without an id all stay.
+    """
+    known = docs.where("doc_id is not null").withColumn("__row", F.xxhash64(*docs.columns))
+    marked = reliable_checkpoint(known.select("doc_id", "__row", fingerprint_column(F.col("text"), shingle).alias("fp")))
+    first = marked.groupBy("fp").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    kept = _with_roots(first, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    # Repeated rows are merged where they are read, before they meet in one task.
+    rows = known.dropDuplicates(["doc_id", "__row"]).join(kept, ["doc_id", "__row"], "left_semi")
+    return rows.select(*docs.columns).union(docs.where("doc_id is null"))
+
+
+def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """Add ``root``, the smallest fingerprint that each distinct ``fp`` is linked to."""
+    roots = connected_components(close_pairs(distinct.select("fp"), radius)).withColumnsRenamed({"node": "fp"})
+    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def close_pairs(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct values ``fp`` at most ``radius`` bits apart.
 

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roughspark.llm import (
     decontamination,
     html_wrappers,
@@ -82,6 +83,15 @@ def test_simhash_groups(docs, texts, nothing):
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_with_repeated_ids(spark):
+    rng = random.Random(7)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, c), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (None, a)], key=str)
+
+
 def test_repeated_spans(docs, texts, nothing):
     seen, want = {}, {}
     for i, text in enumerate(texts):
