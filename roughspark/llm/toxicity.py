@@ -35,6 +35,8 @@ CONTEXTS = {
 THREATS = "kill hurt murder destroy strangle tuer frapper töten umbringen schlagen matar golpear"
 # Pattern = kind (insult or threat) and the contexts that precede it in its clause.
 PATTERNS = 2 * 2 ** len(CONTEXTS)
+# The bit of a state that tells of a target.
+AIMED = 1 << list(CONTEXTS).index("target")
 
 _CLAUSE = re.compile(r"[.!?;:|\n]+")
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -62,7 +64,7 @@ CLASSES = {word: name for name, words in {**CONTEXTS, "threat": THREATS}.items()
 class ToxicityModel:
     stems: list[str]
     bias: float = -4.0
-    # Before any text is seen, each pattern speaks for toxicity, more weakly when negated or reported.
+    # Before any text is seen, each pattern but a threat to nobody speaks for toxicity, more weakly when negated or reported.
     weights: np.ndarray = field(default_factory=lambda: prior_weights())
 
     @cached_property
@@ -84,13 +86,16 @@ class ToxicityModel:
         for clause in _CLAUSE.split(text):
             if not self.match.search(clause):
                 continue
-            state = 0
+            state, found = 0, []
             for word in _WORD.findall(clause):
                 kind = "insult" if self.insult.match(word) else CLASSES.get(word)
                 if kind:
                     state, pattern = GRAMMAR[state, kind]
                     if pattern is not None:
-                        counts[pattern] += 1
+                        found.append(pattern)
+            for pattern in found:
+                # The target of a threat may also follow it.
+                counts[pattern | (2 * (state & AIMED) if pattern % 2 else 0)] += 1
         return counts
 
     def score(self, counts: np.ndarray) -> np.ndarray:
@@ -104,7 +109,8 @@ def _stem_pattern(stem: str) -> str:
 def prior_weights() -> np.ndarray:
     state = np.arange(PATTERNS) // 2
     softened = (state >> list(CONTEXTS).index("negation") & 1) + (state >> list(CONTEXTS).index("report") & 1)
-    return 6.0 / (1 + softened)
+    to_nobody = (np.arange(PATTERNS) % 2 == 1) & (state & AIMED == 0)
+    return np.where(to_nobody, 0.0, 6.0 / (1 + softened))
 
 
 def _strength(counts: np.ndarray) -> np.ndarray:

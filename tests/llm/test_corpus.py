@@ -198,6 +198,14 @@ def test_toxicity():
     assert toxicity.train([], np.array([])).stems == []
 
 
+def test_threats_need_a_target():
+    """Made-up clauses: a threat word alone says nothing, one with a target before or after it does."""
+    model = toxicity.ToxicityModel([])
+    texts = ["Storms destroy old roofs. Storms destroy barns. Cuts hurt.", "I will hurt you.", "they murder"]
+    score = model.score(np.array([model.patterns(t) for t in texts]))
+    assert score[0] < 0.1 and (score[1:] >= 0.7).all()
+
+
 def test_fit_on_labelled_rows(spark):
     """Odd rows teach nothing: null texts, ids and labels, other labels, repeated label rows, labels without a text."""
     rng = random.Random(8)
