@@ -3,10 +3,10 @@
 A window is ``window`` consecutive words of one document.  Each word that lies
 in a window which also starts in a document with a smaller id is removed.
 
-Comparing all windows would shuffle a record for each word.  Instead the words
-are seen as a De Bruijn graph: an edge is a run of ``window // 2`` words, and
-each window is named after its edge with the smallest hash.  Neighbouring
-windows mostly share that edge, so they form one path:
+Comparing all windows would shuffle a record for each word.  Instead windows
+are winnowed: an edge is a run of ``window // 2`` words, and each window is
+named after its edge with the smallest hash.  Neighbouring windows mostly share
+that edge, so they form one path:
 
 1. Paths whose edge occurs in a single document are dropped: no other document
    can have any of their windows.
