@@ -14,7 +14,9 @@ from roughspark.llm import (
     html_wrappers,
     language_id,
     minhash,
+    packing,
     quality,
+    ranked_search,
     repeated_spans,
     simhash,
     source_mix,
@@ -161,3 +163,16 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = language_id.fit(docs.where(~apart))
     found = docs.select("doc_id", apart.alias("held_out"), language_id.identify(F.col("text"), trees).alias("p"))
     return found.select("doc_id", "held_out", "p.*")
+
+
+def packed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 1,024 tokens."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def ranked_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each item of the benchmark."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
