@@ -22,6 +22,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -39,6 +40,8 @@ MOST_BROADCAST = 2000
 MOST_HELD = 5000
 # Wrappers of a host are aligned in this many groups first.
 GROUPS = 32
+# Elements within this many others belong to the innermost of these.
+DEEPEST = 500
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -85,8 +88,17 @@ KIND, OPTIONAL, REPEATED, TEXT, CHARS, LINKED, PARTS = range(7)
 
 
 def read_page(page: str) -> Iterator[tuple[str, str]]:
-    """The page as ``open``, ``close``, ``text``, ``link`` (linked text) and ``space`` events, with missing ends filled in."""
+    """The page as ``open``, ``close``, ``text``, ``link`` (linked text) and ``space`` events, with missing ends filled in.
+
+    Elements that are nested too deep only part blocks of text, as ``edge`` events.
+    """
     stack, links = [], 0
+    unclosed: Counter = Counter()
+
+    def close() -> tuple[str, str]:
+        unclosed[stack[-1]] -= 1
+        return ("close" if len(stack) <= DEEPEST else "edge"), stack.pop()
+
     for m in _TOKEN.finditer(page):
         if m["text"]:
             yield ("link" if links else "text"), m["text"]
@@ -98,22 +110,22 @@ def read_page(page: str) -> Iterator[tuple[str, str]]:
                 elif tag == "br":
                     yield "space", ""
             elif m["end"]:
-                if tag in stack:
-                    while True:
-                        yield "close", (closed := stack.pop())
-                        if closed == tag:
-                            break
+                closed = None
+                while unclosed[tag] and closed != tag:
+                    yield (end := close())
+                    closed = end[1]
             else:
                 while stack and tag in _CLOSED_BY_NEXT.get(stack[-1], ()):
-                    yield "close", stack.pop()
+                    yield close()
                 names = " ".join("".join(x[1:]) for x in _NAMES.findall(m["attrs"])).lower() if m["attrs"] else ""
-                yield "open", (tag + " " + re.sub(r"\d+", "0", names)).strip()
+                stack.append(tag)
+                unclosed[tag] += 1
+                kind = (tag + " " + re.sub(r"\d+", "0", names)).strip()
+                yield ("open" if len(stack) <= DEEPEST else "edge"), kind
                 if tag in _EMPTY:
-                    yield "close", tag
-                else:
-                    stack.append(tag)
+                    yield close()
     while stack:
-        yield "close", stack.pop()
+        yield close()
 
 
 def skeleton(page: str) -> list:
@@ -127,7 +139,7 @@ def skeleton(page: str) -> list:
             top[PARTS].append(path[-1])
         elif event == "close":
             _finish(path.pop())
-        elif event != "space" and not value.isspace():
+        elif event in ("text", "link") and not value.isspace():
             top[TEXT] = top[TEXT] or xxhash.xxh3_128()
             top[TEXT].update(value.encode())
             top[CHARS] += len(value)
@@ -259,12 +271,12 @@ def main_text(page: str, parts: tuple) -> str:
     held: list[str] = []
     path = [parts]
     for event, value in read_page(page):
-        if event in ("open", "close"):
+        if event in ("open", "close", "edge"):
             blocks.append("".join(held))
             held = []
             if event == "open":
                 path.append(path[-1][1].get(value, (False, {})))
-            else:
+            elif event == "close":
                 path.pop()
         elif path[-1][0]:
             held.append(value or " ")

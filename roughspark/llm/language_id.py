@@ -67,8 +67,9 @@ def byte_strings(text: bytes, size: int) -> np.ndarray:
 def fit(docs: DataFrame, per_language: int = 2000) -> ContextTrees:
     """Learn trees from ``docs(doc_id, text, lang)``, about ``per_language`` whole texts for each language.
 
-    Rows with a null text or language teach nothing.  The tables of counts
-    that the driver gets are bounded by the sample.
+    Rows with a null text or language teach nothing; without any other row
+    there are no trees.  The tables of counts that the driver gets are bounded
+    by the sample.
     """
     usable = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sample = bounded_sample(usable, "doc_id", "lang", per_language).select("lang", "text")
@@ -76,7 +77,7 @@ def fit(docs: DataFrame, per_language: int = 2000) -> ContextTrees:
     table = counts.toArrow()
     languages = sorted(set(table.column(0).to_pylist()))
     if not languages:
-        raise ValueError("no labelled text to learn a language from")
+        return ContextTrees([], [], [], [], np.zeros(0))
     lang = np.array([languages.index(x) for x in languages])[
         np.searchsorted(languages, table.column(0).to_numpy(zero_copy_only=False).astype(str))
     ]
@@ -133,6 +134,7 @@ def identify(text: Column, trees: ContextTrees) -> Column:
 
     A null text and one without a letter are ``und`` with score 0.  Of
     languages with equal code lengths the first in alphabetical order wins.
+    If no language was learnt, other texts have a null language and score 0.
     """
 
     @F.arrow_udf(PREDICTION)
@@ -145,4 +147,5 @@ def identify(text: Column, trees: ContextTrees) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     nothing = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    return F.when(text.rlike(r"\p{L}"), of_texts(text)).otherwise(nothing)
+    unknown = F.struct(F.lit(None).cast("string").alias("lang_pred"), F.lit(0.0).alias("score"))
+    return F.when(text.rlike(r"\p{L}"), of_texts(text) if trees.languages else unknown).otherwise(nothing)

@@ -61,7 +61,8 @@ def features(texts: list[bytes]) -> np.ndarray:
     order = np.lexsort((hashes, text))
     first = np.diff(hashes[order], prepend=np.uint64(0)) != 0
     first |= np.diff(text[order], prepend=-1) != 0
-    again = np.concatenate(([False], hashes[1:] == hashes[:-1]))
+    again = np.zeros(len(hashes), bool)
+    again[1:] = hashes[1:] == hashes[:-1]
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts) + b" ", np.uint8)
     edges = np.concatenate(([0], np.cumsum(size)))
@@ -90,14 +91,16 @@ def features(texts: list[bytes]) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, most: int = 3000) -> FactorisationMachine:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)``: about ``most`` whole texts of each label, 0 and 1.
 
-    Rows without a label teach nothing; a null text is empty.  The driver gets
+    Rows without a label teach nothing; a null text is empty.  Without any
+    labelled text the machine is neutral: every score is 0.5.  The driver gets
     only the features of the sample.
     """
     sample = labelled_sample(docs, labels, most)
     sample = sample.select("doc_id", F.col("label").cast("double").alias("label"), _features_of(F.col("text")).alias("x"))
     table = sample.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     if not len(table):
-        raise ValueError("no labelled text to learn from")
+        n = features([b""]).shape[1]
+        return FactorisationMachine(np.zeros(n), np.ones(n), 0.0, np.zeros(n), np.zeros((n, RANK)))
     x = table.column("x").combine_chunks().values.to_numpy().reshape(len(table), -1).astype(np.float64)
     return train(x, table.column("label").to_numpy())
 

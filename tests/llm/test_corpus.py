@@ -298,3 +298,41 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(i, h, p, 7) for i, (h, p, _) in enumerate(rows)], "id int, host string, html string, text int")
     found = {r.id: (r.text, r.n_chars) for r in html_wrappers.extract_main_text(pages).collect()}
     assert found == {i: (t, len(t)) for i, (_, _, t) in enumerate(rows)}
+
+
+def test_main_text_of_deeply_nested_pages(spark):
+    deep = ["<div>" * 100_000 + "Deep", "<p>Above</p>" + "<div><b>" * 30_000 + "One<div>Two" + "</i></div>" * 30_000 + "<p>Below"]
+    pages = spark.createDataFrame([(i, f"h{i}", page) for i, page in enumerate(deep)], "id int, host string, html string")
+    found = {r.id: r.text for r in html_wrappers.extract_main_text(pages).collect()}
+    assert found == {0: "Deep", 1: "Above\n\nOne\n\nTwo\n\nBelow"}
+
+
+def test_nothing_to_learn_from(spark, texts):
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, label int")
+    machine = quality.fit(docs, labels)
+    assert {r[0] for r in docs.select(quality.quality_score(F.col("text"), machine)).collect()} == {0.5}
+    trees = language_id.fit(docs)
+    found = [r[0] for r in docs.select(language_id.identify(F.col("text"), trees)).collect()]
+    letters = [any(c.isalpha() for c in t or "") for t in texts]
+    assert [(r.lang_pred, r.score) for r in found] == [(None if some else "und", 0.0) for some in letters]
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == sum(letters)
+
+
+def test_pipeline_of_odd_tables(spark, scratch_dir, texts):
+    """The whole pipeline over no documents, and over documents with nulls and repeated rows."""
+    rng = random.Random(8)
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _found int"
+    item = sentence(rng, 20)
+    rows = [(i, t, "xx" if i % 2 else None, None, None, 1) for i, t in enumerate(texts)]
+    rows += [(900, item, "xx", "s", 1, 1), (None, sentence(rng, 90), None, "s", 1, 1), rows[3], rows[3]]
+    spark.createDataFrame([(0, item), (1, None)], "item_id int, text string").write.parquet(f"{scratch_dir}/0/benchmark.parquet")
+    spark.read.parquet(f"{scratch_dir}/0/benchmark.parquet").write.parquet(f"{scratch_dir}/1/benchmark.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/1/documents.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/0/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/0").count() == 0
+    mix = corpus_pipeline.run(spark, f"{scratch_dir}/1")
+    assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "_found", "copy"]
+    kept = {r.doc_id for r in mix.collect()}
+    assert 900 not in kept and kept and not kept & {i for i, t in enumerate(texts) if not (t or "").strip()}
