@@ -16,10 +16,13 @@ from roughspark.session import fresh_output_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a text in some language: null, blank, or without a letter."""
+    """Drop documents without a text in some language: null, blank, or without a letter.
+
+    If no document names its language, all others stay.
+    """
     trees = language_id.fit(docs)
-    found = docs.withColumn("_found", language_id.identify(F.col("text"), trees))
-    return found.where("_found.lang_pred <> 'und'").select(*docs.columns)
+    found = language_id.identify(F.col("text"), trees)["lang_pred"]
+    return docs.where(~found.eqNullSafe(F.lit("und")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
