@@ -65,3 +65,48 @@ def below_numpy(x, lo, width, buckets: int):
     for k in ks:
         out += (x > lo + w * k).astype(np.int32)
     return out
+
+
+# A table of counts over all possible keys is used while it has at most this
+# many cells; beyond it the keys that occur are sorted.
+DENSE_CELLS = 1 << 20
+
+
+def subset_keys(codes, base: int, include_full: bool):
+    """``(mask, key, size)`` for each subset of the columns of ``codes``.
+
+    A key is the subset's codes read as digits to ``base``, so it does not
+    depend on the rows it is computed with.
+    """
+    columns = [codes[:, p].astype("int64") for p in range(codes.shape[1])]
+    keys = {0: 0}
+    for mask in range(1, (1 << len(columns)) - (not include_full)):
+        low = (mask & -mask).bit_length() - 1
+        keys[mask] = keys[mask & (mask - 1)] * base + columns[low]
+        yield mask, keys[mask], mask.bit_count()
+
+
+def count_classes(key, cells: int, pair, group_of_pair):
+    """Rows, first and last pair of each class: the rows of one key and one group.
+
+    ``pair`` numbers the row's group and label together, in the order of groups
+    and then labels, so the first and the last pair of a class have its
+    smallest and largest label.  Returns ``(key, n, first, last)``.
+    """
+    import numpy as np
+
+    pairs = len(group_of_pair)
+    at = key * pairs + pair
+    if cells * pairs <= DENSE_CELLS:
+        counts = np.bincount(at)
+        used = np.flatnonzero(counts)
+        counts = counts[used]
+    else:
+        used, counts = np.unique(at, return_counts=True)
+    keys, own = np.divmod(used, pairs)
+    groups = group_of_pair[own]
+    starts = np.ones(len(used), bool)
+    starts[1:] = (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])
+    starts = np.flatnonzero(starts)
+    ends = np.append(starts[1:], len(used)) - 1
+    return keys[starts], np.add.reduceat(counts, starts), own[starts], own[ends]

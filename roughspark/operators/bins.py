@@ -197,14 +197,16 @@ def with_codes(
 WIDE_CODING = 8
 
 
-def _arrow_coder(bins, attrs: list[int], keep: list[str], below: bool):
+def batch_coder(bins, attrs: list[int], below: bool = False):
+    """A function from an Arrow batch with ``features`` to its codes, one row each, for use in tasks.
+
+    ``GroupBins`` read the ranges of each row from ``_lo`` and ``_hi``.
+    """
     import numpy as np
-    import pyarrow as pa
 
     from roughspark.functions.kernels import below_numpy, codes_numpy
 
     idx = np.asarray(attrs, dtype=np.int64)
-    k = len(attrs)
     per_row = isinstance(bins, GroupBins)
     if per_row:
         pos = np.asarray([bins.position(a) for a in attrs], dtype=np.int64)
@@ -218,25 +220,31 @@ def _arrow_coder(bins, attrs: list[int], keep: list[str], below: bool):
         flat = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
         return flat.reshape(-1, n_cols)
 
+    def codes_of(batch):
+        feats = batch.column("features")
+        x = matrix(feats, len(feats.flatten()) // batch.num_rows)[:, idx]
+        if per_row:
+            lo_m = matrix(batch.column("_lo"), covered)[:, pos]
+            hi_m = matrix(batch.column("_hi"), covered)[:, pos]
+            return codes_numpy(x, lo_m, (hi_m - lo_m) / float(buckets), buckets)
+        return (below_numpy if below else codes_numpy)(x, lo, width, buckets)
+
+    return codes_of
+
+
+def _arrow_coder(bins, attrs: list[int], keep: list[str], below: bool):
+    import numpy as np
+    import pyarrow as pa
+
+    codes_of, k = batch_coder(bins, attrs, below), len(attrs)
+
     def code(batches):
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            feats = batch.column("features")
-            width_all = len(feats.flatten()) // n
-            x = matrix(feats, width_all)[:, idx]
-            if per_row:
-                lo_m = matrix(batch.column("_lo"), covered)[:, pos]
-                hi_m = matrix(batch.column("_hi"), covered)[:, pos]
-                w_m = (hi_m - lo_m) / float(buckets)
-                out = codes_numpy(x, lo_m, w_m, buckets)
-            elif below:
-                out = below_numpy(x, lo, width, buckets)
-            else:
-                out = codes_numpy(x, lo, width, buckets)
             codes = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, n * k + 1, k, dtype=np.int32)), pa.array(out.ravel(), type=pa.int32())
+                pa.array(np.arange(0, n * k + 1, k, dtype=np.int32)), pa.array(codes_of(batch).ravel(), type=pa.int32())
             )
             cols = [batch.column(c) for c in keep] + [codes]
             yield pa.RecordBatch.from_arrays(cols, names=list(keep) + ["codes"])
@@ -356,6 +364,8 @@ def attach_group_ranges(
 ) -> DataFrame:
     """Join each row with its group's ranges: ``_lo`` and ``_hi`` arrays over ``attrs`` (ascending).
 
+    ``_rows`` is the number of rows of the group.
+
     The ranges are one aggregated row per group, partially aggregated on the
     executors, so a group holding most rows costs no more than a small one.
     They are broadcast when the group count is within a checked bound;
@@ -369,6 +379,7 @@ def attach_group_ranges(
     ranges = table.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *aggs).select(
         *by,
         "_n",
+        F.col("_n").alias("_rows"),
         F.array(*[F.col(f"_lo_{a}") for a in wanted]).alias("_lo"),
         F.array(*[F.col(f"_hi_{a}") for a in wanted]).alias("_hi"),
     )

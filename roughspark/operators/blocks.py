@@ -22,18 +22,12 @@ from roughspark.operators.scoring import (
     BLOCK_COLS,
     Block,
     best_subsets,
-    blocks_literal,
     layout_frame,
     pick_one,
     score_blocks,
     with_attrs,
 )
 
-# Upper bound on layout entries (runs x iterations x candidates) that are
-# brought to the driver and applied as a literal generator.
-MAX_LAYOUT_ENTRIES = 1_000_000
-
-
 def _check_counts(**counts: int) -> None:
     for name, value in counts.items():
         if int(value) < 1:
@@ -96,8 +90,6 @@ def layout_blocks(
     _check_counts(block_size=block_size, iterations=iterations)
     runs = [0] if run_ids is None else sorted({int(r) for r in run_ids})
     ids = sorted({int(a) for a in candidates})
-    if len(runs) * iterations * len(ids) > MAX_LAYOUT_ENTRIES:
-        raise ValueError(f"layout has more than {MAX_LAYOUT_ENTRIES} entries")
     blocks = []
     for run in runs:
         for it in range(iterations):
@@ -114,20 +106,17 @@ def layout_rows(spark: SparkSession, blocks: list[Block]) -> DataFrame:
     ).select("run", "iteration", "attr", "block", "pos")
 
 
-def collect_layout(layout: DataFrame, limit: int = MAX_LAYOUT_ENTRIES) -> list[Block]:
+def collect_layout(layout: DataFrame) -> list[Block]:
     """Bring a layout (``run, iteration, attr, block, pos``) to the driver as blocks.
 
     A layout has ``runs x iterations x candidates`` entries, a size set by the
-    job parameters and not by the data; the bound is checked before collecting.
+    job parameters and not by the data.
     """
     grouped = layout.groupBy("run", "iteration", "block").agg(
         F.sort_array(F.collect_list(F.struct("pos", "attr"))).alias("members")
     )
-    rows = grouped.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"layout has more than {limit} blocks")
     blocks = [
-        Block(r["run"], r["iteration"], r["block"], tuple(m["attr"] for m in r["members"])) for r in rows
+        Block(r["run"], r["iteration"], r["block"], tuple(m["attr"] for m in r["members"])) for r in grouped.collect()
     ]
     return sorted(blocks, key=lambda b: (b.run, b.iteration, b.block))
 
@@ -220,7 +209,8 @@ def _single_rows(table: DataFrame, singles: list[Block], group_cols: list[str])
     layout = layout_frame(spark, singles)
     if group_cols:
         groups = table.select(*group_cols).distinct()
-        layout = groups.select(*group_cols, F.inline(blocks_literal(singles)))
+        slots = F.explode(F.sequence(F.lit(0), F.lit(len(singles) - 1))).alias("slot")
+        layout = groups.select(*group_cols, slots).join(F.broadcast(layout), "slot")
     return layout.select(
         *group_cols,
         *BLOCK_COLS,

@@ -14,6 +14,7 @@ from roughspark.operators.bins import fit_bin_model
 from roughspark.operators.classes import dependency
 from roughspark.operators.cosine import approx_column_cosine, column_cosine
 from roughspark.operators.scoring import Block, score_blocks
+from roughspark.plans.reduction import reduce_attributes
 
 
 def _rows(spark, n, width, values, seed=1):
@@ -68,3 +69,31 @@ def test_sampled_dependency_is_near_the_whole(spark, data_root):
     found = queries.dependency_on_sample_report(spark, f"{data_root}/sf0.01").first()
     whole = queries.dependency_report(spark, f"{data_root}/sf0.01").first()
     assert abs(found["share"] - whole["dependency"] / whole["rows"]) < 0.02
+
+
+def test_tasks_count_alike_however_rows_are_split(spark, monkeypatch):
+    """Groups that are split, groups that fit one task, copies of a small table: the same scores."""
+    from roughspark.operators import scoring
+
+    rows = [(None if i % 7 == 0 else i % 3, "ab"[i % 5 // 3], [float((i * a) % 11) for a in range(1, 7)]) for i in range(400)]
+    table = spark.createDataFrame(rows, "g int, label string, features array<double>").withColumn("_rows", F.lit(150).cast("long"))
+    bins = fit_bin_model(table, 3, 6)
+    blocks = [Block(0, i, b, (b, (b + 1 + i) % 6, (b + 3) % 6)) for i in range(6) for b in range(6) if (b + 1 + i) % 6 not in (b, (b + 3) % 6)]
+
+    def scores(group_cols):
+        found = scoring.score_blocks(table, bins, blocks, group_cols=group_cols)
+        return sorted(map(str, found.select(*group_cols, "iteration", "block", "mask", "dependency").collect()))
+
+    whole, plain = scores(["g"]), scores([])
+    assert len(plain) == 6 * len(blocks) and len(whole) == 4 * len(plain)
+    monkeypatch.setattr(scoring, "HELD_ROWS", 40)
+    monkeypatch.setattr(scoring, "OUT_ROWS", 100)
+    assert scores(["g"]) == whole and scores([]) == plain
+    monkeypatch.setattr(scoring, "NARROW", 2)
+    assert scores(["g"]) == whole and scores([]) == plain
+
+
+def test_layout_of_over_a_million_entries(spark):
+    table = spark.createDataFrame([(0.0, [1.0, 2.0])], "label double, features array<double>")
+    red = reduce_attributes(table, block_size=1, iterations=1000, runs=510, n_attrs=2)
+    assert red.picks.count() == 1_020_000 and red.result.count() == 2 * 510
