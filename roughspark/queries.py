@@ -45,7 +45,7 @@ from roughspark.operators.groups import (
 from roughspark.operators.growth import dependency_growth
 from roughspark.operators.scoring import Block, best_subsets, score_blocks, with_attrs
 from roughspark.operators.table import project_attributes
-from roughspark.plans import jobs, studies
+from roughspark.plans import jobs, queue, studies
 from roughspark.plans.reduction import block_size_sweep as sweep_block_sizes
 from roughspark.plans.reduction import (
     candidate_ids,
@@ -498,11 +498,12 @@ def reduce_attributes_job_report(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def repeat_reduction_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_reduction_job_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repeated runs; a call with the same ``out_dir`` computes only the runs that are missing there."""
     return jobs.repeat_reduction_job(
         spark,
         _observations(spark, data_dir),
-        fresh_output_dir(spark, "repeat_reduction"),
+        out_dir or fresh_output_dir(spark, "repeat_reduction"),
         runs=RUNS,
         candidates=_candidates(spark, data_dir),
         block_size=BLOCK_SIZE,
@@ -579,6 +580,19 @@ def launch_from_args_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch.resolve_launch_args(spark.read.parquet(_path(data_dir, "launch_args")))
 
 
+def run_pending_requests_job_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every unfinished run of the requests, worked off; a call with the same ``out_dir`` goes on where one stopped."""
+    return queue.run_pending_requests(
+        spark,
+        spark.read.parquet(_path(data_dir, "launch_args")),
+        spark.read.parquet(_path(data_dir, "run_log")),
+        _candidate_files(spark, data_dir),
+        _lines(spark, data_dir),
+        out_dir or fresh_output_dir(spark, "pending_requests"),
+        seed=SEED,
+    )
+
+
 def pending_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch.pending_runs(
         spark.read.parquet(_path(data_dir, "launch_args")), spark.read.parquet(_path(data_dir, "run_log"))
