@@ -27,6 +27,11 @@ from roughspark.operators.scoring import (
     score_blocks,
     with_attrs,
 )
+from roughspark.operators.search import best_subsets_by_size
+
+# Blocks of at most this many attributes have all their subsets scored in one plan.
+SCORED_WHOLE = 10
+
 
 def _check_counts(**counts: int) -> None:
     for name, value in counts.items():
@@ -193,10 +198,16 @@ def block_reducts(
     """``[group..], run, iteration, block, mask, attrs, size, dependency``: all reducts of every block.
 
     A one-attribute block is its own reduct, unscored (``dependency`` null).
+    Blocks of more than ``SCORED_WHOLE`` attributes are searched by subset
+    size, so that most of their subsets are never scored.
     """
     G = list(group_cols or [])
-    scored = score_blocks(table, bins, blocks, include_full=include_full, group_cols=G)
-    best = with_attrs(best_subsets(scored, G), blocks)
+    wide = [b for b in blocks if b.size > SCORED_WHOLE]
+    scored = score_blocks(table, bins, [b for b in blocks if b.size <= SCORED_WHOLE], include_full=include_full, group_cols=G)
+    best = best_subsets(scored, G)
+    if wide:
+        best = best.union(best_subsets_by_size(table, bins, wide, include_full=include_full, group_cols=G))
+    best = with_attrs(best, blocks)
     singles = _single_blocks(blocks) if not include_full else []
     if not singles:
         return best

@@ -10,21 +10,29 @@ its neighbour: the active set is the lexicographically first maximal
 independent set.  It is found in parallel rounds (as in Blelloch, Fineman and
 Shun, SPAA 2012): undecided attributes with no smaller undecided neighbour
 become active; they and their neighbours are decided; repeat.  Each round is
-a few joins over the remaining edges, which are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor only repeats
-the current round.  Only after the last round is every other attribute given
-to its smallest active neighbour, its claimer in the sweep.
+a few joins over the remaining edges.  These and the attributes claimed so far
+are checkpointed together to the shared checkpoint folder, so lineage stays
+short and a lost executor only repeats the current round.  A long chain of
+attributes would need a round for every other link, so once few edges remain
+one task sweeps them in order.  Only then is every other attribute given to its
+smallest active neighbour, its claimer in the sweep.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roughspark.functions.hashing import order_key
 from roughspark.session import reliable_checkpoint
 
 SPACE = "space_id"
+# Edges that one task sweeps at most.
+SWEPT = 500_000
 
 
 def threshold_edges(edges: DataFrame, threshold: float, space: str = SPACE) -> DataFrame:
@@ -41,33 +49,50 @@ def threshold_edges(edges: DataFrame, threshold: float, space: str = SPACE) -> D
 def leaders(adjacent: DataFrame, space: str = SPACE) -> DataFrame:
     """``space, v``: the active attributes (greedy maximal independent set in id order).
 
-    The only state between rounds is the set of remaining edges, those whose
-    ends are both undecided.  In a round, an attribute on a remaining edge
-    with no smaller neighbour there becomes active, and its remaining
-    neighbours are claimed; edges touching either are dropped.  An attribute
-    is active exactly when it is never claimed (attributes left without edges
-    are active too), so only the claimed sets are kept.  One checkpoint per
-    round.
+    The state between rounds is one table: the remaining edges, whose ends
+    are both undecided, and the claimed attributes, as rows without ``j``.  In
+    a round, an attribute on a remaining edge with no smaller neighbour there
+    becomes active, and its remaining neighbours are claimed; edges touching
+    either are dropped.  An attribute is active exactly when it is never
+    claimed (attributes left without edges are active too).
     """
-    live = adjacent.select(space, "i", "j")
-    nodes = live.select(space, F.col("i").alias("v")).union(live.select(space, F.col("j").alias("v")))
-    claimed_parts = []
-    while live.take(1):
-        ends = live.select(space, F.col("i").alias("v")).union(live.select(space, F.col("j").alias("v")))
-        blocked = live.select(space, F.col("j").alias("v"))
-        new = ends.join(blocked, [space, "v"], "left_anti").distinct()
-        claimed = live.join(new.withColumnRenamed("v", "i"), [space, "i"]).select(space, F.col("j").alias("v"))
+    edges = adjacent.select(space, "i", "j")
+    state = edges
+    while (n := (live := state.where("j is not null")).count()) > SWEPT:
+        ends = live.select(space, F.explode(F.array("i", "j")).alias("i"))
+        blocked = live.select(space, F.col("j").alias("i"))
+        new = ends.join(blocked, [space, "i"], "left_anti").distinct()
+        claimed = live.join(new, [space, "i"]).select(space, F.col("j").alias("i")).distinct()
         decided = new.union(claimed)
-        claimed_parts.append(claimed)
-        live = reliable_checkpoint(
-            live.join(decided.withColumnRenamed("v", "i"), [space, "i"], "left_anti").join(
-                decided.withColumnRenamed("v", "j"), [space, "j"], "left_anti"
-            )
+        left = live.join(decided, [space, "i"], "left_anti").join(decided.withColumnRenamed("i", "j"), [space, "j"], "left_anti")
+        none = F.lit(None).cast("int").alias("j")
+        state = reliable_checkpoint(
+            left.select(space, "i", "j").union(claimed.select(space, "i", none)).union(state.where("j is null"))
         )
-    active = nodes.distinct()
-    for part in claimed_parts:
-        active = active.join(part, [space, "v"], "left_anti")
-    return active
+    claimed = state.where("j is null").select(space, F.col("i").alias("v"))
+    if n:
+        kinds = T.StructType([T.StructField(c, edges.schema[i].dataType) for c, i in ((space, space), ("v", "j"))])
+        claimed = claimed.union(live.repartition(1).sortWithinPartitions(space, "i").mapInArrow(_sweep(), kinds))
+    nodes = edges.select(space, F.explode(F.array("i", "j")).alias("v")).distinct()
+    return nodes.join(claimed, [space, "v"], "left_anti")
+
+
+def _sweep():
+    """A task that returns the claimed ends of edges, which arrive in the order of their smaller end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claimed: dict[tuple, None] = {}
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for space, i, j in zip(*(c.to_pylist() for c in batch.columns)):
+                if (space, i) not in claimed:
+                    claimed[space, j] = None
+        if claimed:
+            columns = [pa.array(c, schema.field(at).type) for c, at in zip(zip(*claimed), (0, 2))]
+            yield pa.RecordBatch.from_arrays(columns, [schema.names[0], "v"])
+
+    return run
 
 
 def star_groups(adjacent: DataFrame, space: str = SPACE) -> DataFrame:

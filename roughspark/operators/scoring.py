@@ -133,7 +133,9 @@ def _each_mask(df: DataFrame, size_of: Column, include_full: bool, width: int) -
     return rows.select(*df.columns, F.explode(F.sequence(first, last)).alias("mask"))
 
 
-def _class_counter(codes_of, blocks: list[tuple[int, list[int]]], base: int, include_full: bool, group_cols: list[str]):
+def _class_counter(
+    codes_of, blocks: list[tuple[int, list[int]]], base: int, include_full: bool, group_cols: list[str], whole_blocks: bool
+):
     """A task that turns coded rows into class counts.
 
     ``blocks`` lists each block's slot and the places of its attributes in the
@@ -143,8 +145,9 @@ def _class_counter(codes_of, blocks: list[tuple[int, list[int]]], base: int, inc
     """
     from roughspark.functions.kernels import count_classes, subset_keys
 
-    narrow = max(len(places) for _, places in blocks) <= NARROW
-    per_word = 64 // code_bits(base - 1)
+    narrow = not whole_blocks
+    bits = code_bits(base - 1)
+    per_word = 64 // bits
     n_words = 1 if narrow else -(-max(len(places) for _, places in blocks) // per_word)
 
     def rank(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -158,7 +161,7 @@ def _class_counter(codes_of, blocks: list[tuple[int, list[int]]], base: int, inc
         """The whole block only, its codes packed into several words."""
         words = np.zeros((len(codes), n_words), np.uint64)
         for p in range(codes.shape[1]):
-            shift = np.uint64(64 // per_word * (p % per_word))
+            shift = np.uint64(bits * (p % per_word))
             words[:, p // per_word] |= codes[:, p].astype(np.uint64) << shift
         kinds, key = np.unique(words, axis=0, return_inverse=True)
         yield 0, key.reshape(-1), kinds.view(np.int64)
@@ -239,11 +242,12 @@ def _class_counter(codes_of, blocks: list[tuple[int, list[int]]], base: int, inc
 
 
 def block_classes(
-    table: DataFrame, bins: Bins, blocks: list[Block], include_full: bool, group_cols: list[str]
+    table: DataFrame, bins: Bins, blocks: list[Block], include_full: bool, group_cols: list[str], whole_blocks: bool = False
 ) -> tuple[DataFrame, list[str]]:
     """``*group_cols, slot, mask, key.., n, lmin, lmax``: the merged classes, and the names of the key columns.
 
-    ``mask`` is 0 for classes of a whole wide block.
+    With ``whole_blocks`` only the classes of whole blocks are counted, with
+    ``mask`` 0 and their codes packed into the key columns.
     """
     needed = sorted({a for b in blocks for a in b.attrs})
     positions = {a: i for i, a in enumerate(needed)}
@@ -253,7 +257,8 @@ def block_classes(
     if group_cols:
         # Rows of a group meet in one task unless there are too many.
         rows = F.col("_rows") if "_rows" in table.columns else F.lit(None).cast("long")
-        whole = F.coalesce(rows <= HELD_ROWS, F.lit(False)).alias("_whole")
+        whole = F.coalesce(rows <= HELD_ROWS, F.lit(False)) & F.lit(not whole_blocks)
+        whole = whole.alias("_whole")
         salt = F.pmod(F.xxhash64("features"), F.coalesce(F.ceil(rows / HELD_ROWS), F.lit(1_000))).alias("_salt")
         carried = table.select("*", whole, salt)
         coded = code_array(carried, bins, needed, [*group_cols, "label", "_whole", "_salt"])
@@ -263,7 +268,7 @@ def block_classes(
             return batch.column("codes").flatten().to_numpy().reshape(batch.num_rows, -1)
     else:
         coded, codes_of = _dealt(table.select("features", "label"), len(blocks)), batch_coder(bins, needed)
-    run, n_words = _class_counter(codes_of, places, bins.buckets + 1, include_full, group_cols)
+    run, n_words = _class_counter(codes_of, places, bins.buckets + 1, include_full, group_cols, whole_blocks)
     words = [f"key{i}" for i in range(n_words)]
     fields += [T.StructField(c, T.LongType()) for c in [*words, "n"]]
     fields += [T.StructField(c, label) for c in ("lmin", "lmax")]
@@ -318,8 +323,9 @@ def score_blocks(
     width = max(b.size for b in blocks)
     layout = layout_frame(spark, blocks)
     sizes = layout.select("slot", F.size("attrs").alias("k"))
-    classes, words = block_classes(_labelled(table, label, G), bins, blocks, include_full, G)
-    if width > NARROW:
+    wide = width > NARROW
+    classes, words = block_classes(labelled_rows(table, label, G), bins, blocks, include_full, G, wide)
+    if wide:
         masked = _each_mask(_join_layout(classes.drop("mask"), sizes, "slot", len(blocks)), F.col("k"), include_full, width)
         classes = merge_subsets(masked, words, code_bits(bins.buckets), width, [*G, "slot"])
     decided = classes.select(*G, "slot", "mask", F.when(F.col("lmin") == F.col("lmax"), F.col("n")).otherwise(0).alias("dep"))
@@ -332,7 +338,8 @@ def score_blocks(
     return placed.select(*G, *BLOCK_COLS, "mask", F.bit_count("mask").cast("int").alias("size"), "dependency")
 
 
-def _labelled(table: DataFrame, label: str, group_cols: list[str]) -> DataFrame:
+def labelled_rows(table: DataFrame, label: str, group_cols: list[str]) -> DataFrame:
+    """The columns that counting classes needs."""
     extra = [c for c in ("_lo", "_hi", "_rows") if c in table.columns]
     return table.select(*group_cols, "features", _norm_label(table, label), *extra)
 

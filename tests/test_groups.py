@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roughspark.operators.cosine import approx_column_cosine, column_cosine, similar_pairs
+from roughspark.operators import groups as grouping
 from roughspark.operators.groups import (
     cross_group_edges,
     group_candidates,
@@ -70,17 +71,22 @@ def test_f6_leader_decided_late(spark):
     assert groups_of(spark, 5, [(0, 1), (1, 2), (2, 4), (3, 4)]) == {0: 0, 1: 0, 2: 2, 4: 2}
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_parallel_rounds_match_the_sweep(spark, seed):
+@pytest.mark.parametrize("swept", [0, 12, grouping.SWEPT])
+@pytest.mark.parametrize("seed", range(3))
+def test_parallel_rounds_match_the_sweep(spark, monkeypatch, seed, swept):
+    monkeypatch.setattr(grouping, "SWEPT", swept)
     rnd = random.Random(seed)
     n = 30
     pairs = sorted({tuple(sorted(rnd.sample(range(n), 2))) for _ in range(rnd.randrange(10, 60))})
     assert groups_of(spark, n, pairs) == sweep(n, pairs)
 
 
-def test_path_in_id_order_needs_many_rounds(spark):
-    pairs = [(i, i + 1) for i in range(11)]
-    assert groups_of(spark, 12, pairs) == sweep(12, pairs)
+def test_long_chain_needs_no_more_joins_than_a_short_one(spark):
+    pairs = [(i, i + 1) for i in range(500)]
+    assert groups_of(spark, 501, pairs) == sweep(501, pairs)
+    edges = spark.createDataFrame([(0, *p) for p in pairs], "space_id long, i int, j int")
+    plans = [star_groups(e)._jdf.queryExecution().optimizedPlan().toString() for e in (edges.where("i < 3"), edges)]
+    assert plans[0].count("Join ") == plans[1].count("Join ")
 
 
 def test_candidates_take_one_member_per_group(spark):
