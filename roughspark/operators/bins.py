@@ -10,6 +10,7 @@ splits.  Coding then needs no join and no shuffle.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,9 @@ def fit_bins(table: DataFrame, buckets: int = 10, n_attrs: int = N_ATTRS) -> Dat
     )
 
 
+BINS_SCHEMA = "buckets int, lo array<double>, width array<double>"
+
+
 def _check_buckets(buckets: int) -> None:
     if int(buckets) < 1:
         raise ValueError("buckets must be at least 1")
@@ -232,6 +236,23 @@ def batch_coder(bins, attrs: list[int], below: bool = False):
     return codes_of
 
 
+def stored_bins(spark, folder: str, fit) -> Bins:
+    """The bins stored in ``folder``; if there are none, those that ``fit()`` returns are stored first.
+
+    Later calls get the same bins, whatever values have arrived since.
+    """
+    from roughspark.sources.files import is_committed, list_folders
+
+    complete = [name for name in list_folders(spark, folder) if is_committed(spark, f"{folder}/{name}")]
+    if not complete:
+        bins = fit()
+        complete = [uuid.uuid4().hex]
+        row = (bins.buckets, list(bins.lo), list(bins.width))
+        spark.createDataFrame([row], BINS_SCHEMA).coalesce(1).write.parquet(f"{folder}/{complete[0]}")
+    row = spark.read.schema(BINS_SCHEMA).parquet(f"{folder}/{complete[0]}").first()
+    return Bins(row.buckets, tuple(row.lo), tuple(row.width))
+
+
 def _arrow_coder(bins, attrs: list[int], keep: list[str], below: bool):
     import numpy as np
     import pyarrow as pa

@@ -667,51 +667,53 @@ def cross_group_edges_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_setup(spark: SparkSession, data_dir: str, name: str):
-    table = _table(spark, data_dir)
-    bins = _bins(table)
-    out = fresh_output_dir(spark, name)
+# Each stream report goes on where an earlier call with the same ``out_dir`` ended, and codes with its bins.
+
+
+def _stream_setup(spark: SparkSession, data_dir: str, name: str, out_dir: str | None):
+    out = out_dir or fresh_output_dir(spark, name)
+    bins = binning.stored_bins(spark, f"{out}/bins", lambda: _bins(_table(spark, data_dir)))
     stream = streams.observation_stream(spark, _path(data_dir, "observations"))
     return bins, out, stream
 
 
-def stream_attribute_ranges_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_output_dir(spark, "stream_attribute_ranges")
+def stream_attribute_ranges_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_output_dir(spark, "stream_attribute_ranges")
     stream = streams.observation_stream(spark, _path(data_dir, "observations"))
     streams.run_state_query(streams.attribute_ranges_stream(stream), f"{out}/state", f"{out}/_checkpoint")
     return streams.ranges_from_state(streams.latest_state(spark, f"{out}/state"))
 
 
-def stream_class_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    bins, out, stream = _stream_setup(spark, data_dir, "stream_class_counts")
+def stream_class_counts_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    bins, out, stream = _stream_setup(spark, data_dir, "stream_class_counts", out_dir)
     streams.run_state_query(streams.class_label_stream(stream, bins, list(SUBSET)), f"{out}/state", f"{out}/_checkpoint")
     state = streams.latest_state(spark, f"{out}/state", streams.CLASS_LABEL_SCHEMA)
     return streams.class_counts_from_state(state)
 
 
-def stream_conflict_onset_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    bins, out, stream = _stream_setup(spark, data_dir, "stream_conflict_onset")
+def stream_conflict_onset_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    bins, out, stream = _stream_setup(spark, data_dir, "stream_conflict_onset", out_dir)
     streams.run_state_query(streams.class_label_stream(stream, bins, list(SUBSET)), f"{out}/state", f"{out}/_checkpoint")
     state = streams.latest_state(spark, f"{out}/state", streams.CLASS_LABEL_SCHEMA)
     return streams.conflict_onset_from_state(state)
 
 
-def stream_daily_dependency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    bins, out, stream = _stream_setup(spark, data_dir, "stream_daily_dependency")
+def stream_daily_dependency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    bins, out, stream = _stream_setup(spark, data_dir, "stream_daily_dependency", out_dir)
     agg = streams.daily_class_stream(stream, bins, list(SUBSET), LATENESS_SECONDS)
     streams.run_state_query(agg, f"{out}/state", f"{out}/_checkpoint")
     state = streams.latest_state(spark, f"{out}/state", streams.DAILY_SCHEMA)
     return streams.daily_dependency_from_state(state)
 
 
-def stream_validation_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_output_dir(spark, "stream_validation_counts")
+def stream_validation_counts_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_output_dir(spark, "stream_validation_counts")
     stream = streams.observation_stream(spark, _path(data_dir, "observations"))
     streams.run_state_query(streams.validation_stream(stream), f"{out}/state", f"{out}/_checkpoint")
     return streams.latest_state(spark, f"{out}/state", streams.VALIDATION_SCHEMA)
 
 
-def stream_coded_sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    bins, out, stream = _stream_setup(spark, data_dir, "stream_coded_sink")
+def stream_coded_sink_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    bins, out, stream = _stream_setup(spark, data_dir, "stream_coded_sink", out_dir)
     streams.coded_sink(stream, bins, f"{out}/coded", f"{out}/quarantine", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/coded")

@@ -31,7 +31,8 @@ from roughspark.operators.bins import N_ATTRS, Bins, code_array
 from roughspark.sources.files import is_committed, list_folders
 from roughspark.sources.observations import OBSERVATIONS_SCHEMA
 
-DEFAULT_PATTERN = "*.parquet"
+# Hidden files, whose names start with "_" or ".", are never read.
+DEFAULT_PATTERN = "*"
 
 
 def observation_stream(

@@ -75,3 +75,26 @@ def test_class_counts_and_coded_sink_exactly_once(spark, data_root, scratch_dir)
     written = spark.read.parquet(coded)
     assert written.count() == table.count() == written.select("obs_id").distinct().count()
     assert spark.read.parquet(quarantine).count() == obs.count() - table.count()
+
+
+def test_reports_resume_with_their_stored_bins(spark, data_root, scratch_dir):
+    """A later extreme value, in a file of any name, is counted but changes no code."""
+    from roughspark import queries
+
+    obs = read_observations(spark, f"{data_root}/sf0.001/observations.parquet")
+    folder, out = f"{scratch_dir}/tables/observations.parquet", f"{scratch_dir}/out"
+    obs.coalesce(1).write.parquet(folder)
+    bins = binning.fit_bin_model(decision_table(obs), 10)
+    first = queries.stream_coded_sink_report(spark, f"{scratch_dir}/tables", out)
+    n = first.count()
+    extreme = decision_table(obs).limit(1).select("obs_id").first().obs_id
+    far = F.transform("features", lambda x: x + 1e9)
+    late = obs.where(F.col("obs_id") == extreme).withColumns({"features": far, "obs_id": F.lit(-1).cast("long")})
+    late.coalesce(1).write.parquet(f"{scratch_dir}/late")
+    part = next(f for f in os.listdir(f"{scratch_dir}/late") if f.startswith("part-"))
+    with open(f"{scratch_dir}/late/{part}", "rb") as source, open(f"{folder}/late-export", "wb") as target:
+        target.write(source.read())
+    second = queries.stream_coded_sink_report(spark, f"{scratch_dir}/tables", out)
+    assert second.count() == n + 1
+    codes = {r.obs_id: r.codes for r in second.select("obs_id", "codes").collect()}
+    assert codes == {r.obs_id: r.codes for r in binning.discretize(decision_table(obs.union(late)), bins, ["obs_id"]).collect()}
