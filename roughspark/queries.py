@@ -16,6 +16,7 @@ reading the written output back gives.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -680,28 +681,30 @@ def _stream_setup(spark: SparkSession, data_dir: str, name: str, out_dir: str |
 def stream_attribute_ranges_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_output_dir(spark, "stream_attribute_ranges")
     stream = streams.observation_stream(spark, _path(data_dir, "observations"))
-    streams.run_state_query(streams.attribute_ranges_stream(stream), f"{out}/state", f"{out}/_checkpoint")
+    streams.run_state_query(stream, streams.attribute_ranges_summary, f"{out}/state", f"{out}/_checkpoint")
     return streams.ranges_from_state(streams.latest_state(spark, f"{out}/state"))
 
 
 def stream_class_counts_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     bins, out, stream = _stream_setup(spark, data_dir, "stream_class_counts", out_dir)
-    streams.run_state_query(streams.class_label_stream(stream, bins, list(SUBSET)), f"{out}/state", f"{out}/_checkpoint")
+    summary = partial(streams.class_label_summary, bins=bins, attrs=list(SUBSET))
+    streams.run_state_query(stream, summary, f"{out}/state", f"{out}/_checkpoint")
     state = streams.latest_state(spark, f"{out}/state", streams.CLASS_LABEL_SCHEMA)
     return streams.class_counts_from_state(state)
 
 
 def stream_conflict_onset_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     bins, out, stream = _stream_setup(spark, data_dir, "stream_conflict_onset", out_dir)
-    streams.run_state_query(streams.class_label_stream(stream, bins, list(SUBSET)), f"{out}/state", f"{out}/_checkpoint")
+    summary = partial(streams.class_label_summary, bins=bins, attrs=list(SUBSET))
+    streams.run_state_query(stream, summary, f"{out}/state", f"{out}/_checkpoint")
     state = streams.latest_state(spark, f"{out}/state", streams.CLASS_LABEL_SCHEMA)
     return streams.conflict_onset_from_state(state)
 
 
 def stream_daily_dependency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     bins, out, stream = _stream_setup(spark, data_dir, "stream_daily_dependency", out_dir)
-    agg = streams.daily_class_stream(stream, bins, list(SUBSET), LATENESS_SECONDS)
-    streams.run_state_query(agg, f"{out}/state", f"{out}/_checkpoint")
+    summary = partial(streams.daily_class_summary, bins=bins, attrs=list(SUBSET), lateness_seconds=LATENESS_SECONDS)
+    streams.run_state_query(stream, summary, f"{out}/state", f"{out}/_checkpoint")
     state = streams.latest_state(spark, f"{out}/state", streams.DAILY_SCHEMA)
     return streams.daily_dependency_from_state(state)
 
@@ -709,7 +712,7 @@ def stream_daily_dependency_report(spark: SparkSession, data_dir: str, out_dir:
 def stream_validation_counts_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_output_dir(spark, "stream_validation_counts")
     stream = streams.observation_stream(spark, _path(data_dir, "observations"))
-    streams.run_state_query(streams.validation_stream(stream), f"{out}/state", f"{out}/_checkpoint")
+    streams.run_state_query(stream, streams.validation_summary, f"{out}/state", f"{out}/_checkpoint")
     return streams.latest_state(spark, f"{out}/state", streams.VALIDATION_SCHEMA)
 
 

@@ -3,13 +3,16 @@
 Every report is a Structured Streaming query over the observation files of
 a landing folder, with its progress in a checkpoint folder: a restart
 resumes after the last committed micro-batch, so no row is counted twice or
-lost.  Stateful reports keep their aggregation state in Spark's state store.
-
-Output is written without ever deleting or overwriting anything: each
-micro-batch writes the complete current state (bounded by the number of
-classes, days or attributes, not by the rows) to a new folder named
-``batch_<id>_<token>``, and readers take the newest committed folder.  A
-micro-batch re-run after a failure writes an equal copy under a new token.
+lost.
+
+Counts, firsts, minima and maxima of two sets of rows can be joined into those
+of both.  Each micro-batch therefore writes only what its own rows add, to a
+new folder named ``batch_<id>_<token>``, and readers join the folders.  A day
+or class without new rows is never written again, a late row still counts for
+its own day, and no state has to be kept in memory between micro-batches.
+Every ``MERGED`` micro-batches their folders are joined into one, so readers
+open few.  Nothing is ever deleted or overwritten: a micro-batch that failed
+is written again under a new token, and a finished one is not repeated.
 The coded-row sink appends through Spark's file sink, whose commit log makes
 it exactly-once.
 
@@ -21,8 +24,9 @@ more rows arrive.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roughspark.functions.times import arrived_within, utc_date
@@ -33,6 +37,8 @@ from roughspark.sources.observations import OBSERVATIONS_SCHEMA
 
 # Hidden files, whose names start with "_" or ".", are never read.
 DEFAULT_PATTERN = "*"
+# Micro-batches whose folders are joined into one.
+MERGED = 100
 
 
 def observation_stream(
@@ -52,8 +58,8 @@ def observation_stream(
     return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
-def _with_reason(stream: DataFrame, n_attrs: int) -> DataFrame:
-    return stream.withColumn("reason", observation_reason(F.col("label"), F.col("features"), n_attrs))
+def _with_reason(rows: DataFrame, n_attrs: int) -> DataFrame:
+    return rows.withColumn("reason", observation_reason(F.col("label"), F.col("features"), n_attrs))
 
 
 def _keyed(rows: DataFrame, bins: Bins, attrs: list[int]) -> DataFrame:
@@ -63,61 +69,74 @@ def _keyed(rows: DataFrame, bins: Bins, attrs: list[int]) -> DataFrame:
     return code_array(rows, bins, ids, keep=keep).withColumnRenamed("codes", "_key")
 
 
-def _state_writer(out_dir: str):
-    """foreachBatch sink: the complete state of each micro-batch in a new folder."""
+def _measure(column: str) -> Column | None:
+    """How the values of one column are joined for equal keys; none for a column of the key."""
+    if column == "n":
+        return F.sum(column).alias(column)
+    if column == "first_loaded" or column.startswith("lo_"):
+        return F.min(column).alias(column)
+    return F.max(column).alias(column) if column.startswith("hi_") else None
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """One row per key from the results of several sets of rows."""
+    measures = {c: _measure(c) for c in parts.columns}
+    keys = [c for c, m in measures.items() if m is None]
+    return parts.groupBy(*keys).agg(*[m for m in measures.values() if m is not None])
+
+
+def _finished(spark: SparkSession, out_dir: str, kind: str) -> dict[int, str]:
+    """The committed folders of a kind, by number."""
+    names = [n for n in list_folders(spark, out_dir) if n.startswith(f"{kind}_")]
+    return {int(n.split("_")[1]): f"{out_dir}/{n}" for n in names if is_committed(spark, f"{out_dir}/{n}")}
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prefix = f"batch_{batch_id:012d}_"
-        done = [
-            n for n in list_folders(spark, out_dir) if n.startswith(prefix) and is_committed(spark, f"{out_dir}/{n}")
-        ]
-        if done:
-            return
-        batch.write.parquet(f"{out_dir}/{prefix}{uuid.uuid4().hex[:12]}")
 
-    return write
+def _add_batch(batch: DataFrame, number: int, summary: Callable[[DataFrame], DataFrame], out_dir: str) -> None:
+    spark = batch.sparkSession
 
+    def write_once(kind: str, i: int, result: Callable[[], DataFrame]) -> None:
+        if i not in _finished(spark, out_dir, kind):
+            result().write.parquet(f"{out_dir}/{kind}_{i:012d}_{uuid.uuid4().hex[:12]}")
 
-def run_state_query(aggregated: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run a streaming aggregation to the end of the available input.
+    write_once("batch", number, lambda: summary(batch))
+    group, place = divmod(number, MERGED)
+    if place == MERGED - 1:
+        single = _finished(spark, out_dir, "batch")
+        parts = [single[i] for i in range(number - place, number + 1)]
+        write_once("merged", group, lambda: _joined(spark.read.parquet(*parts)))
 
-    Output mode ``complete`` re-emits the whole (bounded) state each
-    micro-batch; the checkpoint makes a later call resume where this one
-    stopped.
+
+def run_state_query(rows: DataFrame, summary: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str) -> None:
+    """Add the ``summary`` of all new rows of a stream to ``out_dir``, to the end of the available input.
+
+    ``summary`` is one of the functions below.  The checkpoint makes a later
+    call resume where this one stopped.
     """
-    query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(_state_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    sink = rows.writeStream.foreachBatch(lambda batch, number: _add_batch(batch, number, summary, out_dir))
+    sink.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def latest_state(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """The newest committed state written by ``run_state_query``.
+    """The result over all rows that ``run_state_query`` has finished.
 
-    With no committed state yet, an empty frame of ``schema`` (required then).
+    With none finished yet, an empty frame of ``schema`` (required then).
     """
-    names = [n for n in list_folders(spark, out_dir) if n.startswith("batch_")]
-    committed = [n for n in names if is_committed(spark, f"{out_dir}/{n}")]
-    if not committed:
+    merged = _finished(spark, out_dir, "merged")
+    single = [path for i, path in _finished(spark, out_dir, "batch").items() if i // MERGED not in merged]
+    if not merged and not single:
         if schema is None:
             raise FileNotFoundError(f"no committed state under {out_dir}")
         return spark.createDataFrame([], schema)
-    newest = max(committed, key=lambda n: int(n.split("_")[1]))
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{out_dir}/{newest}")
+    return _joined(reader.parquet(*merged.values(), *single))
 
 
 # ---------------------------------------------------------------- reports
 
 
-def attribute_ranges_stream(stream: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
-    """Running state per reason: row count, and per-attribute min/max over valid rows."""
-    rows = _with_reason(stream, n_attrs)
+def attribute_ranges_summary(rows: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
+    """Per reason: row count, and per-attribute min/max over valid rows."""
+    rows = _with_reason(rows, n_attrs)
     valid = F.col("reason") == REASON_VALID
     aggs = [F.count(F.lit(1)).alias("n")]
     for a in range(n_attrs):
@@ -127,7 +146,7 @@ def attribute_ranges_stream(stream: DataFrame, n_attrs: int = N_ATTRS) -> DataFr
 
 
 def ranges_from_state(state: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
-    """``attr, lo, hi`` from the running state."""
+    """``attr, lo, hi`` from the state."""
     valid = state.where(F.col("reason") == REASON_VALID)
     structs = [
         F.struct(F.lit(a).alias("attr"), F.col(f"lo_{a}").alias("lo"), F.col(f"hi_{a}").alias("hi"))
@@ -136,9 +155,9 @@ def ranges_from_state(state: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
     return valid.select(F.inline(F.array(*structs)))
 
 
-def class_label_stream(stream: DataFrame, bins: Bins, attrs: list[int], n_attrs: int = N_ATTRS) -> DataFrame:
-    """Running ``key, label -> n, first_loaded`` over valid rows."""
-    rows = _keyed(_with_reason(stream, n_attrs).where(F.col("reason") == REASON_VALID), bins, attrs)
+def class_label_summary(rows: DataFrame, bins: Bins, attrs: list[int], n_attrs: int = N_ATTRS) -> DataFrame:
+    """``key, label -> n, first_loaded`` over valid rows."""
+    rows = _keyed(_with_reason(rows, n_attrs).where(F.col("reason") == REASON_VALID), bins, attrs)
     return rows.select(
         F.col("_key").alias("key"), (F.col("label") + F.lit(0.0)).alias("label"), "loaded_at"
     ).groupBy("key", "label").agg(
@@ -174,15 +193,15 @@ def conflict_onset_from_state(state: DataFrame) -> DataFrame:
     return first.join(onset, "key").select("key", "onset", "n")
 
 
-def daily_class_stream(
-    stream: DataFrame, bins: Bins, attrs: list[int], lateness_seconds: int = 86_400, n_attrs: int = N_ATTRS
+def daily_class_summary(
+    rows: DataFrame, bins: Bins, attrs: list[int], lateness_seconds: int = 86_400, n_attrs: int = N_ATTRS
 ) -> DataFrame:
-    """Running ``day, late, key, label -> n`` over valid rows.
+    """``day, late, key, label -> n`` over valid rows.
 
     A row is late when it arrived more than ``lateness_seconds`` after it was
     observed; late rows are counted per day but kept out of the classes.
     """
-    rows = _keyed(_with_reason(stream, n_attrs).where(F.col("reason") == REASON_VALID), bins, attrs)
+    rows = _keyed(_with_reason(rows, n_attrs).where(F.col("reason") == REASON_VALID), bins, attrs)
     late = ~arrived_within(F.col("loaded_at"), F.col("observed_at"), lateness_seconds)
     return rows.select(
         utc_date(F.col("observed_at")).alias("day"),
@@ -212,10 +231,10 @@ def daily_dependency_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def validation_stream(stream: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
-    """Running ``day, reason -> n``; the day is the UTC arrival date."""
+def validation_summary(rows: DataFrame, n_attrs: int = N_ATTRS) -> DataFrame:
+    """``day, reason -> n``; the day is the UTC arrival date."""
     return (
-        _with_reason(stream, n_attrs)
+        _with_reason(rows, n_attrs)
         .groupBy(utc_date(F.col("loaded_at")).alias("day"), "reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )
