@@ -92,7 +92,8 @@ def test_near_copies_with_repeated_ids(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (None, a)], key=str)
 
 
-def test_repeated_spans(docs, texts, nothing):
+def without_repeats(texts):
+    """Words, removed words and a hash of the kept ones for each text, by looking up every window."""
     seen, want = {}, {}
     for i, text in enumerate(texts):
         words = (text or "").encode().split()
@@ -102,13 +103,32 @@ def test_repeated_spans(docs, texts, nothing):
                 keep[j : j + 50] = [False] * 50
         kept = b" ".join(w for w, k in zip(words, keep) if k)
         want[i] = (len(words), len(words) - sum(keep), hashlib.sha256(kept).hexdigest())
+    return want
+
+
+def test_repeated_spans(docs, texts, nothing):
     found = repeated_spans.remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == want
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == without_repeats(texts)
     assert all(r["size"] == "clash" and r["_key"] == 1 for r in found)
     assert all(r.kept_text == r.text for r in found if not r.n_removed)
     assert repeated_spans.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_repeated_spans_with_branches(spark, monkeypatch, broadcast):
+    """Texts strung together from pieces of a few long ones: paths branch, end inside each other, and go in circles."""
+    monkeypatch.setattr(repeated_spans, "MOST_BROADCAST", broadcast)
+    rng = random.Random(11)
+    sources = [sentence(rng, 400).split() for _ in range(4)] + [["a", "b", "c"] * 130]
+    texts = []
+    for _ in range(60):
+        cuts = [(rng.choice(sources), rng.randrange(300), rng.randrange(30, 200)) for _ in range(rng.randrange(1, 5))]
+        texts.append(" ".join(w for words, at, n in cuts for w in words[at : at + n]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = repeated_spans.remove_repeats(docs).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == without_repeats(texts)
+
+
 def test_contamination(spark, docs, texts, nothing):
     long_text = texts[10] if len(texts[10].split()) > 20 else texts[35]
     items = [(1, " ".join(texts[35].split()[5:40]).upper()), (2, "A b"), (3, None), (4, "same same same"), (5, long_text)]
