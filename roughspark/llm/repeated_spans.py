@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = keyed.repartition(n, "__key")
     shared = reliable_checkpoint(_shared_edges(keyed, window))
-    walks = reliable_checkpoint(_meet(shared, _merged_edges(shared), ["kmer", "edge"]))
+    walks = reliable_checkpoint(shared.join(_merged_edges(shared), ["kmer", "edge"]))
     whole = _paths(walks.where("first < doc_id"), window)
     parts = _partial_repeats(placed, walks.where("first = doc_id"), window)
     spans = whole.union(parts.select("key", "start", (F.col("start") + window).alias("end")))
@@ -82,19 +82,19 @@ def _shared_edges(keyed: DataFrame, window: int) -> DataFrame:
     """Edges with a k-mer that occurs in at least two documents."""
     known = keyed.where("doc_id is not null").select("doc_id", "__key", "text")
     edges = known.mapInArrow(lambda batches: _edges(batches, window), EDGES)
-    spread = edges.groupBy("kmer").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-    return _meet(edges, spread.where("low < high").select("kmer", "n"), ["kmer"])
+    spread = edges.groupBy("kmer").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return edges.join(spread.where("low < high").select("kmer"), "kmer", "left_semi")
 
 
 def _merged_edges(shared: DataFrame) -> DataFrame:
-    """``kmer, edge, n, first, goes_on``: the graph, with whether an edge ends without a branch."""
+    """``kmer, edge, first, goes_on``: the graph, with whether an edge ends without a branch."""
     low, high = F.min("before").alias("low"), F.max("before").alias("high")
     merged = shared.groupBy("kmer", "edge").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), low, high)
     merged = reliable_checkpoint(merged)
     # An edge that only ever follows one other, and as often as that occurs, is its only way on.
     after = merged.where("low = high and low <> 0").groupBy(F.col("low").alias("edge")).agg(F.max("n").alias("next"))
     goes_on = F.coalesce(F.col("next") == F.col("n"), F.lit(False)).alias("goes_on")
-    return merged.join(after, "edge", "left").select("kmer", "edge", "n", "first", goes_on)
+    return merged.join(after, "edge", "left").select("kmer", "edge", "first", goes_on)
 
 
 def _paths(walks: DataFrame, window: int) -> DataFrame:
